@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from berthlake.operators import facts
+from berthlake.operators import facts, tonnage
 from berthlake.plans import facts_jobs
 from berthlake.session import new_work_dir
 from berthlake.sources.tables import read_table
@@ -71,3 +71,63 @@ def berthing_with_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cargo_commodity_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.cargo_commodity_weight(_t(spark, tables_dir, "cargo_moves"), _t(spark, tables_dir, "berthings"),
                                         _t(spark, tables_dir, "container_lines"))
+
+
+# --- tonnage ----------------------------------------------------------------
+
+def _cb(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _t(spark, tables_dir, "cargo_moves"), _t(spark, tables_dir, "berthings")
+
+
+def port_monthly_tonnage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tonnage.port_monthly_tonnage(*_cb(spark, tables_dir))
+
+
+def commodity_monthly_tonnage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tonnage.commodity_monthly_tonnage(*_cb(spark, tables_dir))
+
+
+def top_ports_by_tonnage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tonnage.top_ports_by_tonnage(*_cb(spark, tables_dir))
+
+
+def top_commodities_per_port(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tonnage.top_commodities_per_port(*_cb(spark, tables_dir))
+
+
+def navigation_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tonnage.navigation_mix(*_cb(spark, tables_dir))
+
+
+def origin_destination_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tonnage.origin_destination_flows(*_cb(spark, tables_dir))
+
+
+def tonnage_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tonnage.tonnage_rollup(*_cb(spark, tables_dir))
+
+
+def direction_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tonnage.direction_pivot(*_cb(spark, tables_dir))
+
+
+def port_yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tonnage.port_yoy_growth(*_cb(spark, tables_dir))
+
+
+def port_running_tonnage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tonnage.port_running_tonnage(*_cb(spark, tables_dir))
+
+
+def cargo_nature_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tonnage.cargo_nature_cube(*_cb(spark, tables_dir))
+
+
+def tonnage_sample_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tonnage.tonnage_sample_estimate(*_cb(spark, tables_dir))
+
+
+def inland_route_tonnage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tonnage.inland_route_tonnage(
+        _t(spark, tables_dir, "cargo_waterways"), _t(spark, tables_dir, "cargo_regions"),
+        _t(spark, tables_dir, "cargo_rivers"), *_cb(spark, tables_dir))
