@@ -88,4 +88,4 @@ def occupancy_day(day: Column | str, month: Column | str, year: Column | str) ->
     d, m, y = to_int(day), to_int(month), to_int(year)
     text = F.format_string("%04d-%02d-%02d", y, m, d)
     ok = d.isNotNull() & m.isNotNull() & y.between(1, 9999) & d.between(1, 31) & m.between(1, 12)
-    return F.when(ok, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from berthlake.operators import facts, tonnage
-from berthlake.plans import facts_jobs
+from berthlake.operators import facts, occupancy, quality, times, tonnage, vessels
+from berthlake.plans import facts_jobs, quality_jobs
 from berthlake.session import new_work_dir
-from berthlake.sources.tables import read_table
+from berthlake.sources.tables import TRUSTED_TABLES, read_table
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -131,3 +131,126 @@ def inland_route_tonnage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tonnage.inland_route_tonnage(
         _t(spark, tables_dir, "cargo_waterways"), _t(spark, tables_dir, "cargo_regions"),
         _t(spark, tables_dir, "cargo_rivers"), *_cb(spark, tables_dir))
+
+
+# --- occupancy ---------------------------------------------------------------
+
+def berth_daily_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return occupancy.berth_daily_occupancy(_t(spark, tables_dir, "berth_occupancy"))
+
+
+def berth_monthly_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return occupancy.berth_monthly_occupancy(_t(spark, tables_dir, "berth_occupancy"))
+
+
+def occupancy_cargo_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return occupancy.occupancy_cargo_share(_t(spark, tables_dir, "berth_occupancy"),
+                                           _t(spark, tables_dir, "berth_occupancy_cargo"))
+
+
+def occupancy_by_operation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return occupancy.occupancy_by_operation(_t(spark, tables_dir, "berth_occupancy_operation"))
+
+
+def berth_month_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return occupancy.berth_month_profile(_t(spark, tables_dir, "berthings"), _t(spark, tables_dir, "cargo_moves"),
+                                         _t(spark, tables_dir, "berth_occupancy"))
+
+
+# --- times -------------------------------------------------------------------
+
+def _bt(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _t(spark, tables_dir, "berthings"), _t(spark, tables_dir, "berthing_times")
+
+
+def port_wait_time_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return times.port_wait_time_stats(*_bt(spark, tables_dir))
+
+
+def wait_time_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return times.wait_time_quantiles_approx(*_bt(spark, tables_dir))
+
+
+def stay_time_by_navigation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return times.stay_time_by_navigation(*_bt(spark, tables_dir))
+
+
+def stoppage_hours_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return times.stoppage_hours_by_reason(_t(spark, tables_dir, "berthing_stoppages"))
+
+
+def net_operating_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return times.net_operating_time(*_bt(spark, tables_dir), _t(spark, tables_dir, "berthing_stoppages"))
+
+
+# --- vessels and the port network --------------------------------------------
+
+def distinct_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vessels.distinct_vessels(_t(spark, tables_dir, "berthings"))
+
+
+def distinct_vessels_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vessels.distinct_vessels_approx(_t(spark, tables_dir, "berthings"))
+
+
+def vessel_port_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vessels.vessel_port_calls(_t(spark, tables_dir, "berthings"))
+
+
+def vessel_itinerary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vessels.vessel_itinerary(_t(spark, tables_dir, "berthings"))
+
+
+def port_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vessels.port_transition_counts(_t(spark, tables_dir, "berthings"))
+
+
+def port_network_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vessels.port_network_rank(_t(spark, tables_dir, "berthings"))
+
+
+def port_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vessels.port_network_components(_t(spark, tables_dir, "berthings"))
+
+
+# --- data quality --------------------------------------------------------------
+
+def _all_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {name: _t(spark, tables_dir, name) for name in TRUSTED_TABLES}
+
+
+def parse_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.parse_failure_report(*_bt(spark, tables_dir), _t(spark, tables_dir, "cargo_moves"),
+                                        _t(spark, tables_dir, "container_lines"))
+
+
+def orphan_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orphan_report(_all_tables(spark, tables_dir))
+
+
+def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_key_report(_all_tables(spark, tables_dir))
+
+
+def berthing_timeline_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.berthing_timeline_violations(_t(spark, tables_dir, "berthings"))
+
+
+def container_weight_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.container_weight_reconciliation(_t(spark, tables_dir, "cargo_moves"),
+                                                   _t(spark, tables_dir, "container_lines"))
+
+
+def commodity_weight_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.commodity_weight_outliers(_t(spark, tables_dir, "cargo_moves"))
+
+
+def late_reported_berthings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_reported_berthings(_t(spark, tables_dir, "berthings"))
+
+
+def quarantine_cargo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted and quarantined cargo written as two tables; one row per cargo row."""
+    root = new_work_dir(spark, "quarantine")
+    return quality_jobs.quarantine_cargo(_t(spark, tables_dir, "cargo_moves"), _t(spark, tables_dir, "berthings"),
+                                         root)
