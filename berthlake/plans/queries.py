@@ -9,9 +9,12 @@ shared work folder and return what they stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from berthlake.operators import facts, occupancy, quality, times, tonnage, vessels
-from berthlake.plans import facts_jobs, quality_jobs
+from berthlake.contracts import CONTRACTS
+from berthlake.plans import facts_jobs, lake_jobs, quality_jobs, refresh
+from berthlake.sources import archives, lake
 from berthlake.session import new_work_dir
 from berthlake.sources.tables import TRUSTED_TABLES, read_table
 
@@ -254,3 +257,134 @@ def quarantine_cargo(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "quarantine")
     return quality_jobs.quarantine_cargo(_t(spark, tables_dir, "cargo_moves"), _t(spark, tables_dir, "berthings"),
                                          root)
+
+
+# --- archives, landing and trusted layers -------------------------------------
+
+def _archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _t(spark, tables_dir, "archives")
+
+
+def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archives.archive_members(_archives(spark, tables_dir))
+
+
+def archive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archives.archive_lines(_archives(spark, tables_dir))
+
+
+def member_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archives.member_routing(_archives(spark, tables_dir))
+
+
+def delimited_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archives.delimited_scan(_archives(spark, tables_dir))
+
+
+def year_window(spark: SparkSession, tables_dir: str, as_of: str = "2025-03-01") -> DataFrame:
+    return archives.year_window(_archives(spark, tables_dir), as_of)
+
+
+def _land(spark: SparkSession, tables_dir: str, tables: set[str] | None = None) -> tuple[str, DataFrame]:
+    root = new_work_dir(spark, "lake")
+    landed = lake_jobs.land_archives(_archives(spark, tables_dir), root, new_work_dir(spark, "staging"), tables)
+    return root, landed
+
+
+def land_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every staged archive; one row per landed batch."""
+    return _land(spark, tables_dir)[1]
+
+
+def landing_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root, _ = _land(spark, tables_dir)
+    return lake.landing_inventory(spark, root)
+
+
+def contract_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root, _ = _land(spark, tables_dir)
+    return lake_jobs.contract_check(spark, root)
+
+
+def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root, _ = _land(spark, tables_dir)
+    return lake_jobs.schema_drift_report(spark, root)
+
+
+def build_trusted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root, _ = _land(spark, tables_dir)
+    return lake_jobs.build_trusted(spark, root)
+
+
+def trusted_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """Land and conform one published table; return the trusted table as stored."""
+    root, _ = _land(spark, tables_dir, {table})
+    lake_jobs.build_trusted(spark, root, {table})
+    return lake.read_trusted(spark, root, table, CONTRACTS[table].schema())
+
+
+def trusted_berthing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trusted_table(spark, tables_dir, "Atracacao")
+
+
+def trusted_cargo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trusted_table(spark, tables_dir, "Carga")
+
+
+def trusted_container_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trusted_table(spark, tables_dir, "Carga_Conteinerizada")
+
+
+def trusted_cargo_waterway(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trusted_table(spark, tables_dir, "Carga_Hidrovia")
+
+
+def trusted_cargo_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trusted_table(spark, tables_dir, "Carga_Regiao")
+
+
+def trusted_cargo_river(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trusted_table(spark, tables_dir, "Carga_Rio")
+
+
+def trusted_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trusted_table(spark, tables_dir, "TaxaOcupacao")
+
+
+def trusted_occupancy_cargo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trusted_table(spark, tables_dir, "TaxaOcupacaoComCarga")
+
+
+def trusted_occupancy_operation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trusted_table(spark, tables_dir, "TaxaOcupacaoTOAtracacao")
+
+
+def trusted_occupancy_operation_alt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trusted_table(spark, tables_dir, "TaxaOcupacaoTOAatracacao")
+
+
+def trusted_berthing_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trusted_table(spark, tables_dir, "TemposAtracacao")
+
+
+def trusted_stoppages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trusted_table(spark, tables_dir, "TemposAtracacaoParalisacao")
+
+
+def full_refresh(spark: SparkSession, tables_dir: str, as_of: str = "2025-03-01") -> DataFrame:
+    """Archives to both facts in one rerunnable job; rows per written fact partition."""
+    root = new_work_dir(spark, "lake")
+    refresh.full_refresh(_archives(spark, tables_dir), root, new_work_dir(spark, "staging"), as_of)
+    return facts_jobs.partition_counts(spark, root)
+
+
+def refresh_fact_years(spark: SparkSession, tables_dir: str, years: tuple[str, ...] = ("2024",)) -> DataFrame:
+    """Build both facts, then rebuild only the listed years; rows per partition afterwards."""
+    root = new_work_dir(spark, "lake")
+    b, t = _bt(spark, tables_dir)
+    c, lines = _t(spark, tables_dir, "cargo_moves"), _t(spark, tables_dir, "container_lines")
+    facts_jobs.write_berthing_fact(b, t, root)
+    facts_jobs.write_cargo_fact(c, b, lines, root)
+    facts_jobs.refresh_fact_years(b, t, c, lines, root, list(years))
+    counts = facts_jobs.partition_counts(spark, root)
+    return counts.withColumn("rewritten", F.coalesce(F.col("ano").isin(list(years)), F.lit(False)))

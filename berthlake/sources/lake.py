@@ -68,27 +68,21 @@ def list_committed_children(spark: SparkSession, path: str) -> list[str]:
 def landing_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Committed landing batches as ``(table_name, batch)``.
 
-    Found with a file-metadata scan of the landing layer that reads only the
-    paths of the commit markers, so no file content is touched and the
-    listing is distributed like any other scan.
+    One file-system glob for the commit markers ``landing/*/*/_SUCCESS``
+    (metadata only, like Spark's own file listing), so a batch whose write
+    never committed, staging folders and stray files are not listed.
     """
     schema = T.StructType([T.StructField("table_name", T.StringType()),
                            T.StructField("batch", T.StringType())])
-    land = landing_dir(root)
-    fs, jpath = _hadoop_fs(spark, land)
-    if not fs.exists(jpath):
-        return spark.createDataFrame([], schema)
-    files = (spark.read.format("binaryFile")
-             .option("pathGlobFilter", SUCCESS)
-             .option("recursiveFileLookup", "true")
-             .load(land).select("path"))
-    # The marker sits at <landing>/<table>/<batch>/_SUCCESS.
-    pattern = r"/landing/([^/]+)/([^/]+)/_SUCCESS$"
-    return (files.select(F.regexp_extract("path", pattern, 1).alias("table_name"),
-                         F.regexp_extract("path", pattern, 2).alias("batch"))
-            .where((F.col("table_name") != "") & ~F.col("table_name").startswith("_")
-                   & ~F.col("batch").startswith("_"))
-            .distinct())
+    fs, pattern = _hadoop_fs(spark, f"{landing_dir(root)}/*/*/{SUCCESS}")
+    found = fs.globStatus(pattern) or []
+    rows = []
+    for status in found:
+        batch_dir = status.getPath().getParent()
+        table, batch = batch_dir.getParent().getName(), batch_dir.getName()
+        if not table.startswith(("_", ".")) and not batch.startswith(("_", ".")):
+            rows.append((table, batch))
+    return spark.createDataFrame(sorted(set(rows)), schema)
 
 
 def write_batch(df: DataFrame, root: str, table: str, batch: str) -> str:
