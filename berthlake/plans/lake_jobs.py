@@ -21,10 +21,10 @@ from pyspark.sql import types as T
 
 from berthlake.contracts import CONTRACTS
 from berthlake.sources import lake
-from berthlake.sources.archives import (archive_members, archive_rows, check_member_name, csv_fields,
-                                        member_headers, member_routing)
+from berthlake.sources.archives import (archive_rows, check_member_name, csv_fields, member_headers,
+                                        member_routing)
 
-WRITE_THREADS = 4
+WRITE_THREADS = 8
 
 LANDED_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("batch", T.StringType()),
@@ -53,13 +53,11 @@ def land_archives(archives: DataFrame, root: str, staging: str, tables: set[str]
     row count and header names in member order.
     """
     spark = archives.sparkSession
-    names = [r.member for r in archive_members(archives).where("landed").select("member").distinct().collect()]
-    for name in names:
-        check_member_name(name)
-    routes = member_routing(archives).where(~F.col("replaced"))
-    if tables is not None:
-        routes = routes.where(F.col("table_name").isin(sorted(tables)))
-    winners = [(r.archive_id, r.member, r.table_name, r.batch) for r in routes.collect()]
+    routes = member_routing(archives).collect()
+    for r in routes:
+        check_member_name(r.member)
+    winners = [(r.archive_id, r.member, r.table_name, r.batch) for r in routes
+               if not r.replaced and (tables is None or r.table_name in tables)]
     if not winners:
         return spark.createDataFrame([], LANDED_SCHEMA)
     wanted = {(a, m) for a, m, _, _ in winners}
