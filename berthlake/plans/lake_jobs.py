@@ -38,7 +38,8 @@ def _parallel(fn, items):
         return list(pool.map(fn, items))
 
 
-def land_archives(archives: DataFrame, root: str, staging: str, tables: set[str] | None = None) -> DataFrame:
+def land_archives(archives: DataFrame, root: str, staging: str, tables: set[str] | None = None,
+                  batches: set[tuple[int, str]] | None = None) -> DataFrame:
     """Unpack archives and land every ``.txt`` member as a raw all-string batch.
 
     Batch = member name without ``.txt``; table = batch without leading
@@ -49,15 +50,17 @@ def land_archives(archives: DataFrame, root: str, staging: str, tables: set[str]
     ``<root>/landing/<table>/<batch>``. Unsafe member names, invalid UTF-8 and
     corrupt archives fail the job before anything lands.
 
-    Returns one row per landed batch: table, batch, source archive, data
-    row count and header names in member order.
+    ``tables`` limits landing to some tables, ``batches`` to some
+    ``(archive_id, batch)`` pairs. Returns one row per landed batch: table,
+    batch, source archive, data row count and header names in member order.
     """
     spark = archives.sparkSession
     routes = member_routing(archives).collect()
     for r in routes:
         check_member_name(r.member)
     winners = [(r.archive_id, r.member, r.table_name, r.batch) for r in routes
-               if not r.replaced and (tables is None or r.table_name in tables)]
+               if not r.replaced and (tables is None or r.table_name in tables)
+               and (batches is None or (r.archive_id, r.batch) in batches)]
     if not winners:
         return spark.createDataFrame([], LANDED_SCHEMA)
     wanted = {(a, m) for a, m, _, _ in winners}

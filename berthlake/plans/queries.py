@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from berthlake.operators import facts, occupancy, quality, times, tonnage, vessels
+from berthlake.operators import facts, models, occupancy, quality, times, tonnage, vessels
 from berthlake.contracts import CONTRACTS
 from berthlake.plans import facts_jobs, lake_jobs, quality_jobs, refresh
 from berthlake.sources import archives, lake
 from berthlake.session import new_work_dir
-from berthlake.sources.tables import TRUSTED_TABLES, read_table
+from berthlake.sources.tables import TRUSTED_TABLES, read_table, table_glob
+from berthlake.streaming import jobs as streaming
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -388,3 +389,60 @@ def refresh_fact_years(spark: SparkSession, tables_dir: str, years: tuple[str, .
     facts_jobs.refresh_fact_years(b, t, c, lines, root, list(years))
     counts = facts_jobs.partition_counts(spark, root)
     return counts.withColumn("rewritten", F.coalesce(F.col("ano").isin(list(years)), F.lit(False)))
+
+
+# --- incremental jobs ------------------------------------------------------------
+
+def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    static = _t(spark, tables_dir, name)
+    return streaming.read_stream(spark, table_glob(tables_dir, name), static.schema)
+
+
+def streaming_berth_daily_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = streaming.berth_daily_occupancy(_stream(spark, tables_dir, "berth_occupancy"),
+                                          new_work_dir(spark, "result"), new_work_dir(spark, "checkpoint"))
+    return spark.read.parquet(out).select("id_berco", "day", "minutes", "rate", "over_capacity")
+
+
+def streaming_port_monthly_tonnage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = streaming.port_monthly_tonnage(_stream(spark, tables_dir, "cargo_moves"), _t(spark, tables_dir, "berthings"),
+                                         new_work_dir(spark, "result"), new_work_dir(spark, "checkpoint"))
+    return spark.read.parquet(out).select("porto_atracacao", "year", "month", "sentido", "cargo_count",
+                                          "gross_tonnes", "teu")
+
+
+def streaming_stoppage_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = streaming.stoppage_alerts(_stream(spark, tables_dir, "berthing_stoppages"),
+                                    new_work_dir(spark, "result"), new_work_dir(spark, "checkpoint"))
+    return spark.read.parquet(f"{out}/current").select("id_atracacao", "stoppages", "total_hours")
+
+
+def streaming_cargo_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    berthings = _t(spark, tables_dir, "berthings")
+    schema = facts.cargo_fact_frame(_t(spark, tables_dir, "cargo_moves"), berthings,
+                                    _t(spark, tables_dir, "container_lines")).schema
+    path = streaming.cargo_fact(_stream(spark, tables_dir, "cargo_moves"), _stream(spark, tables_dir, "container_lines"),
+                                berthings, new_work_dir(spark, "lake"), new_work_dir(spark, "checkpoint"))
+    return lake.read_fact(spark, path, schema)
+
+
+def streaming_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = streaming.land_archives(_stream(spark, tables_dir, "archives"), new_work_dir(spark, "lake"),
+                                   new_work_dir(spark, "staging"), new_work_dir(spark, "checkpoint"))
+    return streaming.latest_manifest(spark, root).select("table_name", "batch", "archive_id", "row_count",
+                                                         "column_names")
+
+
+# --- learned reports ------------------------------------------------------------
+
+def wait_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the waiting-time model on 2021-2023, keep it, and predict 2024 calls."""
+    return models.wait_time_model(*_bt(spark, tables_dir), new_work_dir(spark, "model"))
+
+
+def port_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.port_demand_forecast(*_cb(spark, tables_dir))
+
+
+def berth_occupancy_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.berth_occupancy_clusters(_t(spark, tables_dir, "berth_occupancy"))

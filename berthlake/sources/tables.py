@@ -19,3 +19,12 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of a table folder. Column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def table_glob(tables_dir: str, name: str) -> str:
+    """A glob that matches exactly one table file, for the file stream source.
+
+    The stream source watches folders or globs, not single files; a
+    one-character class makes the file's own name a glob.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
