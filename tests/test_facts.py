@@ -1,11 +1,72 @@
+"""Facts and their steps: reference SQL at scale, and small hand-built cases."""
+
+from pyspark.sql import Row
+
+from berthlake.operators import facts
 from berthlake.plans import queries
 from berthlake.reference_sql import reference_sql
 from conftest import assert_same_rows, duck
 
+CARGO_COLS = ["id_carga", "id_atracacao", "cd_mercadoria", "carga_geral_acondicionamento", "vl_peso_carga_bruta"]
+
 
 def test_cargo_fact_matches_reference_sql(spark, sf001):
     df = queries.cargo_fact(spark, sf001)
     assert len(df.columns) == 34
-    rows = df.collect()
     expected = duck(sf001).execute(reference_sql("cargo_fact")).fetchall()
-    assert_same_rows(rows, expected)
+    assert_same_rows(df.collect(), expected)
+
+
+def test_berthing_fact_matches_reference_sql(spark, sf001):
+    df = queries.berthing_fact(spark, sf001)
+    assert len(df.columns) == 34
+    expected = duck(sf001).execute(reference_sql("berthing_fact")).fetchall()
+    assert_same_rows(df.collect(), expected, digits=3)
+
+
+def test_cargo_rules_on_built_rows(spark):
+    # Berthing 1 once, berthing 2 twice, berthing 9 missing.
+    berthings = spark.createDataFrame(
+        [("1", "2023", "jan", "P", "SP"), ("2", "2023", "fev", "P", "SP"), ("2", "2023", "fev", "P", "SP")],
+        "id_atracacao string, ano string, mes string, porto_atracacao string, sguf string")
+    cargo = spark.createDataFrame([
+        ("10", "1", "OWN", "Conteinerizada", "100,5"), ("11", "1", "OWN", "Conteinerizada", "100,5"),
+        ("12", "1", "OWN", "Solta", "100,5"), ("13", "1", "OWN", None, "100,5"),
+        ("14", "9", "OWN", "Conteinerizada", "100,5"), ("15", "2", "OWN", "Conteinerizada", "100,5"),
+        ("16", "1", "OWN", "conteinerizada", "100,5"), (None, "1", "OWN", "Conteinerizada", "100,5")],
+        ", ".join(f"{c} string" for c in CARGO_COLS))
+    lines = spark.createDataFrame([
+        ("10", "10,5", "A"), ("10", "20,25", "B"), ("13", "1", "A"), ("13", "2", "B"), ("14", "5", "A"),
+        ("14", "x", "B"), ("15", "4", "A"), ("16", "4", "A"), (None, "7", "A")],
+        "id_carga string, vl_peso_carga_conteinerizada string, cd_mercadoria_conteinerizada string")
+    rows = facts.cargo_fact_frame(cargo, berthings, lines).select(
+        "id_carga", "cd_mercadoria", "peso_liquido_da_carga", "ano").collect()
+    got = sorted((r.id_carga or "", r.cd_mercadoria or "", r.peso_liquido_da_carga, r.ano) for r in rows)
+    expected = sorted([
+        ("10", "A", 30.75, "2023"), ("10", "B", 30.75, "2023"), ("11", "", None, "2023"),
+        ("12", "OWN", 100.5, "2023"), ("13", "OWN", 100.5, "2023"), ("13", "OWN", 100.5, "2023"),
+        ("14", "A", 5.0, None), ("14", "B", 5.0, None), ("15", "A", 8.0, "2023"), ("15", "A", 8.0, "2023"),
+        ("16", "OWN", 100.5, "2023"), ("", "", None, "2023")])
+    assert got == expected
+
+
+def test_container_weight_sum_equals_join_then_group(spark, sf001):
+    cargo = spark.read.parquet(f"{sf001}/cargo_moves.parquet")
+    berthings = spark.read.parquet(f"{sf001}/berthings.parquet")
+    lines = spark.read.parquet(f"{sf001}/container_lines.parquet")
+    j3 = facts.join_cargo_containers(facts.join_cargo_berthing(cargo, berthings), lines)
+    from berthlake.functions import parse_weight
+    from pyspark.sql import functions as F
+    brute = (j3.where(F.col("id_carga").isNotNull()).groupBy("id_carga")
+             .agg(F.sum(parse_weight("vl_peso_carga_conteinerizada")).alias("s")))
+    fast = queries.container_weight_sum(spark, sf001)
+    assert_same_rows(fast.collect(), brute.collect())
+
+
+def test_fact_rewrite_drops_stale_partitions(spark, tmp_path):
+    from berthlake.sources.lake import write_fact
+    path = str(tmp_path / "fact")
+    write_fact(spark.createDataFrame([Row(x=1, ano="2023", mes="jan"), Row(x=2, ano="2024", mes="fev")]), path)
+    write_fact(spark.createDataFrame([Row(x=3, ano="2024", mes="fev")]), path)
+    back = spark.read.parquet(path).collect()
+    assert [r.x for r in back] == [3]
