@@ -117,6 +117,9 @@ def origin_destination_flows(cargo: DataFrame, berthings: DataFrame) -> DataFram
 def tonnage_rollup(cargo: DataFrame, berthings: DataFrame) -> DataFrame:
     """Gross tonnes rolled up from port to state to year to the grand total."""
     base = tonnage_base(cargo, berthings, [], berthing_cols=("porto_atracacao", "sguf"))
+    # One row per finest group and cargo id first, so the grouping sets
+    # expand far fewer rows; the distinct count stays exact at every level.
+    base = base.groupBy("year", "sguf", "porto_atracacao", "id_carga").agg(F.sum("tonnes").alias("tonnes"))
     agg = base.rollup("year", "sguf", "porto_atracacao").agg(
         *_tonnage_aggs(), F.grouping_id("year", "sguf", "porto_atracacao").alias("_gid"))
     level = (F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2)
@@ -161,7 +164,8 @@ def port_running_tonnage(cargo: DataFrame, berthings: DataFrame) -> DataFrame:
 def cargo_nature_cube(cargo: DataFrame, berthings: DataFrame) -> DataFrame:
     """Gross tonnes per year over all subsets of direction, navigation and nature."""
     dims = ["sentido", "tipo_navegacao", "natureza_da_carga"]
-    base = tonnage_base(cargo, berthings, dims)
+    base = (tonnage_base(cargo, berthings, dims)
+            .groupBy("year", *dims, "id_carga").agg(F.sum("tonnes").alias("tonnes")))
     sets = [["year", *[d for i, d in enumerate(dims) if mask & (4 >> i) == 0]] for mask in range(8)]
     agg = base.groupingSets(sets, "year", *dims).agg(
         *_tonnage_aggs(),
