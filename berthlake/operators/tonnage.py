@@ -204,7 +204,8 @@ def tonnage_sample_estimate(cargo: DataFrame, berthings: DataFrame,
     port and year with cargo gets a row, 0 when nothing was sampled.
     """
     distinct_cargo = cargo.dropDuplicates()
-    u = (F.xxhash64(F.lit(seed), *[F.col(c) for c in distinct_cargo.columns]) & F.lit(0x7FFFFFFF)) / F.lit(float(1 << 31))
+    u = (F.xxhash64(F.lit(seed), *[F.col(c) for c in distinct_cargo.columns])
+         .bitwiseAND(F.lit(0x7FFFFFFF).cast("long")) / F.lit(float(1 << 31)))
     flagged = distinct_cargo.withColumn("_sampled", u < F.lit(fraction))
     base = tonnage_base(flagged, berthings, ["_sampled"], dedupe=False)
     sampled = F.col("_sampled")
