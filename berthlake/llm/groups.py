@@ -6,11 +6,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from berthlake.session import work_root
 
 
+#: A prime by which ids are spread over parts, whatever step they are numbered in.
+_SPREAD = 1_000_003
+
+
 def cut(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, so that lost executors cost no earlier step."""
     work_root(df.sparkSession)
@@ -21,6 +26,11 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def id_part(column: str, parts: int) -> Column:
+    """The part, of ``parts``, that ``smaller_owners`` puts an id in."""
+    return F.pmod(F.pmod(F.col(column), F.lit(_SPREAD)), F.lit(parts)).cast("int")
+
+
 def _runs(ids: np.ndarray) -> np.ndarray:
     """First index of every run of equal values."""
     return np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]]) if len(ids) else np.zeros(0, np.int64)
@@ -39,9 +49,9 @@ def smaller_owners(df: DataFrame, extract: Callable[[Iterator[pa.RecordBatch]],
     """For each id, its values that some smaller id has too.
 
     ``extract`` turns the batches of ``df`` into pairs of arrays, 64-bit values
-    and ids. Result: id, and the arrays ``values`` and ``owners`` (a smaller id
-    with that value; following owners leads to the smallest one) as binary. An
-    id comes in several rows.
+    and ids. Result: rows of packed arrays ``ids``, ``values`` and ``owners`` (a
+    smaller id with that value; following owners leads to the smallest one), and
+    ``part``, the same for all rows of an id: ``id_part`` of it.
 
     Values are dealt to tasks by their high bits, as packed arrays. A value
     repeated within a chunk is settled there and goes on once, so that a value
@@ -57,7 +67,7 @@ def smaller_owners(df: DataFrame, extract: Callable[[Iterator[pa.RecordBatch]],
                 None if owners is None else owners[order].tobytes())
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = 0
+        turn = TaskContext.get().partitionId()
         for values, ids in extract(batches):
             values, ids, owner = _smallest(values, ids.astype(np.int64))
             again = ids > owner
@@ -86,22 +96,21 @@ def smaller_owners(df: DataFrame, extract: Callable[[Iterator[pa.RecordBatch]],
             values, ids, owner = _smallest(*(np.concatenate(x) for x in zip(*open_)))
             done.append((values[ids > owner], ids[ids > owner], owner[ids > owner]))
             open_.clear()
-        for values, ids, owner in done:
-            order = np.argsort(ids, kind="stable")
-            values, ids, owner = values[order], ids[order], owner[order]
-            runs = np.r_[_runs(ids), len(ids)]
-            for at in range(0, len(runs) - 1, 10_000):
-                some = runs[at:at + 10_001]
-                blobs = [pa.Array.from_buffers(pa.binary(), len(some) - 1, [None, pa.py_buffer(
-                    ((some - some[0]) * 8).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(x[some[0]:some[-1]]))])
-                    for x in (values, owner)]
-                yield pa.RecordBatch.from_arrays([pa.array(ids[some[:-1]]), *blobs], ["id", "values", "owners"])
+        if done:
+            values, ids, owner = (np.concatenate(x) for x in zip(*done))
+            part = ids % _SPREAD % parts
+            order = np.argsort(part, kind="stable")
+            at = np.searchsorted(part[order], np.arange(parts + 1))
+            own = [(p, order[a:b]) for p, (a, b) in enumerate(zip(at[:-1], at[1:])) if a < b]
+            yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in own], pa.int32()), *(
+                pa.array([x[o].tobytes() for _, o in own], pa.binary()) for x in (ids, values, owner))],
+                ["part", "ids", "values", "owners"])
 
     dealt = df.mapInArrow(deal, "part int, v binary, i binary, n binary, o binary")
-    return dealt.repartitionById(parts, "part").mapInArrow(settle, "id long, values binary, owners binary")
+    return dealt.repartitionById(parts, "part").mapInArrow(settle, "part int, ids binary, values binary, owners binary")
 
 
-def in_block_pairs(df: DataFrame, group: list[str], key: str, size: Column, limit: int) -> DataFrame:
+def in_block_pairs(df: DataFrame, key: str, size: Column, limit: int) -> DataFrame:
     """Split large groups so that all their pairs still meet, in tasks of bounded size.
 
     ``size`` is the size of a row's whole group. A group over ``limit`` is dealt

@@ -7,9 +7,10 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, types as T
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, functions as F
 
-from .groups import smaller_owners
+from .groups import id_part, shuffle_partitions, smaller_owners
 from .tokens import ranges
 from .words import Words, chunks, find_words
 
@@ -96,29 +97,46 @@ def remove_repeats(docs: DataFrame, size: int = 13, shard: int = 500_000) -> Dat
             at, hashes = words.windows(size)
             yield hashes, np.asarray(chunk["doc_id"])[np.searchsorted(words.bounds, at, "right") - 1]
 
-    recurring = (smaller_owners(docs.where("doc_id is not null"), extract)
-                 .groupBy(F.col("id").alias("doc_id")).agg(F.collect_list("values").alias("phrases")))
+    parts = shuffle_partitions(docs)
+    recurring = smaller_owners(docs.where("doc_id is not null"), extract)
+    # One shuffle brings each document together with its recurring windows, which come first in a task.
+    together = (docs.select(F.coalesce(id_part("doc_id", parts), F.pmod(F.crc32("text"), F.lit(parts)).cast("int"), F.lit(0)
+                                       ).alias("part"), "*", F.lit(None).cast("binary").alias("ids"),
+                            F.lit(None).cast("binary").alias("values"))
+                .union(recurring.select("part", F.lit(None), F.lit(None), "ids", "values"))
+                .repartitionById(parts, "part").sortWithinPartitions(F.isnull("ids")))
     schema = "doc_id long, n_words long, n_removed long, kept_text string"
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed, known = [], None
         for chunk in chunks(batches, limit=1 << 20):
+            phrases = chunk.filter(pc.is_valid(chunk["ids"]))
+            packed += zip(phrases["ids"].to_pylist(), phrases["values"].to_pylist())
+            chunk = chunk.filter(pc.is_null(chunk["ids"]))
+            if not chunk.num_rows:
+                continue
+            if known is None:
+                owner, known = (np.frombuffer(b"".join(x), k) for x, k in zip(zip(*packed) if packed else [(), ()],
+                                                                              (np.int64, np.uint64)))
+                order = np.argsort(owner, kind="stable")
+                owner, known = owner[order], known[order]
             words = find_words(chunk["text"])
             at, hashes = words.windows(size)
             bounds = np.searchsorted(at, words.bounds)
             ids = np.asarray(chunk["doc_id"].fill_null(np.iinfo(np.int64).min))
             again = np.zeros(len(at), bool)
-            for i, own in enumerate(chunk["phrases"].to_pylist()):
-                if own:
-                    low, high = bounds[i:i + 2]
-                    again[low:high] = np.isin(hashes[low:high], np.frombuffer(b"".join(own), np.uint64))
+            own = np.searchsorted(owner, ids), np.searchsorted(owner, ids, "right")
+            for i in np.flatnonzero(own[1] > own[0]):
+                low, high = bounds[i:i + 2]
+                again[low:high] = np.isin(hashes[low:high], known[own[0][i]:own[1][i]])
             start = at[again]
             text = np.searchsorted(words.bounds, start, "right") - 1
             run = np.flatnonzero(np.r_[True, (np.diff(start) > 1) | (np.diff(text) > 0)][:len(start)])
             length = start[np.r_[run[1:], len(start)][:len(run)] - 1] - start[run] + size
             edges = np.zeros(len(words.hash) + 1, np.int64)
             # A passage repeats a smaller document wherever it stands in its owner or a later document.
-            for first, n, owner in _occurrences(words, start[run], length, ids[text[run]], shard):
-                later = ids[np.searchsorted(words.bounds, first, "right") - 1] >= owner
+            for first, n, of in _occurrences(words, start[run], length, ids[text[run]], shard):
+                later = ids[np.searchsorted(words.bounds, first, "right") - 1] >= of
                 np.add.at(edges, first[later], 1)
                 np.add.at(edges, (first + n)[later], -1)
             removed = np.cumsum(edges)[:-1] > 0
@@ -127,4 +145,4 @@ def remove_repeats(docs: DataFrame, size: int = 13, shard: int = 500_000) -> Dat
                 chunk["doc_id"], pa.array(np.diff(words.bounds), pa.int64()), pa.array(np.diff(gone), pa.int64()),
                 _joined(words, ~removed).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
 
-    return docs.join(recurring, "doc_id", "left").mapInArrow(strip, schema)
+    return together.mapInArrow(strip, schema)
