@@ -14,10 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from berthlake.sources.tables import read_table
 
 from .contamination import find_benchmark
+from .language import identify_language, learn_languages
 from .lengths import encoded_lengths, length_histogram
+from .near_text import near_copies
+from .near_vectors import near_vectors
 from .packing import pack_documents
+from .privacy import KINDS, find_personal_data, named_spans
 from .repeats import remove_repeats
 from .tokens import read_tokenizer
+from .toxicity import grade_toxicity, learn_severity
 
 #: End-of-document id of packed sequences.
 END_ID = 2
@@ -55,6 +60,41 @@ def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their five-word shingles or more."""
+    return near_copies(read_table(spark, tables_dir, "documents"))
+
+
+def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more."""
+    return near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def toxicity_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected severity of toxic language in each document, learned from ``labels``."""
+    docs = read_table(spark, tables_dir, "documents")
+    return grade_toxicity(docs, learn_severity(docs, read_table(spark, tables_dir, "labels")))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from two thirds of them; the rest is held out to measure accuracy."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    known = learn_languages(docs.where(~held_out))
+    return identify_language(docs, known).select("doc_id", held_out.alias("held_out"), "lang_pred",
+                                                 F.col("lang_score").alias("score"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document, and the words beside it that reveal it."""
+    spans = F.col("pii_spans")
+    by_form = F.filter(spans, lambda s: s.kind < 4)
+    count = lambda k: F.size(F.filter(spans, lambda s: s.kind == k)).cast("long").alias(f"n_{KINDS[k]}")
+    return find_personal_data(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", *(count(k) for k in range(4)), F.sha2(named_spans(by_form), 256).alias("base_sha256"),
+        named_spans(spans).alias("spans"))
+
+
 def contaminated() -> Column:
     """Whether benchmark passages make up a twentieth of a document's words or more."""
     return (F.col("bench_hit_words") > 0) & (20 * F.col("bench_hit_words") >= F.col("bench_words"))
