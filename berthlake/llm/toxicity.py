@@ -64,6 +64,29 @@ def _telling(found: np.ndarray, row: np.ndarray, toxic: np.ndarray, most: int) -
     return np.sort(codes[pick[np.argsort(-np.abs(z[pick]), kind="stable")[:most]]])
 
 
+def one_of_each_text(found: np.ndarray, bounds: np.ndarray, rare: float = 0.02) -> np.ndarray:
+    """Indices of texts that aren't near copies of an earlier one.
+
+    Otherwise the words of one toxic text with many copies would all look
+    toxic. Texts count as copies if the same of their rare features comes first
+    in either of two random orders; texts of common features only all stay.
+    """
+    n = len(bounds) - 1
+    row = np.repeat(np.arange(n), np.diff(bounds))
+    _, at, uses = np.unique(found, return_inverse=True, return_counts=True)
+    common = uses[at] > max(2, rare * n)
+    keep = np.diff(bounds) > 0
+    for salt in (1, 2):
+        order = mix(found.astype(np.uint64) + np.uint64(salt << 40)) >> np.uint64(1) | common.astype(np.uint64) << np.uint64(63)
+        first = np.zeros(n, np.uint64)
+        full = np.diff(bounds) > 0
+        first[full] = np.minimum.reduceat(order, bounds[:-1][full]) if full.any() else 0
+        new = first >> np.uint64(63) > 0
+        new[np.unique(first, return_index=True)[1]] = True
+        keep &= new
+    return np.flatnonzero(keep)
+
+
 def spread_grades(found: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, grades: int) -> np.ndarray:
     """Grades 1 to ``grades`` for toxic texts by their number of telling features, 0 for the others.
 
@@ -106,17 +129,18 @@ def fit_severity(found: np.ndarray, bounds: np.ndarray, grade: np.ndarray, most:
 
 
 def learn_severity(docs: DataFrame, labels: DataFrame, grade: str = "toxic", grades: int = 3,
-                   sample: int = 10_000) -> SeverityModel:
-    """Fit on at most ``sample`` labelled documents, picked by a hash of their ids.
+                   sample: int = 6_000) -> SeverityModel:
+    """Fit on at most ``sample`` labelled documents, half of them toxic if there are as many, picked by a hash of their ids.
 
     ``labels`` has ``doc_id`` and ``grade``, 0 for harmless texts; null grades
     are left out. If it knows no grade above 1, toxic texts are spread over
     ``grades`` grades by how much sets them apart. Only features of the sampled
     documents reach the driver.
     """
-    picked = (labels.where(F.col(grade).isNotNull() & F.col("doc_id").isNotNull())
-              .select("doc_id", F.col(grade).cast("int").alias("grade"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(sample))
+    known = (labels.where(F.col(grade).isNotNull() & F.col("doc_id").isNotNull())
+             .select("doc_id", F.col(grade).cast("int").alias("grade")))
+    pick = lambda rows: rows.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(sample // 2)
+    picked = pick(known.where("grade > 0")).union(pick(known.where("grade <= 0")))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -127,10 +151,12 @@ def learn_severity(docs: DataFrame, labels: DataFrame, grade: str = "toxic", gra
     # The picked labels are few by the bound above, so they go to the documents and not the other way round.
     rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "grade")
             .mapInArrow(extract, "grade int, features binary").toArrow())
-    own = rows["features"].to_pylist()
-    found = np.frombuffer(b"".join(own), np.uint32)
-    bounds = np.r_[0, np.cumsum([len(x) // 4 for x in own])].astype(np.int64)
-    level = np.asarray(rows["grade"], np.int64)
+    def joined(own: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        return np.frombuffer(b"".join(own), np.uint32), np.r_[0, np.cumsum([len(x) // 4 for x in own])].astype(np.int64)
+
+    own, level = rows["features"].to_pylist(), np.asarray(rows["grade"], np.int64)
+    distinct = one_of_each_text(*joined(own))
+    (found, bounds), level = joined([own[i] for i in distinct]), level[distinct]
     if level.max(initial=0) <= 1:
         level = spread_grades(found, bounds, level > 0, grades)
     return fit_severity(found, bounds, level)
