@@ -42,7 +42,7 @@ def land_archives(archives: DataFrame, root: str, staging: str, tables: set[str]
                   batches: set[tuple[int, str]] | None = None) -> DataFrame:
     """Unpack archives and land every ``.txt`` member as a raw all-string batch.
 
-    Batch = member name without ``.txt``; table = batch without leading
+    Batch = member's file name without ``.txt``; table = batch without leading
     digits. When two downloads hold one batch, the one fetched later lands.
     Decoded lines are written once to ``staging`` (outside the lake, in the
     shared work folder) partitioned by batch; each batch is then parsed by
@@ -68,7 +68,7 @@ def land_archives(archives: DataFrame, root: str, staging: str, tables: set[str]
                                      "archive_id bigint, member string, table_name string, batch string")
     lines_path = f"{staging.rstrip('/')}/lines"
     rows = archive_rows(archives.repartition(max(1, len({a for a, _, _, _ in winners})), "archive_id"), wanted)
-    (rows.join(F.broadcast(route_df), ["archive_id", "member"])
+    (rows.join(route_df, ["archive_id", "member"])
          .where(F.col("row_no").isNotNull())
          .write.mode("overwrite").partitionBy("batch").parquet(lines_path))
     staged = spark.read.parquet(lines_path)
@@ -184,6 +184,8 @@ def build_trusted(spark: SparkSession, root: str, tables: set[str] | None = None
     Returns ``table_name, row_count, column_count``.
     """
     batches = [b for b in landed_batches(spark, root) if tables is None or b.table in tables]
+    if not batches:
+        raise ValueError(f"no committed landing batches under {root}")
     fatal = [p for p in contract_problems(batches) if p[2] in ("unknown_table", "missing_everywhere")]
     if fatal:
         raise ValueError(f"landed tables break their contracts: {fatal}")

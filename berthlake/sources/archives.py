@@ -32,6 +32,9 @@ MEMBER_SCHEMA = "archive_id bigint, member string, size_bytes bigint, landed boo
 LINE_SCHEMA = "archive_id bigint, member string, line_no bigint, line string"
 # Lines with their position among data rows: the header is row 0, blank lines have none.
 ROW_SCHEMA = "archive_id bigint, member string, line_no bigint, line string, row_no bigint"
+# Characters that alone make no data row: the CSV reader skips lines of nothing else.
+BLANKS = "".join(map(chr, range(33)))
+PIECE = 1 << 20
 BOM = "﻿"
 
 
@@ -91,6 +94,16 @@ def archive_members(archives: DataFrame) -> DataFrame:
     return archives.select("archive_id", "content").mapInArrow(_list_members, MEMBER_SCHEMA)
 
 
+def _member_lines(member):
+    """Lines of an open text member, read in pieces so that memory doesn't grow with its size."""
+    rest = ""
+    for piece in iter(lambda: member.read(PIECE), ""):
+        # The last line may go on, or its break may have a second character.
+        *whole, rest = (rest + piece).splitlines(keepends=True)
+        yield from "".join(whole).splitlines()
+    yield from rest.splitlines()
+
+
 def _decode_rows(wanted: set | None, with_rows: bool):
     """Executor function: decode landed members into numbered lines."""
     def run(batches):
@@ -113,16 +126,16 @@ def _decode_rows(wanted: set | None, with_rows: bool):
                             continue
                         if wanted is not None and (aid, name) not in wanted:
                             continue
-                        text = zf.read(name).decode("utf-8", errors="strict")
+                        text = io.TextIOWrapper(zf.open(info), encoding="utf-8", errors="strict", newline="")
                         row_no = 0
                         header_seen = False
-                        for i, line in enumerate(text.splitlines(), start=1):
+                        for i, line in enumerate(_member_lines(text), start=1):
                             buf["archive_id"].append(aid)
                             buf["member"].append(name)
                             buf["line_no"].append(i)
                             buf["line"].append(line)
                             if with_rows:
-                                if line == "" or line == BOM:
+                                if not line.removeprefix(BOM).strip(BLANKS):
                                     buf["row_no"].append(None)
                                 elif not header_seen:
                                     header_seen = True
@@ -156,15 +169,15 @@ def archive_rows(archives: DataFrame, wanted: set | None = None) -> DataFrame:
 def member_routing(archives: DataFrame) -> DataFrame:
     """Table and batch of each landed member, and whether a later download replaces it.
 
-    The table is the member name without leading ASCII digits and the
-    trailing ``.txt``; the batch is the name without ``.txt``. Of several
+    The batch is the member's file name without ``.txt`` (folders inside the
+    archive don't count), the table is the batch without leading ASCII digits. Of several
     downloads holding one batch, the one with the latest ``fetched_at``
     (then the largest ``archive_id``) wins.
     """
     members = archive_members(archives).where("landed").select("archive_id", "member")
     meta = archives.select("archive_id", "fetched_at")
     routed = (members.join(meta, "archive_id")
-              .withColumn("batch", F.regexp_replace("member", r"\.txt$", ""))
+              .withColumn("batch", F.regexp_replace("member", r"^.*[/\\]|\.txt$", ""))
               .withColumn("table_name", F.regexp_replace("batch", r"^[0-9]+", "")))
     w = Window.partitionBy("batch").orderBy(F.desc("fetched_at"), F.desc("archive_id"))
     return routed.withColumn("replaced", F.row_number().over(w) > 1).select(
@@ -196,7 +209,7 @@ def delimited_scan(archives: DataFrame, headers: DataFrame | None = None) -> Dat
     head = member_headers(rows) if headers is None else headers
     width = _max_width(head)
     data = rows.where(F.col("row_no") >= 1)
-    joined = data.join(F.broadcast(head), ["archive_id", "member"])
+    joined = data.join(head, ["archive_id", "member"])
     fields = csv_fields("line", width)
     pairs = F.arrays_zip(F.col("column_names").alias("n"),
                          F.slice(fields, 1, F.size("column_names")).alias("v"))
@@ -208,14 +221,20 @@ def member_headers(rows: DataFrame) -> DataFrame:
     """Header names of each member: ``archive_id, member, column_names``.
 
     One row per member (metadata), parsed like data rows; the BOM is removed
-    from the first name. The parse width is the largest field count of any
+    from the first name. As in Spark's CSV reader, an unnamed column is called
+    ``_c`` and its place from 0, and names that differ at most in case get their
+    place appended, so every value keeps a column of its own. The parse width is the largest field count of any
     header line, an upper bound read first with a cheap split.
     """
     head = rows.where(F.col("row_no") == 0).select(
         "archive_id", "member", F.regexp_replace("line", "^" + BOM, "").alias("line"))
     width = head.agg(F.max(F.size(F.split("line", ";")))).first()[0] or 1
-    names = csv_fields("line", int(width))
-    return head.select("archive_id", "member", F.filter(names, lambda x: x.isNotNull()).alias("column_names"))
+    own_width = F.size(F.split(F.regexp_replace("line", '"[^"]*"', ""), ";"))
+    head = head.select("archive_id", "member", F.slice(csv_fields("line", int(width)), 1, own_width).alias("names"))
+    alike = lambda x: F.size(F.filter("names", lambda y: F.lower(y) == F.lower(x)))
+    return head.select("archive_id", "member", F.transform("names", lambda x, i: F.when(
+        F.coalesce(x, F.lit("")) == "", F.concat(F.lit("_c"), i)).when(alike(x) > 1, F.concat(x, i)).otherwise(x)
+    ).alias("column_names"))
 
 
 def _max_width(headers: DataFrame) -> int:

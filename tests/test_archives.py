@@ -38,7 +38,7 @@ def test_delimited_scan_matches_csv_module(spark, sf001):
             continue
         lines = [ln for ln in data.decode("utf-8").splitlines() if ln not in ("", "﻿")]
         header = next(csv.reader([lines[0].lstrip("﻿")], delimiter=";", quotechar='"'))
-        header = [h for h in header if h != ""]
+        header = [h or f"_c{i}" for i, h in enumerate(header)]
         for row_no, line in enumerate(lines[1:], start=1):
             fields = next(csv.reader([line], delimiter=";", quotechar='"'))
             fields = (fields + [None] * len(header))[:len(header)]
