@@ -8,7 +8,7 @@ over the fact over-counts; this is the published fact's definition and is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from berthlake.functions import parse_duration, parse_timestamp, parse_weight
@@ -101,9 +101,19 @@ def container_weight_sum(cargo_berthing: DataFrame, lines: DataFrame) -> DataFra
             .select("id_carga", (F.col("_rows") * F.col("_line_sum")).alias("soma_peso_conteinerizada")))
 
 
-def attach_group_total(rows: DataFrame, totals: DataFrame, key: str = "id_carga") -> DataFrame:
-    """Put each group's total on every row of the group; a NULL key gets NULL."""
-    return rows.join(totals, key, "left")
+def attach_group_total(cargo_berthing: DataFrame, lines: DataFrame) -> DataFrame:
+    """``join_cargo_containers`` with each cargo's ``container_weight_sum`` on its rows.
+
+    Both factors of the sum are counted beside the rows of their own side, on
+    the partitioning that the join needs anyway: each input is read once, and
+    no window holds the product of both sides.
+    """
+    by_cargo = Window.partitionBy("id_carga")
+    rows = cargo_berthing.withColumn("_rows", F.count(F.lit(1)).over(by_cargo))
+    weighed = lines.where(F.col("id_carga").isNotNull()).withColumn(
+        "_line_sum", F.sum(parse_weight("vl_peso_carga_conteinerizada")).over(by_cargo))
+    return (join_cargo_containers(rows, weighed)
+            .withColumn("soma_peso_conteinerizada", F.col("_rows") * F.col("_line_sum")).drop("_rows", "_line_sum"))
 
 
 # --- facts -----------------------------------------------------------------
@@ -119,9 +129,7 @@ def berthing_fact_frame(berthings: DataFrame, times: DataFrame) -> DataFrame:
 def cargo_fact_frame(cargo: DataFrame, berthings: DataFrame, lines: DataFrame) -> DataFrame:
     """Typed cargo fact, 34 columns, one row per cargo/berthing/container-line match."""
     cargo_cols = cargo.columns
-    j2 = join_cargo_berthing(cargo, berthings)
-    totals = container_weight_sum(j2, lines)
-    j3 = attach_group_total(join_cargo_containers(j2, lines), totals)
+    j3 = attach_group_total(join_cargo_berthing(cargo, berthings), lines)
     packaging = F.col("carga_geral_acondicionamento")
     gross = parse_weight("vl_peso_carga_bruta")
     out = []
@@ -178,10 +186,8 @@ def cargo_commodity_weight(cargo: DataFrame, berthings: DataFrame, lines: DataFr
     """Per cargo-fact row: which rule chose its commodity and net weight, and the result."""
     slim = cargo.select("id_carga", "id_atracacao", "cd_mercadoria",
                         "carga_geral_acondicionamento", "vl_peso_carga_bruta")
-    j2 = join_cargo_berthing(slim, berthings)
-    totals = container_weight_sum(j2, lines)
     marked = lines.withColumn("_line", F.lit(True))
-    j3 = attach_group_total(join_cargo_containers(j2, marked), totals)
+    j3 = attach_group_total(join_cargo_berthing(slim, berthings), marked)
     packaging = F.col("carga_geral_acondicionamento")
     rule = (F.when(~is_containerised(packaging), F.lit("own"))
             .when(F.col("_line").isNotNull(), F.lit("container_lines"))

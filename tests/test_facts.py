@@ -70,3 +70,12 @@ def test_fact_rewrite_drops_stale_partitions(spark, tmp_path):
     write_fact(spark.createDataFrame([Row(x=3, ano="2024", mes="fev")]), path)
     back = spark.read.parquet(path).collect()
     assert [r.x for r in back] == [3]
+
+
+def test_cargo_fact_reads_each_input_once(spark, sf0001):
+    from berthlake.operators.facts import cargo_fact_frame
+    from berthlake.sources.tables import read_table
+
+    fact = cargo_fact_frame(*(read_table(spark, sf0001, t) for t in ("cargo_moves", "berthings", "container_lines")))
+    plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("Relation ["), plan.count("Join ")) == (3, 2)
