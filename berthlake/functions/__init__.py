@@ -11,10 +11,13 @@ from berthlake.functions.parsing import (
     parse_number,
     parse_timestamp,
     parse_weight,
+    timestamp_month,
+    timestamp_year,
     to_int,
 )
 
 __all__ = [
     "MONTHS", "TIMESTAMP_PATTERN", "decimal_comma", "hours_between", "month_number",
-    "occupancy_day", "parse_duration", "parse_number", "parse_timestamp", "parse_weight", "to_int",
+    "occupancy_day", "parse_duration", "parse_number", "parse_timestamp", "parse_weight",
+    "timestamp_month", "timestamp_year", "to_int",
 ]

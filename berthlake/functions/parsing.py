@@ -64,6 +64,16 @@ def parse_timestamp(c: Column | str) -> Column:
     return F.when(c.rlike(_TIMESTAMP_SHAPE), parsed)
 
 
+def timestamp_year(c: Column | str) -> Column:
+    """Year written in a valid timestamp text, whatever the session time zone; else NULL."""
+    return F.when(parse_timestamp(c).isNotNull(), F.substring(_col(c), 7, 4).cast("int"))
+
+
+def timestamp_month(c: Column | str) -> Column:
+    """Month written in a valid timestamp text, whatever the session time zone; else NULL."""
+    return F.when(parse_timestamp(c).isNotNull(), F.substring(_col(c), 4, 2).cast("int"))
+
+
 def month_number(c: Column | str) -> Column:
     """``jan``..``dez`` as 1..12; anything else NULL."""
     c = _col(c)

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from berthlake.functions import month_number, parse_number, parse_timestamp, parse_weight, to_int
+from berthlake.functions import (month_number, parse_number, parse_timestamp, parse_weight, timestamp_month,
+                                 timestamp_year, to_int)
 from berthlake.operators.facts import CONTAINERISED, DURATIONS
 from berthlake.operators.stats import exact_percentiles
 
@@ -180,9 +181,8 @@ def late_reported_berthings(berthings: DataFrame) -> DataFrame:
     """Berthings filed under a year and month other than the month their operation started."""
     rows = berthings.dropDuplicates().select(
         "id_atracacao", to_int("ano").alias("filed_year"), month_number("mes").alias("filed_month"),
-        parse_timestamp("data_inicio_operacao").alias("start"))
-    rows = rows.where(F.col("filed_year").isNotNull() & F.col("filed_month").isNotNull() & F.col("start").isNotNull())
-    typed = rows.select("id_atracacao", "filed_year", "filed_month", F.year("start").alias("actual_year"),
-                        F.month("start").alias("actual_month"))
+        timestamp_year("data_inicio_operacao").alias("actual_year"),
+        timestamp_month("data_inicio_operacao").alias("actual_month"))
+    typed = rows.where(F.col("filed_year").isNotNull() & F.col("filed_month").isNotNull() & F.col("actual_year").isNotNull())
     late = (F.col("filed_year") * 12 + F.col("filed_month")) - (F.col("actual_year") * 12 + F.col("actual_month"))
     return typed.withColumn("months_late", late.cast("int")).where(F.col("months_late") != 0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from berthlake.functions import hours_between, parse_number, parse_timestamp, to_int
+from berthlake.functions import hours_between, parse_number, parse_timestamp, timestamp_year, to_int
 from berthlake.operators.stats import exact_percentiles
 
 
@@ -19,7 +19,7 @@ def wait_pairs(berthings: DataFrame, times: DataFrame) -> DataFrame:
     """``(porto_atracacao, year, wait)``: each distinct berthing with each distinct wait of its id."""
     b = (berthings.select("id_atracacao", "porto_atracacao", "ano").dropDuplicates()
          .withColumn("year", to_int("ano")).where(F.col("year").isNotNull()))
-    w = (times.dropDuplicates().select("id_atracacao", parse_hours("tespera_atracacao").alias("wait"))
+    w = (times.select("id_atracacao", parse_hours("tespera_atracacao").alias("wait"))
          .where(F.col("wait").isNotNull()).dropDuplicates())
     return b.join(w, "id_atracacao").select("porto_atracacao", "year", "wait")
 
@@ -72,10 +72,11 @@ def stoppage_hours_by_reason(stoppages: DataFrame) -> DataFrame:
     """Number of stoppages, valid ones and their hours per normalised reason and year."""
     s = stoppages.dropDuplicates().select(
         normalised_reason("descricao_tempo_desconto").alias("reason"),
-        parse_timestamp("dtinicio").alias("start"), parse_timestamp("dttermino").alias("end"))
+        timestamp_year("dtinicio").alias("year"), parse_timestamp("dtinicio").alias("start"),
+        parse_timestamp("dttermino").alias("end"))
     s = s.where(F.col("start").isNotNull())
     valid = F.col("end").isNotNull() & (F.col("end") >= F.col("start"))
-    return s.groupBy("reason", F.year("start").alias("year")).agg(
+    return s.groupBy("reason", "year").agg(
         F.count(F.lit(1)).alias("stoppages"),
         F.count(F.when(valid, 1)).alias("valid"),
         F.coalesce(F.sum(F.when(valid, hours_between(F.col("end"), F.col("start")))), F.lit(0.0)).alias("hours"))

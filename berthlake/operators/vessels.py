@@ -6,6 +6,8 @@ without one are not vessel calls.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,15 +103,15 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def port_network_rank(berthings: DataFrame, max_iter: int = 500, tol: float = 1e-12,
-                      check_every: int = 10) -> DataFrame:
+def port_network_rank(berthings: DataFrame, tol: float = 1e-12, check_every: int = 10) -> DataFrame:
     """Weighted PageRank of ports over the vessel-movement network.
 
     Power iteration as DataFrame joins: each step sends every port's rank
     along its out-edges in proportion to edge weight and spreads the rank of
     ports without out-edges evenly (a scalar subquery over the current
     ranks). Each step's ranks are checkpointed so the plan stays one step
-    deep; every ``check_every`` steps the total change is measured.
+    deep; every ``check_every`` steps the total change is measured, until it
+    falls below ``tol``.
     """
     edges = port_transition_counts(berthings).select(F.col("from_port").alias("src"), F.col("to_port").alias("dst"),
                                                      F.col("transitions").cast("double").alias("w"))
@@ -125,7 +127,7 @@ def port_network_rank(berthings: DataFrame, max_iter: int = 500, tol: float = 1e
                             F.lit(0).cast("int").alias("position"))
     ranks = _cut(nodes.select("port", "dangling", F.lit(1.0 / n).alias("r")))
     checked = ranks
-    for step in range(1, max_iter + 1):
+    for step in count(1):
         dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("r"), F.lit(0.0))).scalar()
         flow = (ranks.join(norm, ranks.port == norm.src).groupBy("dst")
                 .agg(F.sum(F.col("r") * F.col("p")).alias("inflow")))
@@ -144,7 +146,7 @@ def port_network_rank(berthings: DataFrame, max_iter: int = 500, tol: float = 1e
                         F.row_number().over(w).cast("int").alias("position"))
 
 
-def port_network_components(berthings: DataFrame, max_iter: int = 1000) -> DataFrame:
+def port_network_components(berthings: DataFrame) -> DataFrame:
     """Connected components of the port network, named by their smallest port.
 
     Label propagation over undirected edges: each port takes the smallest
@@ -156,7 +158,7 @@ def port_network_components(berthings: DataFrame, max_iter: int = 1000) -> DataF
     edges = _cut(steps.select(F.col("from_port").alias("a"), F.col("to_port").alias("b"))
                  .union(steps.select(F.col("to_port").alias("a"), F.col("from_port").alias("b"))).distinct())
     labels = _cut(ports.select("port", F.col("port").alias("label")))
-    for _ in range(max_iter):
+    while True:
         offers = (labels.join(edges, labels.port == edges.a).select(F.col("b").alias("port"), "label")
                   .unionByName(labels).groupBy("port").agg(F.min("label").alias("label")))
         changed = (offers.alias("n").join(labels.alias("o"), "port")
