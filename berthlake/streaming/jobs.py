@@ -167,10 +167,12 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
-def latest_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """The landing manifest after the last committed micro-batch."""
+def latest_manifest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The landing manifest after the last committed micro-batch, or the last one ``before`` a micro-batch."""
     mroot = f"{root.rstrip('/')}/manifest"
     epochs = [e for e in lake.list_committed_children(spark, mroot) if e.startswith("epoch=")]
+    if before is not None:
+        epochs = [e for e in epochs if int(e.split("=", 1)[1]) < before]
     if not epochs:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
     last = max(epochs, key=lambda e: int(e.split("=", 1)[1]))
@@ -188,7 +190,8 @@ def land_archives(archive_stream: DataFrame, root: str, staging: str, checkpoint
     """
     def sink(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        current = latest_manifest(spark, root)
+        # A micro-batch that is run again after a stop must not build on, and overwrite, its own manifest.
+        current = latest_manifest(spark, root, before=epoch)
         routes = member_routing(batch).where(~F.col("replaced"))
         candidates = (routes.join(batch.select("archive_id", "fetched_at"), "archive_id")
                       .join(current.select("batch", F.col("fetched_at").alias("landed_at")), "batch", "left")
