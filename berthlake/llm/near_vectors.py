@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from .groups import connected, cut, in_block_pairs
@@ -62,6 +63,34 @@ def _unit(column: pa.Array | pa.ChunkedArray, n: int) -> np.ndarray:
     return v / np.sqrt((v * v).sum(1, keepdims=True))
 
 
+def _count_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows behind the distinct partners of each id; an id's lists follow each other."""
+
+    def count(table: pa.Table) -> pa.RecordBatch:
+        near = table["near"].combine_chunks()
+        flat = near.flatten()
+        row = np.repeat(np.asarray(table["id"]), np.asarray(near.value_lengths()))
+        partner, copies = np.asarray(flat.field("id")), np.asarray(flat.field("copies"))
+        order = np.lexsort((partner, row))
+        row, partner, copies = row[order], partner[order], copies[order]
+        new = np.r_[True, (row[1:] != row[:-1]) | (partner[1:] != partner[:-1])][:len(row)]
+        ids, first = np.unique(row[new], return_index=True)
+        others = np.add.reduceat(copies[new], first) if len(ids) else copies[:0]
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(others)], ["first_id", "others"])
+
+    rest = None
+    for batch in batches:
+        if batch.num_rows:
+            table = pa.Table.from_batches([batch])
+            table = table if rest is None else pa.concat_tables([rest, table])
+            # The last id may go on in the next batch.
+            last = pc.equal(table["id"], table["id"][-1])
+            yield count(table.filter(pc.invert(last)))
+            rest = table.filter(last)
+    if rest is not None:
+        yield count(rest)
+
+
 def near_vectors(vectors: DataFrame, cosine: float = 0.9, trees: int = 10, leaf: int = 400, spill: float = 0.1,
                  sample: int = 20_000, block: int = 2_000, seed: int = 9) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least ``cosine``.
@@ -136,8 +165,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, trees: int = 10, leaf:
     found = cut(in_block_pairs(routed.join(sizes, ["tree", "leaf"]), "first_id", F.col("rows"), block)
                 .groupBy("tree", "leaf", "block_a", "block_b")
                 .applyInArrow(compare, "id long, root long, near array<struct<id:long,copies:long>>"))
-    linked = (found.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-              .select(F.col("id").alias("first_id"), F.aggregate("near", F.lit(0).cast("long"), lambda n, x: n + x.copies).alias("others")))
+    linked = (found.select("id", "near").repartition("id").sortWithinPartitions("id")
+              .mapInArrow(_count_partners, "first_id long, others long"))
     groups = connected(found.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("id", "first_id")
     distinct = distinct.join(linked, "first_id", "left").join(groups, "first_id", "left").select(
         "embedding", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
