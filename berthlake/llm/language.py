@@ -92,7 +92,7 @@ def learn_languages(texts: DataFrame, rare: float = 1e-5, minor: float = 0.1) ->
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, limit=16 << 20):
+        for chunk in chunks(batches, limit=4 << 20):
             for lang in pc.unique(chunk["lang"]):
                 grams, _ = letter_grams(chunk.filter(pc.equal(chunk["lang"], lang))["text"])
                 grams, n = np.unique(grams, return_counts=True)

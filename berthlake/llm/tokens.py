@@ -30,7 +30,7 @@ class TokenTable:
     costs encoding some words again.
     """
 
-    def __init__(self, tokenizer: str, limit: int = 3_000_000):
+    def __init__(self, tokenizer: str, limit: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -41,7 +41,7 @@ class TokenTable:
     def _clear(self) -> None:
         self._ids = np.zeros(0, np.uint32)
         #: Sorted word hashes with first id and number of ids; the second part takes new words.
-        self._parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))] * 2
+        self._parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32))] * 2
 
     def _encode(self, words: list[str], group: int = 1000) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words end to end, and the number of ids of each."""
@@ -59,7 +59,7 @@ class TokenTable:
         ids, counts = self._encode(words)
         starts = len(self._ids) + np.cumsum(counts) - counts
         self._ids = np.concatenate([self._ids, ids])
-        new = (keys, starts, counts)
+        new = (keys, starts.astype(np.int32), counts.astype(np.int32))
         old, recent = self._parts
         merge = lambda a, b: (lambda o, c: tuple(x[o] for x in c))(
             np.argsort(np.concatenate([a[0], b[0]]), kind="stable"), [np.concatenate(x) for x in zip(a, b)])

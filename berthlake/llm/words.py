@@ -25,7 +25,7 @@ LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).astyp
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 2**64)
-_BLOCK = 1 << 20
+_BLOCK = 1 << 17
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -38,7 +38,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
-           limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+           limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Slice batches so that a slice holds at most ``limit`` bytes of ``column``, or one row."""
     for batch in batches:
         if not batch.num_rows:
