@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from .groups import cut
 from .tokens import token_table
 from .words import chunks
 
@@ -37,8 +38,8 @@ def length_histogram(lengths: DataFrame, block: int = 1024) -> DataFrame:
     down run over distinct lengths only: within blocks of neighbouring lengths
     in parallel, then over the totals of the blocks.
     """
-    counts = (lengths.groupBy(F.coalesce("tokens", F.lit(0)).alias("context_limit"))
-              .agg(F.count(F.lit(1)).alias("documents"))
+    counts = (cut(lengths.groupBy(F.coalesce("tokens", F.lit(0)).alias("context_limit"))
+                  .agg(F.count(F.lit(1)).alias("documents")))
               .withColumn("tokens", F.col("documents") * F.col("context_limit"))
               .withColumn("block", F.floor(F.col("context_limit") / block)))
     longer = Window.partitionBy("block").orderBy(F.desc("context_limit"))
