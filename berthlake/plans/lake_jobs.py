@@ -67,7 +67,7 @@ def land_archives(archives: DataFrame, root: str, staging: str, tables: set[str]
     route_df = spark.createDataFrame([(a, m, t, b) for a, m, t, b in winners],
                                      "archive_id bigint, member string, table_name string, batch string")
     lines_path = f"{staging.rstrip('/')}/lines"
-    rows = archive_rows(archives.repartition(max(1, len({a for a, _, _, _ in winners})), "archive_id"), wanted)
+    rows = archive_rows(archives.repartitionByRange(max(1, len({a for a, _, _, _ in winners})), "archive_id"), wanted)
     (rows.join(route_df, ["archive_id", "member"])
          .where(F.col("row_no").isNotNull())
          .write.mode("overwrite").partitionBy("batch").parquet(lines_path))
@@ -155,6 +155,32 @@ def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
                                        "batches_with array<string>, batches_without array<string>")
 
 
+def landing_dictionary(landed: DataFrame, root: str) -> DataFrame:
+    """Position, name, fill and range of values of every column of the batches in ``landed``.
+
+    ``landed`` is what :func:`land_archives` returned for ``root``. Values
+    compare as exact text, by code point.
+    """
+    spark = landed.sparkSession
+    columns = landed.select("table_name", "batch", "archive_id", F.posexplode("column_names").alias("position", "column_name"),
+                            "row_count")
+    frames = []
+    for table, batch, width in landed.select("table_name", "batch", F.size("column_names")).collect():
+        rows = spark.read.parquet(lake.batch_path(root, table, batch)) if width else None
+        if rows is not None:
+            values = F.array(*[F.col("`" + c.replace("`", "``") + "`") for c in rows.columns])
+            frames.append(rows.select(F.lit(batch).alias("batch"), F.posexplode(values).alias("position", "value")))
+    if not frames:
+        frames = [spark.createDataFrame([], "batch string, position int, value string")]
+    value = F.col("value")
+    found = union_batches(frames).groupBy("batch", "position").agg(
+        F.count(value).alias("filled"), F.count_distinct(value).alias("distinct_values"), F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"))
+    return columns.join(found, ["batch", "position"], "left").select(
+        "table_name", "batch", "archive_id", "position", "column_name", "row_count",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("filled", "distinct_values")], "min_value", "max_value")
+
+
 def conform_columns(df: DataFrame, table: str) -> DataFrame:
     """Contract columns of a batch in contract order under their trusted names.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from berthlake.operators import facts, models, occupancy, quality, times, tonnage, vessels
+from berthlake.operators import calls, facts, models, occupancy, quality, times, tonnage, vessels
 from berthlake.contracts import CONTRACTS
 from berthlake.plans import facts_jobs, lake_jobs, quality_jobs, refresh
 from berthlake.sources import archives, lake
@@ -187,6 +187,29 @@ def net_operating_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return times.net_operating_time(*_bt(spark, tables_dir), _t(spark, tables_dir, "berthing_stoppages"))
 
 
+# --- port calls ---------------------------------------------------------------
+
+def port_queue_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calls.port_queue_daily(_t(spark, tables_dir, "berthings"))
+
+
+def berth_idle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calls.berth_idle_gaps(_t(spark, tables_dir, "berthings"))
+
+
+def vessel_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calls.vessel_turnaround(_t(spark, tables_dir, "berthings"))
+
+
+def regional_call_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calls.regional_call_report(*_bt(spark, tables_dir))
+
+
+def cargo_fact_by_commodity_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the cargo fact, read it back and weigh its containerised commodities per month."""
+    return calls.commodity_month_weights(cargo_fact(spark, tables_dir))
+
+
 # --- vessels and the port network --------------------------------------------
 
 def distinct_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -312,6 +335,18 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake_jobs.schema_drift_report(spark, root)
 
 
+def landing_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land irregular deliveries and describe every landed column."""
+    root = new_work_dir(spark, "lake")
+    landed = lake_jobs.land_archives(_t(spark, tables_dir, "archive_deliveries"), root, new_work_dir(spark, "staging"))
+    return lake_jobs.landing_dictionary(landed, root)
+
+
+def archive_revision_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and columns that each repeated delivery of a batch changed."""
+    return archives.revision_diff(_t(spark, tables_dir, "archive_deliveries"))
+
+
 def build_trusted(spark: SparkSession, tables_dir: str) -> DataFrame:
     root, _ = _land(spark, tables_dir)
     return lake_jobs.build_trusted(spark, root)
@@ -373,10 +408,15 @@ def trusted_stoppages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, tables_dir: str, as_of: str = "2025-03-01") -> DataFrame:
-    """Archives to both facts in one rerunnable job; rows per written fact partition."""
+    """Archives to both facts in one rerunnable job; rows per written fact partition.
+
+    ``in_window`` marks the three complete calendar years before ``as_of``.
+    """
     root = new_work_dir(spark, "lake")
     refresh.full_refresh(_archives(spark, tables_dir), root, new_work_dir(spark, "staging"), as_of)
-    return facts_jobs.partition_counts(spark, root)
+    window = [str(year) for year in refresh.complete_years(as_of)]
+    return facts_jobs.partition_counts(spark, root).withColumn(
+        "in_window", F.coalesce(F.col("ano").isin(window), F.lit(False)))
 
 
 def refresh_fact_years(spark: SparkSession, tables_dir: str, years: tuple[str, ...] = ("2024",)) -> DataFrame:

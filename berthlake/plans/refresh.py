@@ -11,17 +11,46 @@ of an uninterrupted run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berthlake.contracts import CONTRACTS
 from berthlake.plans import facts_jobs, lake_jobs
 from berthlake.sources import lake
-from berthlake.sources.archives import year_window
+from berthlake.sources.archives import read_staged_archives, year_window
+from berthlake.sources.fetch import fetch_archives
 
 FACT_INPUTS = ("Atracacao", "TemposAtracacao", "Carga", "Carga_Conteinerizada")
 
 
+def complete_years(as_of: str, years: int = 3) -> list[int]:
+    """The ``years`` complete calendar years before a date (``yyyy-MM-dd``), newest first."""
+    this = date.fromisoformat(as_of).year
+    return list(range(this - 1, this - 1 - years, -1))
+
+
+def scheduled_refresh(spark: SparkSession, as_of: str, base_url: str, root: str, staging: str, run_id: int = 1) -> DataFrame:
+    """Download the three complete years before ``as_of``, then refresh every layer up to both facts.
+
+    Each year comes from ``<base_url>/<year>.zip``. All downloads finish before
+    anything in the lake changes, so a year that can't be downloaded fails the
+    job and leaves the lake as it was. Batches landed earlier stay and reach
+    the facts. ``staging`` is a fresh folder of this run. Returns the rows of
+    each written fact partition.
+    """
+    years = complete_years(as_of)
+    downloads = f"{staging.rstrip('/')}/downloads"
+    manifest = spark.createDataFrame([(year,) for year in years], "year int")
+    fetch_archives(manifest, base_url, downloads, run_id).write.format("noop").mode("overwrite").save()
+    # A run downloads each year once, so run and year together tell archives apart.
+    archives = read_staged_archives(spark, f"{downloads}/*.zip").withColumn(
+        "archive_id", F.col("archive_id") * 10_000 + F.col("year"))
+    full_refresh(archives, root, f"{staging.rstrip('/')}/landing", as_of)
+    return facts_jobs.partition_counts(spark, root)
+
+
 def full_refresh(archives: DataFrame, root: str, staging: str, as_of: str = "2025-03-01") -> DataFrame:
     """Land every archive, build every trusted table, then write both facts.
 

@@ -237,6 +237,51 @@ def member_headers(rows: DataFrame) -> DataFrame:
     ).alias("column_names"))
 
 
+def revision_diff(archives: DataFrame) -> DataFrame:
+    """What each further download of a batch changed against the one before it.
+
+    Rows compare, repeats counted, over the columns that both downloads have
+    (names match ignoring case). Equal rows meet by a grouped count, so no
+    download is ever held whole. Returns the batch, both archives, the rows
+    kept, removed and added, and the names of columns lost and gained.
+    """
+    rows = archive_rows(archives)
+    head = member_headers(rows)
+    source = ["archive_id", "member"]
+    names = F.coalesce("column_names", F.array().cast("array<string>"))
+    order = Window.partitionBy("batch").orderBy("fetched_at", "archive_id", "member")
+    before = lambda c: F.lag(c).over(order)
+    pairs = (member_routing(archives).join(archives.select("archive_id", "fetched_at"), "archive_id")
+             .join(head, source, "left").withColumn("new_names", names)
+             .select("table_name", "batch", F.col("archive_id").alias("new_archive_id"), F.col("member").alias("new_member"),
+                     "new_names", before("archive_id").alias("old_archive_id"), before("member").alias("old_member"),
+                     before("new_names").alias("old_names")).where(F.col("old_archive_id").isNotNull()))
+    lower = lambda c: F.transform(c, F.lower)
+    pairs = pairs.withColumn("shared", F.array_intersect(lower("old_names"), lower("new_names")))
+    only = lambda c: F.array_sort(F.filter(c, lambda name: ~F.array_contains("shared", F.lower(name))))
+    key = ["batch", "new_archive_id", "new_member"]
+    width = _max_width(head)
+
+    def side(which: str) -> DataFrame:
+        own = pairs.select(*key, F.col(f"{which}_archive_id").alias("archive_id"), F.col(f"{which}_member").alias("member"),
+                           F.transform("shared", lambda name: F.array_position(lower(f"{which}_names"), name).cast("int")).alias("places"))
+        fields = csv_fields("line", width)
+        return (rows.where("row_no >= 1").select(*source, fields.alias("fields"))
+                .join(own.withColumnsRenamed({"new_archive_id": "_a", "new_member": "_m"}), source)
+                .select("batch", F.col("_a").alias("new_archive_id"), F.col("_m").alias("new_member"),
+                        F.transform("places", lambda at: F.get("fields", at - 1)).alias("row"),
+                        F.lit(int(which == "old")).alias("old"), F.lit(int(which == "new")).alias("new")))
+
+    counted = side("old").union(side("new")).groupBy(*key, "row").agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    both = F.least("old", "new")
+    changes = counted.groupBy(*key).agg(F.sum(both).alias("kept"), F.sum(F.col("old") - both).alias("removed"),
+                                        F.sum(F.col("new") - both).alias("added"))
+    return pairs.join(changes, key, "left").select(
+        "table_name", "batch", "old_archive_id", "new_archive_id",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("kept", "removed", "added")],
+        only("old_names").alias("columns_lost"), only("new_names").alias("columns_gained"))
+
+
 def _max_width(headers: DataFrame) -> int:
     """Widest header among members; a small metadata aggregate."""
     value = headers.agg(F.max(F.size("column_names"))).first()[0]

@@ -10,7 +10,8 @@ staged files are then read with :func:`berthlake.sources.archives.read_staged_ar
 from __future__ import annotations
 
 import sys
-import urllib.request
+import uuid
+from urllib.request import urlopen
 
 import pyarrow as pa
 from pyarrow import fs as pafs
@@ -21,29 +22,37 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FETCH_SCHEMA = "year int, url string, staged_path string, size_bytes bigint, status int"
 CHUNK = 1 << 20
+#: Seconds without an answer after which a download fails.
+TIMEOUT = 300
 
 
 def _fetcher(base_url: str, staging: str, run_id: int, opener=None):
     def run(batches):
-        open_url = opener or urllib.request.urlopen
+        open_url = opener or (lambda url: urlopen(url, timeout=TIMEOUT))
         filesystem, root = pafs.FileSystem.from_uri(staging)
         filesystem.create_dir(root, recursive=True)
         for batch in batches:
             out = {"year": [], "url": [], "staged_path": [], "size_bytes": [], "status": []}
             for year in batch.column("year").to_pylist():
                 url = f"{base_url.rstrip('/')}/{year}.zip"
-                with open_url(url) as resp:
-                    status = getattr(resp, "status", None)
-                    if status is None and url.startswith("file:"):
-                        status = 200
-                    if status != 200:
-                        raise IOError(f"download of {url} answered {status}")
-                    path = f"{root}/{run_id}_{year}.zip"
-                    size = 0
-                    with filesystem.open_output_stream(path) as sink:
-                        while chunk := resp.read(CHUNK):
-                            sink.write(chunk)
-                            size += len(chunk)
+                path = f"{root}/{run_id}_{year}.zip"
+                # Only a whole download gets its final name, whatever happens to this attempt or another one.
+                partial = f"{root}/_{uuid.uuid4().hex}"
+                size = 0
+                try:
+                    with open_url(url) as resp:
+                        status = getattr(resp, "status", None)
+                        if status is None and url.startswith("file:"):
+                            status = 200
+                        if status != 200:
+                            raise IOError(f"answer {status}")
+                        with filesystem.open_output_stream(partial) as sink:
+                            while chunk := resp.read(CHUNK):
+                                sink.write(chunk)
+                                size += len(chunk)
+                except OSError as error:
+                    raise IOError(f"the archive of {year} can't be downloaded from {url}: {error}") from error
+                filesystem.move(partial, path)
                 for k, v in zip(out, (year, url, path, size, status)):
                     out[k].append(v)
             yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
@@ -60,4 +69,4 @@ def fetch_archives(manifest: DataFrame, base_url: str, staging: str, run_id: int
     """
     years = manifest.select("year").distinct()
     n = max(1, years.count())
-    return years.repartition(n, "year").mapInArrow(_fetcher(base_url, staging, run_id, opener), FETCH_SCHEMA)
+    return years.repartitionByRange(n, "year").mapInArrow(_fetcher(base_url, staging, run_id, opener), FETCH_SCHEMA)
