@@ -1,19 +1,25 @@
-"""Exact order statistics per group without holding a group in memory.
+"""Exact order statistics per group without sorting a group in one task.
 
 Values are first counted per ``(group, value)`` (a partially aggregated
-shuffle, so repeated values of a hot group collapse on the map side). A
-window over each group's distinct values, sorted and spillable, then gives
-each value its cumulative position, from which the requested ranks are
-picked. No step keeps a whole group in memory, unlike an exact percentile
-aggregate, which builds one in-memory value map per group.
+shuffle, so repeated values of a hot group collapse on the map side). Slices
+of neighbouring values, about 0.4 % wide, are then counted, which tells the
+slice that holds each requested rank. Only the values of those slices are
+sorted, so a group that holds most of all rows is still spread over many tasks.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _slice_of(value: Column) -> Column:
+    """A number that never falls as the value grows: fine near zero, relative further out; NaN stays last."""
+    return F.rint(F.signum(value) * F.log1p(F.abs(value)) * 256)
+
+
 def _value_at(rank: Column) -> Column:
     """The value whose cumulative position range holds ``rank`` (1-based)."""
     return F.min(F.when((F.col("_cum") - F.col("_c") < rank) & (rank <= F.col("_cum")), F.col("_v")))
@@ -26,20 +32,29 @@ def exact_percentiles(df: DataFrame, groups: list[str], value: str,
     For fraction p over n sorted values the position is p x (n - 1)
     (0-based); the result interpolates between the values at the floor and
     ceiling of that position. p = 0.5 is the median, the mean of the two
-    middle values when n is even. NULL values are ignored.
+    middle values when n is even. NULL values are ignored; a NULL group is a
+    group like any other.
     """
     counted = (df.where(F.col(value).isNotNull())
-               .groupBy(*groups, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
-    ordered = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+               .groupBy(*groups, _slice_of(F.col(value)).alias("_slice"), F.col(value).alias("_v"))
+               .agg(F.count(F.lit(1)).alias("_c")))
+    positions = {name: F.lit(p) * (F.col("_n") - 1) for name, p in fractions.items()}
+    ranks = F.array(*(end(at) + 1 for at in positions.values() for end in (F.floor, F.ceil)))
     whole = Window.partitionBy(*groups)
-    pos = counted.withColumns({"_cum": F.sum("_c").over(ordered), "_n": F.sum("_c").over(whole)})
+    upto = whole.orderBy("_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slices = (counted.groupBy(*groups, "_slice").agg(F.sum("_c").alias("_in"))
+              .withColumns({"_upto": F.sum("_in").over(upto), "_n": F.sum("_in").over(whole)})
+              .where(F.exists(ranks, lambda r: (r > F.col("_upto") - F.col("_in")) & (r <= F.col("_upto"))))
+              .select(*(F.col(c).alias(f"_of_{c}") for c in [*groups, "_slice"]),
+                      (F.col("_upto") - F.col("_in")).alias("_before"), "_n"))
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in [*groups, "_slice"]))
+    ordered = (Window.partitionBy(*groups, "_slice").orderBy("_v")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    pos = counted.join(slices, same).withColumn("_cum", F.col("_before") + F.sum("_c").over(ordered))
     aggs = []
-    for name, p in fractions.items():
-        position = F.lit(p) * (F.col("_n") - 1)
-        lo = F.floor(position) + 1
-        hi = F.ceil(position) + 1
-        aggs += [_value_at(lo).alias(f"_{name}_lo"), _value_at(hi).alias(f"_{name}_hi"),
-                 F.first(position - F.floor(position)).alias(f"_{name}_f")]
+    for name, at in positions.items():
+        aggs += [_value_at(F.floor(at) + 1).alias(f"_{name}_lo"), _value_at(F.ceil(at) + 1).alias(f"_{name}_hi"),
+                 F.first(at - F.floor(at)).alias(f"_{name}_f")]
     picked = pos.groupBy(*groups).agg(*aggs)
     out = [F.col(g) for g in groups]
     for name in fractions:

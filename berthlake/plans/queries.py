@@ -439,22 +439,21 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def streaming_berth_daily_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = streaming.berth_daily_occupancy(_stream(spark, tables_dir, "berth_occupancy"),
+    now = streaming.berth_daily_occupancy(_stream(spark, tables_dir, "berth_occupancy"),
                                           new_work_dir(spark, "result"), new_work_dir(spark, "checkpoint"))
-    return spark.read.parquet(out).select("id_berco", "day", "minutes", "rate", "over_capacity")
+    return now.select("id_berco", "day", "minutes", "rate", "over_capacity")
 
 
 def streaming_port_monthly_tonnage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = streaming.port_monthly_tonnage(_stream(spark, tables_dir, "cargo_moves"), _t(spark, tables_dir, "berthings"),
+    now = streaming.port_monthly_tonnage(_stream(spark, tables_dir, "cargo_moves"), _t(spark, tables_dir, "berthings"),
                                          new_work_dir(spark, "result"), new_work_dir(spark, "checkpoint"))
-    return spark.read.parquet(out).select("porto_atracacao", "year", "month", "sentido", "cargo_count",
-                                          "gross_tonnes", "teu")
+    return now.select("porto_atracacao", "year", "month", "sentido", "cargo_count", "gross_tonnes", "teu")
 
 
 def streaming_stoppage_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = streaming.stoppage_alerts(_stream(spark, tables_dir, "berthing_stoppages"),
+    now = streaming.stoppage_alerts(_stream(spark, tables_dir, "berthing_stoppages"),
                                     new_work_dir(spark, "result"), new_work_dir(spark, "checkpoint"))
-    return spark.read.parquet(f"{out}/current").select("id_atracacao", "stoppages", "total_hours")
+    return now.select("id_atracacao", "stoppages", "total_hours")
 
 
 def streaming_cargo_fact(spark: SparkSession, tables_dir: str) -> DataFrame:

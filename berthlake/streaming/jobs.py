@@ -38,53 +38,78 @@ def _run(df: DataFrame, mode: str, sink, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def berth_daily_occupancy(occupancy_stream: DataFrame, out: str, checkpoint: str) -> str:
-    """Keep daily berth occupancy current; late rows for old days still count.
+def _write_changes(batch: DataFrame, path: str, epoch: int) -> None:
+    """Keep what a micro-batch changed in a folder of its own, so that a replay rewrites just that folder."""
+    batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
 
-    The stream is deduplicated by whole row and aggregated per berth and
-    day in the state store; each micro-batch replaces the result table with
-    the complete current aggregate.
-    """
-    agg = occupancy.berth_daily_occupancy(occupancy_stream)
 
-    def sink(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The current row of each key: the one that the last micro-batch to change it wrote."""
+    epochs = [f"{path}/{e}" for e in lake.list_committed_children(spark, path) if e.startswith("epoch=")]
+    changes = spark.read.option("basePath", path).parquet(*epochs)
+    columns = [c for c in changes.columns if c != "epoch"]
+    return (changes.groupBy(*(F.col(k).alias(f"_{k}") for k in keys))
+            .agg(F.max_by(F.struct(*columns), "epoch").alias("row")).select("row.*"))
+
 
-    _run(agg, "complete", sink, checkpoint)
-    return out
+def berth_daily_occupancy(occupancy_stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Keep daily berth occupancy current; late rows for old days still count.
+
+    The stream is deduplicated by whole row and aggregated per berth and day
+    in the state store; each micro-batch writes only the berths and days that
+    it changed. Returns the current rows.
+    """
+    _run(occupancy.berth_daily_occupancy(occupancy_stream), "update",
+         lambda batch, epoch: _write_changes(batch, out, epoch), checkpoint)
+    return latest_rows(occupancy_stream.sparkSession, out, ["id_berco", "day"])
 
 
-def port_monthly_tonnage(cargo_stream: DataFrame, berthings: DataFrame, out: str, checkpoint: str) -> str:
+def port_monthly_tonnage(cargo_stream: DataFrame, berthings: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Keep port, month and direction tonnage current as cargo rows arrive.
 
     The stream is deduplicated by whole row, joined to the static berthing
-    attributes and aggregated per report key and cargo id in the state store;
-    each micro-batch folds that state into the report (cargo count = keys'
-    distinct cargo ids) and replaces the result table.
+    attributes and aggregated per report key and cargo id in the state store.
+    Each micro-batch writes the cargo ids that it changed, by month, to
+    ``<out>/changes`` and then replaces just those months of ``<out>/report``.
+    Returns the report.
     """
     base = tonnage.tonnage_base(cargo_stream, berthings, ["sentido", "teu"])
     keys = ["porto_atracacao", "year", "month", "sentido"]
     per_cargo = base.groupBy(*keys, "id_carga").agg(
         F.sum("tonnes").alias("tonnes"), F.sum(F.col("teu").try_cast("int").cast("long")).alias("teu"))
+    changes, report = f"{out.rstrip('/')}/changes", f"{out.rstrip('/')}/report"
+    changes_schema = T.StructType([*per_cargo.schema, T.StructField("epoch", T.IntegerType())])
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        report = batch.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("cargo_count"), F.coalesce(F.sum("tonnes"), F.lit(0.0)).alias("gross_tonnes"),
-            F.coalesce(F.sum("teu"), F.lit(0).cast("long")).alias("teu"))
-        report.write.mode("overwrite").parquet(out)
-
-    _run(per_cargo, "complete", sink, checkpoint)
-    return out
-
-
-def stoppage_alerts(stoppage_stream: DataFrame, out: str, checkpoint: str, threshold_hours: float = 24.0) -> str:
+        spark = batch.sparkSession
+        (batch.hint("rebalance", "year", "month").write.mode("overwrite").partitionBy("year", "month")
+         .parquet(f"{changes}/epoch={epoch}"))
+        epochs = [f"{changes}/{e}" for e in lake.list_committed_children(spark, changes)
+                  if int(e.split("=", 1)[1]) <= epoch]
+        every = spark.read.schema(changes_schema).option("basePath", changes).parquet(*epochs)
+        months = every.where(F.col("epoch") == epoch).select(F.col("year").alias("y"), F.col("month").alias("m")).distinct()
+        touched = every.join(months, F.col("year").eqNullSafe(F.col("y")) & F.col("month").eqNullSafe(F.col("m")), "left_semi")
+        now = (touched.groupBy(*keys, "id_carga").agg(F.max_by(F.struct("tonnes", "teu"), "epoch").alias("now"))
+               .groupBy(*keys).agg(F.count(F.lit(1)).alias("cargo_count"),
+                                   F.coalesce(F.sum("now.tonnes"), F.lit(0.0)).alias("gross_tonnes"),
+                                   F.coalesce(F.sum("now.teu"), F.lit(0).cast("long")).alias("teu")))
+        (now.hint("rebalance", "year", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("year", "month").parquet(report))
+
+    _run(per_cargo, "update", sink, checkpoint)
+    fields = {f.name: f for f in per_cargo.schema}
+    return lake.read_fact(cargo_stream.sparkSession, report, T.StructType(
+        [*(fields[k] for k in keys), *T.StructType.fromDDL("cargo_count long, gross_tonnes double, teu long")]))
+
+
+def stoppage_alerts(stoppage_stream: DataFrame, out: str, checkpoint: str, threshold_hours: float = 24.0) -> DataFrame:
     """Alert once per berthing whose accumulated stoppage time passes the threshold.
 
-    Totals per berthing live in the state store. Each micro-batch appends the
-    berthings newly above the threshold to ``<out>/alerts/epoch=<id>``
-    (rewritten identically if the batch is replayed, and never repeating a
-    berthing already alerted in an earlier epoch) and replaces
-    ``<out>/current`` with every berthing above it and its current totals.
+    Totals per berthing live in the state store. Each micro-batch writes the
+    changed totals above the threshold to ``<out>/above`` and, of these, the
+    berthings without an earlier alert to ``<out>/alerts/epoch=<id>``
+    (rewritten identically if the batch is replayed). Returns every berthing
+    above the threshold with its current totals.
     """
     rows = (stoppage_stream.dropDuplicates()
             .select("id_atracacao", parse_timestamp("dtinicio").alias("a"),
@@ -94,22 +119,20 @@ def stoppage_alerts(stoppage_stream: DataFrame, out: str, checkpoint: str, thres
     totals = rows.groupBy("id_atracacao").agg(
         F.count(F.lit(1)).alias("stoppages"),
         F.sum(hours_between(F.col("z"), F.col("a"))).alias("total_hours"))
-    alerts_root = f"{out.rstrip('/')}/alerts"
+    alerts, above = f"{out.rstrip('/')}/alerts", f"{out.rstrip('/')}/above"
 
     def sink(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        above = batch.where(F.col("total_hours") > threshold_hours)
-        earlier = [e for e in lake.list_committed_children(spark, alerts_root)
-                   if e.startswith("epoch=") and int(e.split("=", 1)[1]) < epoch]
-        new = above
+        _write_changes(batch.where(F.col("total_hours") > threshold_hours), above, epoch)
+        new = spark.read.parquet(f"{above}/epoch={epoch}")
+        earlier = [f"{alerts}/{e}" for e in lake.list_committed_children(spark, alerts)
+                   if int(e.split("=", 1)[1]) < epoch]
         if earlier:
-            seen = spark.read.parquet(*[f"{alerts_root}/{e}" for e in earlier]).select("id_atracacao")
-            new = above.join(seen, "id_atracacao", "left_anti")
-        new.write.mode("overwrite").parquet(f"{alerts_root}/epoch={epoch}")
-        above.write.mode("overwrite").parquet(f"{out.rstrip('/')}/current")
+            new = new.join(spark.read.parquet(*earlier).select("id_atracacao"), "id_atracacao", "left_anti")
+        _write_changes(new, alerts, epoch)
 
-    _run(totals, "complete", sink, checkpoint)
-    return out
+    _run(totals, "update", sink, checkpoint)
+    return latest_rows(stoppage_stream.sparkSession, above, ["id_atracacao"])
 
 
 def cargo_fact(cargo_stream: DataFrame, lines_stream: DataFrame, berthings: DataFrame, root: str,
@@ -119,9 +142,9 @@ def cargo_fact(cargo_stream: DataFrame, lines_stream: DataFrame, berthings: Data
     Both streams append what arrives to tables the job owns
     (``<root>/arrived/...``, one folder per micro-batch, so a replay rewrites
     the same folder). After each micro-batch the fact months touched by it
-    are rebuilt from everything arrived so far and written with dynamic
-    partition overwrite: a line arriving after its cargo updates the cargo's
-    earlier rows, and untouched months are not rewritten. A month never
+    are rebuilt from the cargo ids that have rows in them, and written with
+    dynamic partition overwrite: a line arriving after its cargo updates the
+    cargo's earlier rows, and untouched months are not rewritten. A month never
     loses rows as input only grows, so no stale partition can remain.
     """
     fact_path = f"{root.rstrip('/')}/business/carga_fato"
@@ -135,24 +158,27 @@ def cargo_fact(cargo_stream: DataFrame, lines_stream: DataFrame, berthings: Data
 
     cargo_schema, lines_schema = cargo_stream.schema, lines_stream.schema
 
-    def rebuild(spark: SparkSession, touched_ids: DataFrame) -> None:
-        cargo = arrived_table(spark, "cargo", cargo_schema)
-        lines = arrived_table(spark, "lines", lines_schema)
-        months = (cargo.join(touched_ids, "id_carga", "left_semi")
-                  .join(facts.berthing_lookup(berthings), "id_atracacao", "left")
-                  .select("ano", "mes").distinct())
-        fact = facts.cargo_fact_frame(cargo, berthings, lines)
-        keep = fact.join(F.broadcast(months), [fact.ano.eqNullSafe(months.ano), fact.mes.eqNullSafe(months.mes)],
-                         "left_semi")
-        (keep.hint("rebalance", "ano", "mes").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("ano", "mes").parquet(fact_path))
+    def with_months(cargo: DataFrame) -> DataFrame:
+        return cargo.select("id_carga", "id_atracacao").join(
+            facts.berthing_lookup(berthings), "id_atracacao", "left").select("id_carga", "ano", "mes")
 
     def sink_for(name: str):
         def sink(batch: DataFrame, epoch: int) -> None:
             spark = batch.sparkSession
-            batch.write.mode("overwrite").parquet(f"{arrived}/{name}/epoch={epoch}")
-            touched = batch.select("id_carga").where(F.col("id_carga").isNotNull()).distinct()
-            rebuild(spark, touched)
+            _write_changes(batch, f"{arrived}/{name}", epoch)
+            now = spark.read.schema(batch.schema).parquet(f"{arrived}/{name}/epoch={epoch}")
+            cargo, lines = arrived_table(spark, "cargo", cargo_schema), arrived_table(spark, "lines", lines_schema)
+            placed = with_months(cargo)
+            months = placed.join(now.select("id_carga"), "id_carga", "left_semi").select("ano", "mes")
+            if name == "cargo":  # rows without an id touch their own months only
+                months = months.union(with_months(now.where("id_carga is null")).select("ano", "mes"))
+            months = months.distinct().select(F.col("ano").alias("y"), F.col("mes").alias("m"))
+            in_months = lambda df: df.join(months, df.ano.eqNullSafe(F.col("y")) & df.mes.eqNullSafe(F.col("m")), "left_semi")
+            ids = in_months(placed).select(F.col("id_carga").alias("touched")).distinct()
+            fact = facts.cargo_fact_frame(cargo.join(ids, F.col("id_carga").eqNullSafe(F.col("touched")), "left_semi"), berthings,
+                                          lines.join(ids, F.col("id_carga") == F.col("touched"), "left_semi"))
+            (in_months(fact).hint("rebalance", "ano", "mes").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("ano", "mes").parquet(fact_path))
         return sink
 
     _run(cargo_stream, "append", sink_for("cargo"), f"{checkpoint.rstrip('/')}/cargo")
