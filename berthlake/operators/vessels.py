@@ -6,8 +6,6 @@ without one are not vessel calls.
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,47 +101,32 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def port_network_rank(berthings: DataFrame, tol: float = 1e-12, check_every: int = 10) -> DataFrame:
+def port_network_rank(berthings: DataFrame, tol: float = 1e-12, steps: int = 10) -> DataFrame:
     """Weighted PageRank of ports over the vessel-movement network.
 
-    Power iteration as DataFrame joins: each step sends every port's rank
-    along its out-edges in proportion to edge weight and spreads the rank of
-    ports without out-edges evenly (a scalar subquery over the current
-    ranks). Each step's ranks are checkpointed so the plan stays one step
-    deep; every ``check_every`` steps the total change is measured, until it
-    falls below ``tol``.
+    Each step gives every port an even start plus the damped share of its
+    neighbours' scores. Ports without out-edges spread their rank evenly, which
+    scales all scores alike, so it is left out of the steps and made up for by
+    scaling the scores to a sum of 1 at the end. Scores are checkpointed every
+    ``steps`` steps, until these change them by less than ``tol`` in all.
     """
-    edges = port_transition_counts(berthings).select(F.col("from_port").alias("src"), F.col("to_port").alias("dst"),
-                                                     F.col("transitions").cast("double").alias("w"))
-    nodes = (edges.select(F.col("src").alias("port")).union(edges.select(F.col("dst").alias("port")))
-             .distinct())
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    norm = _cut(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
-    nodes = _cut(nodes.join(out_w.withColumnRenamed("src", "port"), "port", "left")
-                 .select("port", F.col("out_weight").isNull().alias("dangling")))
-    n = nodes.count()
-    if n == 0:
-        return nodes.select(F.col("port").alias("porto_atracacao"), F.lit(0.0).alias("rank_value"),
-                            F.lit(0).cast("int").alias("position"))
-    ranks = _cut(nodes.select("port", "dangling", F.lit(1.0 / n).alias("r")))
-    checked = ranks
-    for step in count(1):
-        dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("r"), F.lit(0.0))).scalar()
-        flow = (ranks.join(norm, ranks.port == norm.src).groupBy("dst")
-                .agg(F.sum(F.col("r") * F.col("p")).alias("inflow")))
-        ranks = _cut(nodes.join(flow, nodes.port == flow.dst, "left")
-                     .select("port", "dangling",
-                             (F.lit((1 - DAMPING) / n) + F.lit(DAMPING) *
-                              (F.coalesce(F.col("inflow"), F.lit(0.0)) + dangling_mass / F.lit(n))).alias("r")))
-        if step % check_every == 0:
-            delta = (ranks.alias("a").join(checked.alias("b"), "port")
-                     .agg(F.sum(F.abs(F.col("a.r") - F.col("b.r")))).first()[0])
-            checked = ranks
-            if delta is not None and delta < tol:
-                break
-    w = Window.orderBy(F.desc("r"), F.asc("port"))
-    return ranks.select(F.col("port").alias("porto_atracacao"), F.col("r").alias("rank_value"),
-                        F.row_number().over(w).cast("int").alias("position"))
+    edges = _cut(port_transition_counts(berthings).select("from_port", "to_port", "transitions"))
+    out = edges.groupBy("from_port").agg(F.sum("transitions").alias("out"))
+    shares = _cut(edges.join(out, "from_port").select(F.col("from_port").alias("port"), F.col("to_port").alias("next"),
+                                                      (DAMPING * F.col("transitions") / F.col("out")).alias("share")))
+    ports = edges.select(F.explode(F.array("from_port", "to_port")).alias("port")).distinct()
+    start = _cut(ports.select("port", (1 / F.count(F.lit(1)).over(Window.partitionBy())).alias("score")))
+    scores, change = start, tol
+    while change >= tol:
+        before = scores.withColumnRenamed("score", "before")
+        for _ in range(steps):
+            passed = scores.join(shares, "port").select(F.col("next").alias("port"), (F.col("score") * F.col("share")).alias("score"))
+            scores = start.union(passed).groupBy("port").agg(F.sum("score").alias("score"))
+        scores = _cut(scores)
+        change = scores.join(before, "port").agg(F.coalesce(F.sum(F.abs(F.col("score") - F.col("before"))), F.lit(0.0))).first()[0]
+    rank = F.col("score") / F.sum("score").over(Window.partitionBy())
+    return (scores.select(F.col("port").alias("porto_atracacao"), rank.alias("rank_value"))
+            .withColumn("position", F.row_number().over(Window.orderBy(F.desc("rank_value"), "porto_atracacao")).cast("int")))
 
 
 def port_network_components(berthings: DataFrame) -> DataFrame:

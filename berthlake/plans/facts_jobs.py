@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berthlake.operators.facts import berthing_fact_frame, cargo_fact_frame
-from berthlake.sources.lake import business_dir, read_fact, replace_fact_years, write_fact
+from berthlake.sources.lake import business_dir, read_fact, replace_fact_years, require_committed, write_fact
 
 BERTHING_FACT = "atracacao_fato"
 CARGO_FACT = "carga_fato"
@@ -42,7 +42,7 @@ def partition_counts(spark: SparkSession, root: str, names=(BERTHING_FACT, CARGO
     """
     frames = []
     for name in names:
-        path = fact_path(root, name)
+        path = require_committed(spark, fact_path(root, name))
         part = spark.read.schema("ano string, mes string").option("basePath", path).parquet(path)
         frames.append(part.groupBy("ano", "mes").agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("fact_name"), "ano", "mes", "row_count"))

@@ -51,6 +51,13 @@ def committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def require_committed(spark: SparkSession, path: str) -> str:
+    """``path`` itself; an error if the job that wrote it last did not finish."""
+    if not committed(spark, path):
+        raise FileNotFoundError(f"{path} was not written to its end; run the job that writes it again")
+    return path
+
+
 def list_committed_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the committed sub-folders of ``path`` (metadata only)."""
     fs, jpath = _hadoop_fs(spark, path)
@@ -100,7 +107,7 @@ def write_trusted(df: DataFrame, root: str, table: str) -> str:
 
 
 def read_trusted(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{trusted_dir(root)}/{table}")
+    return spark.read.schema(schema).parquet(require_committed(spark, f"{trusted_dir(root)}/{table}"))
 
 
 def write_fact(df: DataFrame, path: str, partition_by=("ano", "mes")) -> str:
