@@ -3,6 +3,10 @@
 Each tree splits the vectors again and again by a random direction, at the
 median; vectors close to a split go to both sides. Vectors that end in one leaf
 of any tree are compared, so a pair is missed only if every tree parts it.
+
+Splits would cut a large group of near vectors to pieces. So where vectors
+crowd, they are taken out first: each ball around a crowd's centre is compared
+with everything in reach of it, which finds all links of the vectors inside.
 """
 
 from __future__ import annotations
@@ -56,6 +60,50 @@ def grow_tree(sample: np.ndarray, depth: int, spill: float, rng: np.random.Gener
     return Tree(directions, low, high)
 
 
+def find_crowds(sample: np.ndarray, cosine: float, least: int) -> np.ndarray:
+    """Centres of balls, ``cosine`` wide, around every ``least`` or more vectors of the sample that lie together."""
+    degree = np.concatenate([(sample[at:at + 500] @ sample.T >= cosine).sum(1) for at in range(0, len(sample), 500)])
+    free, centres = np.ones(len(sample), bool), []
+    for i in np.argsort(-degree, kind="stable")[:(degree >= least).sum()]:
+        if free[i]:
+            near = free & (sample @ sample[i] >= cosine)
+            if near.sum() >= least:
+                centre = sample[near].sum(0)
+                centres.append(centre / np.sqrt(centre @ centre))
+                free &= sample @ centres[-1] < cosine
+    return np.array(centres).reshape(-1, sample.shape[1])
+
+
+def in_crowds(vectors: np.ndarray, centres: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first ball that holds each vector (or the number of balls), then row and ball wherever a vector has to be compared.
+
+    What a vector in a ball links with lies within twice the ball's angle. A
+    vector isn't sent to balls after its own, so each link is met in one ball.
+    """
+    reach = 2 * cosine**2 - 1 - 1e-9 if cosine > 0 else -2
+    home, rows, balls = np.full(len(vectors), len(centres)), [], []
+    for at in range(0, len(vectors) if len(centres) else 0, 500):
+        close = vectors[at:at + 500] @ centres.T
+        inside = close >= cosine
+        home[at:at + 500] = np.where(inside.any(1), inside.argmax(1), len(centres))
+        row, ball = np.nonzero((close >= reach) & (np.arange(len(centres)) <= home[at:at + 500, None]))
+        rows.append(row + at)
+        balls.append(ball)
+    none = [np.zeros(0, np.int64)]
+    return home, np.concatenate(rows or none), np.concatenate(balls or none)
+
+
+def _roots(close: np.ndarray) -> np.ndarray:
+    """For every row of a symmetric matrix of links, the first row that links lead to."""
+    root = np.full(len(close), -1)
+    for i in range(len(close)):
+        new = np.array([i]) if root[i] < 0 else np.zeros(0, np.int64)
+        while len(new):
+            root[new] = i
+            new = np.flatnonzero(close[new].any(0) & (root < 0))
+    return root
+
+
 def _unit(column: pa.Array | pa.ChunkedArray, n: int) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     v = np.asarray(column.flatten(), np.float64).reshape(n, -1)
@@ -64,7 +112,7 @@ def _unit(column: pa.Array | pa.ChunkedArray, n: int) -> np.ndarray:
 
 
 def _count_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows behind the distinct partners of each id; an id's lists follow each other."""
+    """Rows behind the distinct partners of each id, and those counted before; an id's rows follow each other."""
 
     def count(table: pa.Table) -> pa.RecordBatch:
         near = table["near"].combine_chunks()
@@ -74,8 +122,9 @@ def _count_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         order = np.lexsort((partner, row))
         row, partner, copies = row[order], partner[order], copies[order]
         new = np.r_[True, (row[1:] != row[:-1]) | (partner[1:] != partner[:-1])][:len(row)]
-        ids, first = np.unique(row[new], return_index=True)
-        others = np.add.reduceat(copies[new], first) if len(ids) else copies[:0]
+        ids, first = np.unique(np.asarray(table["id"]), return_index=True)
+        others = np.add.reduceat(np.asarray(table["counted"]), first) if len(ids) else copies[:0]
+        np.add.at(others, np.searchsorted(ids, row[new]), copies[new])
         return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(others)], ["first_id", "others"])
 
     rest = None
@@ -103,9 +152,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, trees: int = 10, leaf:
     directly), component_id (smallest vec_id reachable by links) and kept
     (whether it is this one). A row with a null id links with nothing.
 
-    Equal vectors count as one until the end. The trees' splits are fitted on
-    about ``sample`` vectors; all vectors are then sent through them and every
-    leaf is compared, one of over ``block`` vectors in pairs of blocks.
+    Equal vectors count as one until the end. Crowds of half a ``leaf`` or more
+    and the trees' splits are found on about ``sample`` vectors, or a fiftieth
+    of all if that is more. Vectors in crowds are compared with all in reach;
+    the others are sent through the trees and every leaf is compared. A crowd or
+    leaf of over ``block`` vectors is compared in pairs of blocks.
     """
     v = F.col("embedding")
     usable = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
@@ -117,9 +168,13 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, trees: int = 10, leaf:
     distinct = cut(good.where(F.size(v) == length).groupBy("embedding")
                    .agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies")))
     total = distinct.count()
+    sample = max(sample, total // 50)
     some = distinct.select("embedding").sample(min(1.0, sample / max(total, 1)), seed).limit(2 * sample).toArrow()
     fitted = _unit(some["embedding"], some.num_rows) if some.num_rows else np.ones((1, max(length, 1)))
-    depth = max(0, int(np.ceil(np.log2(max(total, 1) / leaf))))
+    crowds = find_crowds(fitted, cosine, max(3, leaf * len(fitted) // (2 * total))) if total > leaf else fitted[:0]
+    alone = in_crowds(fitted, crowds, cosine)[0] == len(crowds)
+    depth = max(0, int(np.ceil(np.log2(max(total * alone.mean(), 1) / leaf))))
+    fitted = fitted[alone] if alone.any() else fitted
     rng = np.random.default_rng(seed)
     forest = [grow_tree(fitted, depth, spill, rng) for _ in range(trees if depth else 1)]
 
@@ -127,28 +182,42 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, trees: int = 10, leaf:
         for batch in batches:
             if batch.num_rows:
                 unit = _unit(batch["embedding"], batch.num_rows)
-                for number, tree in enumerate(forest):
-                    row, node = tree.leaves(unit)
+                home, row, ball = in_crowds(unit, crowds, cosine)
+                alone = np.flatnonzero(home == len(crowds))
+                for number, tree in enumerate([None, *forest], -1):
+                    if tree:
+                        row, ball = tree.leaves(unit[alone])
+                        row = alone[row]
                     own = batch.take(pa.array(row))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(row), number), pa.int32()), pa.array(node),
-                                                      *own.columns], ["tree", "leaf", *own.schema.names])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(row), number), pa.int32()), pa.array(ball),
+                                                      pa.array(home[row] == ball), *own.columns],
+                                                     ["tree", "leaf", "inside", *own.schema.names])
 
     kind = distinct.schema["embedding"].dataType.simpleString()
-    routed = distinct.mapInArrow(route, f"tree int, leaf long, embedding {kind}, first_id long, copies long")
+    routed = distinct.mapInArrow(route, f"tree int, leaf long, inside boolean, embedding {kind}, first_id long, copies long")
     sizes = routed.groupBy("tree", "leaf").agg(F.count(F.lit(1)).alias("rows"))
     pair = pa.struct([("id", pa.int64()), ("copies", pa.int64())])
 
     def compare(table: pa.Table) -> pa.Table:
+        """Partners by leaf, which may meet again in other trees; for crowds, where each link is met once, their number."""
         unit = _unit(table["embedding"], table.num_rows)
         ids, copies, own = (np.asarray(table[c]) for c in ("first_id", "copies", "block"))
         two = table["block_a"][0].as_py() != table["block_b"][0].as_py()
-        near, label = [], np.arange(len(ids))
+        crowd, inside = table["tree"][0].as_py() < 0, np.asarray(table["inside"])
+        near, label, counted = [], np.arange(len(ids)), np.zeros(len(ids), np.int64)
         for at in range(0, len(ids), 500):
             close = unit[at:at + 500] @ unit.T >= cosine
             close[np.arange(len(close)), at + np.arange(len(close))] = False
             if two:
                 close &= own[at:at + 500, None] != own
-            near.append(np.argwhere(close) + [at, 0])
+            if crowd:
+                close &= inside[at:at + 500, None] | inside
+                counted[at:at + 500] = close @ copies.astype(np.float64)
+            near.append(close if crowd else np.argwhere(close) + [at, 0])
+        if crowd:
+            rows = np.flatnonzero(counted)
+            return pa.table({"id": ids[rows], "root": ids[_roots(np.concatenate(near))[rows]], "counted": counted[rows],
+                             "near": pa.array([[]] * len(rows), pa.list_(pair))})
         a, b = np.concatenate(near).T
         while len(a):
             least = label.copy()
@@ -159,13 +228,13 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, trees: int = 10, leaf:
             label = least
         rows, starts = np.unique(a, return_index=True)
         partners = pa.StructArray.from_arrays([pa.array(ids[b]), pa.array(copies[b])], fields=list(pair))
-        return pa.table({"id": ids[rows], "root": ids[label[rows]], "near": pa.ListArray.from_arrays(
+        return pa.table({"id": ids[rows], "root": ids[label[rows]], "counted": counted[rows], "near": pa.ListArray.from_arrays(
             pa.array(np.r_[starts, len(b)], pa.int32()), partners)})
 
     found = cut(in_block_pairs(routed.join(sizes, ["tree", "leaf"]), "first_id", F.col("rows"), block)
                 .groupBy("tree", "leaf", "block_a", "block_b")
-                .applyInArrow(compare, "id long, root long, near array<struct<id:long,copies:long>>"))
-    linked = (found.select("id", "near").repartition("id").sortWithinPartitions("id")
+                .applyInArrow(compare, "id long, root long, counted long, near array<struct<id:long,copies:long>>"))
+    linked = (found.select("id", "counted", "near").repartition("id").sortWithinPartitions("id")
               .mapInArrow(_count_partners, "first_id long, others long"))
     groups = connected(found.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("id", "first_id")
     distinct = distinct.join(linked, "first_id", "left").join(groups, "first_id", "left").select(

@@ -88,6 +88,21 @@ def test_vectors_against_all_pairs(spark, leaf, block):
         assert got == exact
 
 
+def test_links_inside_a_large_group_of_near_vectors(spark):
+    rng = np.random.default_rng(8)
+    rows = rng.normal(size=(9000, 32))
+    rows[::3] = rows[0] + rng.normal(size=(3000, 32)) * 0.25 * np.linalg.norm(rows[0]) / 32**0.5
+    unit = rows / np.linalg.norm(rows, axis=1)[:, None]
+    near = unit @ unit.T >= 0.9
+    frame = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>").repartition(3)
+    found = {r.vec_id: r for r in near_vectors(frame, leaf=100, sample=2000, block=700).collect()}
+    exact = near.sum(1) - 1
+    got = np.array([found[i].n_links for i in range(len(rows))])
+    assert exact.sum() > 8_000_000 and (got <= exact).all()
+    assert got.sum() >= 0.999 * exact.sum()
+    assert {found[i].component_id for i in range(0, len(rows), 3)} == {0}
+
+
 def test_empty_tables(spark, odd_documents):
     assert near_copies(odd_documents.where("false")).count() == 0
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
