@@ -35,8 +35,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies."""
-    copies = near_copies(docs).where("not kept").select("doc_id")
+    """One document, that with the smallest id, of each group that shares 80 percent of its shingles or more.
+
+    Signatures of such documents differ in over 29 places once in about 10^6 pairs.
+    """
+    copies = near_copies(docs, similarity=80, distance=29).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

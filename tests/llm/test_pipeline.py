@@ -19,5 +19,13 @@ def test_stages_keep_columns_and_drop_some_documents(spark, sf0001):
     assert packed.select("doc_id").distinct().count() == sizes[-1]
 
 
+def test_near_copies_from_four_fifths_on_are_dropped(spark):
+    words = [f"w{i}" for i in range(100)]
+    changed = lambda *places: " ".join("other" if i in places else w for i, w in enumerate(words))
+    # Two changed words leave 86 of 106 shingles shared, three leave 81 of 111.
+    docs = spark.createDataFrame([(1, changed()), (2, changed(30, 60)), (3, changed(20, 50, 80))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {1, 3}
+
+
 def test_run(spark, sf0001):
     assert corpus_pipeline.run(spark, sf0001).count() > 0
