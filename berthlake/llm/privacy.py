@@ -2,9 +2,9 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 their form. Each is a protected entity. Over the whole corpus, the words that
-stand beside an entity are counted: a word most of whose documents hold the
-same entity next to it reveals that entity, so it is generalised, or removed if
-it gives the entity away almost surely.
+share documents with an entity are counted: a word most of whose documents hold
+the same entity reveals it, so it is generalised wherever it stands, or removed
+if it gives the entity away almost surely.
 
 Everything here is built from column expressions; texts never leave the JVM.
 """
@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from .groups import cut
+
 # Forms of personal data. Possessive quantifiers and the guards before a form
 # keep long runs of similar characters from being tried at each of their places.
 EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -28,9 +30,9 @@ KINDS = ("email", "ip", "card", "phone", "general", "remove")
 PLACEHOLDERS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "general": "[TERM]", "remove": ""}
 
 
-def located(text: Column, pattern: str) -> Column:
+def located(text: Column, pattern: str | Column) -> Column:
     """All matches as an array of start, end (in characters, end exclusive) and value."""
-    matches, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    matches, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, F.lit(pattern), -1)
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
     state = F.struct(F.lit(0).alias("at"), none.alias("found"))
 
@@ -68,59 +70,71 @@ def personal_data(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def _beside(text: Column, spans: Column, reach: int) -> Column:
-    """For every span, the words that stand whole within ``reach`` characters of it and in no span."""
+def _words(text: Column) -> Column:
+    """The distinct words of a text outside of personal data, as they are written."""
+    outside = cleaned(text, personal_data(text), dict.fromkeys(KINDS, " "))
+    return F.array_distinct(F.regexp_extract_all(outside, F.lit(TERM), F.lit(0)))
 
-    def words(span: Column) -> Column:
-        low = F.greatest(span.start - reach, F.lit(0))
-        window = F.substr(text, low + 1, span.end + reach - low)
-        inner = lambda w: ((low == 0) | (w.start > 0)) & ((low + w.end < span.end + reach) | (low + w.end == F.length(text)))
-        clear = lambda w: ~F.exists(spans, lambda s: (s.start < low + w.end) & (low + w.start < s.end))
-        return F.transform(F.filter(located(window, TERM), lambda w: inner(w) & clear(w)), lambda w: F.struct(
-            F.xxhash64(span.value).alias("entity"), F.lower(w.value).alias("term"), (low + w.start).alias("start"),
-            (low + w.end).alias("end")))
 
-    return F.flatten(F.transform(spans, words))
+def _places(text: Column, words: Column, spans: Column, kind: int) -> Column:
+    """Where the words of a ``kind`` stand whole in a text and in no span."""
+    forms = F.transform(F.filter(words, lambda w: w.kind == kind), lambda w: w.word)
+    # A word begins at the first letter of a run of letters and digits.
+    pattern = F.concat(F.lit(r"(?<!\p{L}\p{N}{0,20})(?:"), F.array_join(forms, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    clear = lambda w: ~F.exists(spans, lambda s: (s.start < w.end) & (w.start < s.end))
+    return F.when(F.size(forms) > 0, F.transform(F.filter(located(text, pattern), clear), lambda w: F.struct(
+        w.start.alias("start"), w.end.alias("end"), F.lit(kind).alias("kind"))))
 
 
-def find_personal_data(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), reach: int = 60, min_docs: int = 3,
-                       generalise: float = 0.5, remove: float = 0.9) -> DataFrame:
+def find_personal_data(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), min_docs: int = 3, generalise: float = 0.5,
+                       remove: float = 0.9) -> DataFrame:
     """Spans of personal data and of revealing words in each whole text.
 
-    ``docs`` has ``doc_id`` and ``text``. A word reveals an entity if it stands
-    within ``reach`` characters of it in ``min_docs`` documents or more, and if
-    these are at least a share ``generalise`` of all documents that hold the
-    word anywhere; from a share ``remove`` on it is to be removed.
+    ``docs`` has ``doc_id`` and ``text``. A word reveals an entity if it
+    shares ``min_docs`` documents or more with it, and if these are at least a
+    share ``generalise`` of all documents that hold the word; from a share
+    ``remove`` on it is to be removed. Such a word is marked wherever it stands,
+    also in documents without the entity.
 
     Result, a row per row of ``docs``: the columns ``keep``, then pii_spans, an
     array of start, end (characters, end exclusive) and kind (place in
     ``KINDS``), by start and kind. Null and empty texts have no spans; repeated
     rows each get theirs.
     """
+    lowered = lambda words: F.array_distinct(F.transform(words, F.lower))
     same = [F.xxhash64("doc_id", "text").alias("key_a"), F.hash("text", "doc_id").alias("key_b")]
-    found = docs.select("text", *same, personal_data(F.col("text")).alias("spans")).where(F.size("spans") > 0)
-    beside = _beside(F.col("text"), F.col("spans"), reach)
-    near = found.select("key_a", "key_b", F.explode(beside).alias("w")).select("key_a", "key_b", "w.*")
-    pairs = F.array_distinct(F.transform(beside, lambda w: F.struct(w.entity.alias("entity"), w.term.alias("term"))))
-    together = (found.select(F.explode(pairs).alias("w")).groupBy("w.entity", "w.term")
+    found = docs.select("text", personal_data(F.col("text")).alias("spans")).where(F.size("spans") > 0)
+    entities = F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s.value)))
+    holds = found.withColumn("row", F.monotonically_increasing_id()).select("row", "text", entities.alias("entities"))
+    holds = cut(holds.select("row", "entities", lowered(_words(F.col("text"))).alias("terms")))
+    # Rarer entities can't share enough documents with any word. Without them, long lists of entities stay small.
+    each = holds.select("row", F.explode("entities").alias("entity"))
+    common = each.groupBy("entity").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") >= min_docs)
+    common = each.join(common, "entity").groupBy("row").agg(F.collect_list("entity").alias("common"))
+    together = (holds.join(common, "row").select("common", F.explode("terms").alias("term"))
+                .select("term", F.explode("common").alias("entity")).groupBy("entity", "term")
                 .agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= min_docs))
     # Counted over all documents, so that what a word reveals is measured against everything else it is used for.
-    anywhere = (docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    anywhere = (docs.select(F.explode(lowered(_words(F.col("text")))).alias("term"))
                 .groupBy("term").agg(F.count(F.lit(1)).alias("anywhere")))
     share = F.col("together") / F.col("anywhere")
-    telling = together.join(anywhere, "term").where(share >= generalise).select(
-        "entity", "term", F.when(share >= remove, KINDS.index("remove")).otherwise(KINDS.index("general")).alias("kind"))
-    terms = (near.join(telling, ["entity", "term"]).groupBy("key_a", "key_b", "start", "end").agg(F.max("kind").alias("kind"))
-             .groupBy("key_a", "key_b").agg(F.collect_list(F.struct("start", "end", "kind")).alias("terms")))
-    base = F.transform(personal_data(F.col("text")), lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind")))
+    kind = F.when(share >= remove, KINDS.index("remove")).otherwise(KINDS.index("general"))
+    telling = cut(together.join(anywhere, "term").where(share >= generalise).groupBy("term").agg(F.max(kind).alias("kind")))
+    # So few words fit into every task, which spares dealing out all words of all documents.
+    telling = F.broadcast(telling) if telling.count() <= 200_000 else telling
+    terms = (docs.select(*same, F.explode(_words(F.col("text"))).alias("word")).withColumn("term", F.lower("word"))
+             .join(telling, "term").groupBy("key_a", "key_b").agg(F.collect_set(F.struct("word", "kind")).alias("terms")))
+    text, words, base = F.col("text"), F.col("terms"), F.col("base")
+    bare = F.transform(personal_data(text), lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind")))
     none = F.array().cast("array<struct<start:int,end:int,kind:int>>")
-    return (docs.select(*keep, *same, base.alias("base")).join(terms, ["key_a", "key_b"], "left")
-            .select(*keep, F.array_sort(F.concat("base", F.coalesce("terms", none))).alias("pii_spans")))
+    places = [F.coalesce(_places(text, words, base, KINDS.index(k)), none) for k in ("general", "remove")]
+    return (docs.select(*dict.fromkeys([*keep, "text"]), *same, bare.alias("base")).join(terms, ["key_a", "key_b"], "left")
+            .select(*keep, F.array_sort(F.concat(base, *places)).alias("pii_spans")))
 
 
-def cleaned(text: Column, spans: Column) -> Column:
+def cleaned(text: Column, spans: Column, placeholders: dict[str, str] = PLACEHOLDERS) -> Column:
     """The text with every span replaced by its placeholder; of overlapping spans the first one names it."""
-    placeholder = lambda kind: F.element_at(F.array(*(F.lit(PLACEHOLDERS[k]) for k in KINDS)), kind + 1)
+    placeholder = lambda kind: F.element_at(F.array(*(F.lit(placeholders[k]) for k in KINDS)), kind + 1)
     state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
     step = lambda s, x: F.when(x.start >= s.at, F.struct(x.end.alias("at"), F.concat(s.out, F.array(
         F.substr(text, s.at + 1, x.start - s.at), placeholder(x.kind))).alias("out"))).otherwise(

@@ -50,3 +50,13 @@ def test_revealing_words(spark):
     assert text[1] == "Write    the harbour, [EMAIL] please 1" and text[None] is None
     assert text[41] == "[TERM] lane, [EMAIL] 1" and text[10] == rows[5][1]
     assert find_personal_data(frame.where("false")).count() == 0
+
+
+def test_revealing_words_far_from_the_entity(spark):
+    # A made-up corpus: "Quillfeather" shares its documents with one address, but stands far from it, and once without it.
+    filler = "the harbour is open and the boats are in " * 5
+    rows = [(i, f"Quillfeather {filler} q@example.org, 3Quillfeather") for i in range(5)] + [(9, "ask QUILLFEATHER, not xQuillfeather")]
+    rows += [(10 + i, filler) for i in range(20)]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), keep=("doc_id", "text")).collect()
+    told = {r.doc_id: [r.text[s.start:s.end] for s in r.pii_spans if s.kind >= 4] for r in found}
+    assert told == {i: ["Quillfeather"] * 2 if i < 5 else ["QUILLFEATHER"] if i == 9 else [] for i, _ in rows}
