@@ -4,13 +4,17 @@ E-mail addresses, IP addresses, payment cards and phone numbers are found by
 their form. Each is a protected entity. Over the whole corpus, the words that
 share documents with an entity are counted: a word most of whose documents hold
 the same entity reveals it, so it is generalised wherever it stands, or removed
-if it gives the entity away almost surely.
+if it gives the entity away almost surely. Most entities are too rare for that;
+for them, words are counted that reveal what they share with others: an
+address's domain, or the first part of a number.
 
 Everything here is built from column expressions; texts never leave the JVM.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from .groups import cut
@@ -70,6 +74,29 @@ def personal_data(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
+def _entities(spans: Column) -> Column:
+    """The distinct entities of spans and what each shares with others: domain, network, card issuer or telephone exchange."""
+
+    def both(s: Column) -> Column:
+        digits = F.regexp_replace(s.value, "[^0-9]", "")
+        part = (F.when(s.kind == 0, F.lower(F.substring_index(s.value, "@", -1))).when(s.kind == 1, F.substring_index(s.value, ".", 3))
+                .when(s.kind == 2, F.substring(digits, 1, 6)).otherwise(F.substr(digits, F.lit(1), F.length(digits) - 4)))
+        return F.array(F.struct(F.xxhash64(s.value).alias("id"), F.lit(True).alias("whole")),
+                       F.struct(F.xxhash64(s.kind, part).alias("id"), F.lit(False).alias("whole")))
+
+    return F.array_distinct(F.flatten(F.transform(spans, both)))
+
+
+def _beyond_chance(together: Column, anywhere: Column, usual: Column) -> Column:
+    """Whether a word shares more documents with something that a share ``usual`` of all hold than one in a million would by chance.
+
+    By Chernoff's bound on the binomial distribution.
+    """
+    share = together / anywhere
+    rest = F.coalesce((anywhere - together) * (F.log(1 - share) - F.log(1 - usual)), F.lit(0.0))
+    return (share > usual) & (together * F.log(share / usual) + rest >= math.log(1e6))
+
+
 def _words(text: Column) -> Column:
     """The distinct words of a text outside of personal data, as they are written."""
     outside = cleaned(text, personal_data(text), dict.fromkeys(KINDS, " "))
@@ -94,7 +121,9 @@ def find_personal_data(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), min
     shares ``min_docs`` documents or more with it, and if these are at least a
     share ``generalise`` of all documents that hold the word; from a share
     ``remove`` on it is to be removed. Such a word is marked wherever it stands,
-    also in documents without the entity.
+    also in documents without the entity. The same holds for a word that reveals
+    an address's domain, or the first part of a number, if they share more
+    documents than chance explains.
 
     Result, a row per row of ``docs``: the columns ``keep``, then pii_spans, an
     array of start, end (characters, end exclusive) and kind (place in
@@ -104,22 +133,22 @@ def find_personal_data(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), min
     lowered = lambda words: F.array_distinct(F.transform(words, F.lower))
     same = [F.xxhash64("doc_id", "text").alias("key_a"), F.hash("text", "doc_id").alias("key_b")]
     found = docs.select("text", personal_data(F.col("text")).alias("spans")).where(F.size("spans") > 0)
-    entities = F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s.value)))
-    holds = found.withColumn("row", F.monotonically_increasing_id()).select("row", "text", entities.alias("entities"))
+    holds = found.withColumn("row", F.monotonically_increasing_id()).select("row", "text", _entities(F.col("spans")).alias("entities"))
     holds = cut(holds.select("row", "entities", lowered(_words(F.col("text"))).alias("terms")))
     # Rarer entities can't share enough documents with any word. Without them, long lists of entities stay small.
     each = holds.select("row", F.explode("entities").alias("entity"))
     common = each.groupBy("entity").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") >= min_docs)
-    common = each.join(common, "entity").groupBy("row").agg(F.collect_list("entity").alias("common"))
+    common = each.join(common, "entity").groupBy("row").agg(F.collect_list(F.struct("entity", "holders")).alias("common"))
     together = (holds.join(common, "row").select("common", F.explode("terms").alias("term"))
-                .select("term", F.explode("common").alias("entity")).groupBy("entity", "term")
+                .select("term", F.explode("common").alias("c")).groupBy("c.entity", "c.holders", "term")
                 .agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= min_docs))
     # Counted over all documents, so that what a word reveals is measured against everything else it is used for.
     anywhere = (docs.select(F.explode(lowered(_words(F.col("text")))).alias("term"))
                 .groupBy("term").agg(F.count(F.lit(1)).alias("anywhere")))
     share = F.col("together") / F.col("anywhere")
     kind = F.when(share >= remove, KINDS.index("remove")).otherwise(KINDS.index("general"))
-    telling = cut(together.join(anywhere, "term").where(share >= generalise).groupBy("term").agg(F.max(kind).alias("kind")))
+    told = F.col("entity.whole") | _beyond_chance(F.col("together"), F.col("anywhere"), F.col("holders") / max(docs.count(), 1))
+    telling = cut(together.join(anywhere, "term").where((share >= generalise) & told).groupBy("term").agg(F.max(kind).alias("kind")))
     # So few words fit into every task, which spares dealing out all words of all documents.
     telling = F.broadcast(telling) if telling.count() <= 200_000 else telling
     terms = (docs.select(*same, F.explode(_words(F.col("text"))).alias("word")).withColumn("term", F.lower("word"))

@@ -60,3 +60,13 @@ def test_revealing_words_far_from_the_entity(spark):
     found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), keep=("doc_id", "text")).collect()
     told = {r.doc_id: [r.text[s.start:s.end] for s in r.pii_spans if s.kind >= 4] for r in found}
     assert told == {i: ["Quillfeather"] * 2 if i < 5 else ["QUILLFEATHER"] if i == 9 else [] for i, _ in rows}
+
+
+def test_words_that_reveal_what_rare_entities_share(spark):
+    # Made-up addresses, each in one document only. "Acmeships" goes with one domain; the other domain is too common to be revealed.
+    rows = [(i, f"the boats of Acmeships, u{i}@acme.example") for i in range(12)]
+    rows += [(20 + i, f"the boats of {'seldom' if i < 3 else 'others'}, v{i}@post.example") for i in range(60)]
+    rows += [(100 + i, "the boats of others") for i in range(60)]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), keep=("text",)).collect()
+    told = [(r.text[s.start:s.end], KINDS[s.kind]) for r in found for s in r.pii_spans if s.kind >= 4]
+    assert told == [("Acmeships", "remove")] * 12
