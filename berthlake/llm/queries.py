@@ -1,4 +1,4 @@
-"""The corpus jobs over a folder of tables: ``documents``, ``benchmark``, ``conversations``, ``embeddings``, ``labels``.
+"""The corpus jobs over a folder of tables: ``documents``, ``benchmark``, ``embeddings``, ``labels``, ``pages``.
 
 Each function takes a session and the folder and returns one result with a row
 per document, piece, vector or conversation. Tokenizer files are read from the
@@ -19,13 +19,17 @@ from .lengths import encoded_lengths, length_histogram
 from .near_text import near_copies
 from .near_vectors import near_vectors
 from .packing import pack_documents
+from .phrases import mine_phrases
 from .privacy import KINDS, find_personal_data, named_spans
 from .repeats import remove_repeats
 from .tokens import read_tokenizer
 from .toxicity import grade_toxicity, learn_severity
+from .urls import judge_urls
 
 #: End-of-document id of packed sequences.
 END_ID = 2
+#: Hosts and paths whose pages are known to be wanted or not.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
 def word_tokenizer() -> str:
@@ -95,6 +99,16 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         named_spans(spans).alias("spans"))
 
 
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most firmly."""
+    return mine_phrases(read_table(spark, tables_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to keep each page, by rules and by the path templates of its host."""
+    return judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
 def contaminated() -> Column:
     """Whether benchmark passages make up a twentieth of a document's words or more."""
     return (F.col("bench_hit_words") > 0) & (20 * F.col("bench_hit_words") >= F.col("bench_words"))
