@@ -9,6 +9,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from .groups import cut
@@ -19,11 +20,12 @@ _BYTES = np.arange(256)
 #: Phrases don't reach across these: . , ; : ! ? and line feed, vertical tab, form feed, carriage return.
 BREAKS = np.isin(_BYTES, np.frombuffer(b".,;:!?\n\v\f\r", np.uint8))
 SEPARATORS = BREAKS | np.isin(_BYTES, np.frombuffer(b" \t", np.uint8))
-LONGEST = 3
 #: Text counted in one block of filters, the unit that one task merges at a time.
 BLOCK_BYTES = 8 << 20
 #: Keys that a task gathers before it packs them into filters.
-GATHERED = 1 << 21
+GATHERED = 1 << 20
+#: Places in the bitmap of frequent pairs, which every task gets: 16 MB, however many pairs there are.
+PLACE_BITS = 27
 
 PACKED = "block int, words int, runs binary, remainders binary, counters binary, langs array<string>, texts array<string>"
 COUNTED = "words int, a long, b long, c long, n long, lang string, text string"
@@ -44,8 +46,8 @@ def _lang_code(lang: str) -> int:
     return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little")
 
 
-def _ngrams(chunk: pa.RecordBatch) -> tuple[list[list[np.ndarray]], pa.Array, pa.Array]:
-    """Ids of all phrases of 1, 2 and 3 words, and language and text of each word."""
+def _ngrams(chunk: pa.RecordBatch, often: np.ndarray | None) -> tuple[dict[int, list[np.ndarray]], pa.Array, pa.Array]:
+    """Ids of all words and pairs, and language and text of each word; or, given a bitmap of pairs, ids of triples."""
     words = find_words(chunk["text"], SEPARATORS, lower=True)
     langs = chunk["lang"].dictionary_encode()
     codes = np.array([_lang_code(lang) for lang in langs.dictionary.to_pylist()], np.uint64)
@@ -53,17 +55,31 @@ def _ngrams(chunk: pa.RecordBatch) -> tuple[list[list[np.ndarray]], pa.Array, pa
     ids = mix(words.hash + codes[of]) if len(of) else words.hash
     broken = np.cumsum(BREAKS[words.raw])
     together = (broken[words.start[1:]] == broken[words.end[:-1] - 1]) & (np.diff(words.text_of()) == 0)
-    pairs = np.flatnonzero(together)
+    if often is None:
+        pairs = np.flatnonzero(together)
+        return {1: [ids], 2: [ids[pairs], ids[pairs + 1]]}, langs.dictionary.take(pa.array(of)), _word_texts(words)
+    place = (ids[:-1] ^ (ids[1:] << np.uint64(1))) >> np.uint64(64 - PLACE_BITS)
+    together &= (often[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
     triples = np.flatnonzero(together[1:] & together[:-1])
-    keys = [[ids], [ids[pairs], ids[pairs + 1]], [ids[triples], ids[triples + 1], ids[triples + 2]]]
-    return keys, langs.dictionary.take(pa.array(of)), _word_texts(words)
+    return {3: [ids[triples], ids[triples + 1], ids[triples + 2]]}, pa.array([], pa.string()), pa.array([], pa.large_string())
 
 
-def _counter(bits: int):
+def _pair_bitmap(pairs: DataFrame) -> np.ndarray:
+    """A bit for each place that a frequent pair falls on, as ``_ngrams`` finds it."""
+    place = F.shiftrightunsigned(F.col("a").bitwiseXOR(F.shiftleft("b", 1)), 64 - PLACE_BITS)
+    bits = (pairs.select(F.shiftright(place, 6).alias("at"), F.call_function("shiftleft", F.lit(1).cast("long"),
+                                                                              place.bitwiseAND(63).cast("int")).alias("bit"))
+            .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow())
+    often = np.zeros(1 << (PLACE_BITS - 6), np.uint64)
+    often[bits["at"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
+    return often
+
+
+def _counter(bits: int, often: Broadcast | None = None):
     """Executor function: count a task's phrases and pack them, a row for each length and block."""
-    def rows(keys: list[CountedKeys], langs: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+    def rows(keys: dict[int, CountedKeys], langs: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         packed, ends = [], [0]
-        for width, counted in enumerate(keys, start=1):
+        for width, counted in keys.items():
             at = counted.blocks(bits)
             for block in np.flatnonzero(np.diff(at)):
                 packed.append((int(block), width, *pack(counted, at[block], at[block + 1], bits)))
@@ -78,20 +94,18 @@ def _counter(bits: int):
         gathered, size = [], 0
 
         def flush() -> Iterator[pa.RecordBatch]:
-            counted = []
-            for i in range(LONGEST):
-                key = [np.concatenate([keys[i][j] for keys, _, _ in gathered]) for j in range(i + 1)]
-                both = CountedKeys.merged(spread(key), np.ones(len(key[0]), np.int64))
-                counted.append(both[0])
-                if i == 0:
-                    place = pa.array(both[1])
-            langs, texts = (pa.concat_arrays([g[i] for g in gathered]).take(place) for i in (1, 2))
+            counted, langs, texts = {}, *(pa.concat_arrays([g[i] for g in gathered]) for i in (1, 2))
+            for width in gathered[0][0]:
+                key = [np.concatenate([keys[width][i] for keys, _, _ in gathered]) for i in range(width)]
+                counted[width], place = CountedKeys.merged(spread(key), np.ones(len(key[0]), np.int64))
+                if width == 1:
+                    langs, texts = langs.take(pa.array(place)), texts.take(pa.array(place))
             gathered.clear()
             yield from rows(counted, langs, texts)
 
         for chunk in chunks(batches):
-            gathered.append(_ngrams(chunk))
-            size += sum(len(keys[0]) for keys in gathered[-1][0])
+            gathered.append(_ngrams(chunk, often.value if often else None))
+            size += sum(len(key[0]) for key in gathered[-1][0].values())
             if size >= GATHERED:
                 yield from flush()
                 size = 0
@@ -107,7 +121,7 @@ def _merger(bits: int, least: int):
         none = pa.nulls(len(counted.count), pa.int64())
         text = [pa.array(x, pa.string()) if x is not None else none.cast(pa.string()) for x in (langs, texts)]
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(counted.count), len(ids), np.int32)), *[pa.array(i) for i in ids], *[none] * (LONGEST - len(ids)),
+            [pa.array(np.full(len(counted.count), len(ids), np.int32)), *[pa.array(i) for i in ids], *[none] * (3 - len(ids)),
              pa.array(counted.count), *text], ["words", "a", "b", "c", "n", "lang", "text"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,15 +166,23 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
 
     Tasks count into counting quotient filters, which are dealt by their leading
     bits and merged block by block, so a task holds one block at a time and
-    common words spread over all blocks. Result: ``words`` (how many), their ids
+    common words spread over all blocks. Three words can only be frequent if both
+    pairs in them are, so those are counted first, and a bitmap of them spares
+    most of the rest; what it lets through by chance is counted like all others. Result: ``words`` (how many), their ids
     ``a``, ``b`` and ``c``, the count ``n``, and for single words ``lang`` and
     ``text``. Rows with ``words`` 0 hold parts of the number of all words of ``lang``.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(0, (size // BLOCK_BYTES).bit_length())
-    return (docs.mapInArrow(_counter(bits), PACKED).repartition("block").sortWithinPartitions("block", "words")
-            .mapInArrow(_merger(bits, least), COUNTED))
+
+    def counted(often: Broadcast | None) -> DataFrame:
+        return (docs.mapInArrow(_counter(bits, often), PACKED).repartition("block").sortWithinPartitions("block", "words")
+                .mapInArrow(_merger(bits, least), COUNTED))
+
+    shorter = cut(counted(None))
+    often = docs.sparkSession.sparkContext.broadcast(_pair_bitmap(shorter.where("words = 2")))
+    return shorter.union(cut(counted(often)))
 
 
 def firmness(whole: Column, left: Column, right: Column) -> Column:
@@ -185,7 +207,7 @@ def mine_phrases(docs: DataFrame, least: int = 10, top: int = 2000, inside: int
     phrase is left out. Result: lang, rank, phrase, a, l, r, n (all words of the
     language) and score; equal scores rank by a, then phrase.
     """
-    counts = cut(count_phrases(docs, least))
+    counts = count_phrases(docs, least)
     words = counts.where("words = 1").select(F.col("a").alias("id"), "n", "lang", "text")
     as_word = lambda place: words.select(F.col("id").alias(place), F.col("n").alias(f"n_{place}"), F.col("text").alias(f"text_{place}"),
                                          *(["lang"] if place == "a" else []))
