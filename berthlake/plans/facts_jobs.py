@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from berthlake.operators.facts import berthing_fact_frame, cargo_fact_frame
-from berthlake.sources.lake import business_dir, read_fact, replace_fact_years, require_committed, write_fact
+from berthlake.sources.lake import business_dir, read_written_fact, replace_fact_years, write_fact
 
 BERTHING_FACT = "atracacao_fato"
 CARGO_FACT = "carga_fato"
@@ -16,22 +17,22 @@ def fact_path(root: str, name: str) -> str:
     return f"{business_dir(root)}/{name}"
 
 
-def write_berthing_fact(berthings: DataFrame, times: DataFrame, root: str) -> DataFrame:
+def write_berthing_fact(berthings: DataFrame, times: DataFrame, root: str, made_from: str = "") -> DataFrame:
     """Build ``atracacao_fato``, replace it under ``root`` and return it as stored."""
     df = berthing_fact_frame(berthings, times)
-    path = write_fact(df, fact_path(root, BERTHING_FACT))
-    return read_fact(df.sparkSession, path, df.schema)
+    write_fact(df, fact_path(root, BERTHING_FACT), made_from)
+    return read_written_fact(df.sparkSession, fact_path(root, BERTHING_FACT), df.schema)
 
 
-def write_cargo_fact(cargo: DataFrame, berthings: DataFrame, lines: DataFrame, root: str) -> DataFrame:
+def write_cargo_fact(cargo: DataFrame, berthings: DataFrame, lines: DataFrame, root: str, made_from: str = "") -> DataFrame:
     """Build ``carga_fato``, replace it under ``root`` and return it as stored.
 
     Cargo without a berthing has NULL ``ano`` and ``mes`` and is stored in the
     NULL partition.
     """
     df = cargo_fact_frame(cargo, berthings, lines)
-    path = write_fact(df, fact_path(root, CARGO_FACT))
-    return read_fact(df.sparkSession, path, df.schema)
+    write_fact(df, fact_path(root, CARGO_FACT), made_from)
+    return read_written_fact(df.sparkSession, fact_path(root, CARGO_FACT), df.schema)
 
 
 def partition_counts(spark: SparkSession, root: str, names=(BERTHING_FACT, CARGO_FACT)) -> DataFrame:
@@ -42,8 +43,7 @@ def partition_counts(spark: SparkSession, root: str, names=(BERTHING_FACT, CARGO
     """
     frames = []
     for name in names:
-        path = require_committed(spark, fact_path(root, name))
-        part = spark.read.schema("ano string, mes string").option("basePath", path).parquet(path)
+        part = read_written_fact(spark, fact_path(root, name), T.StructType.fromDDL("ano string, mes string"))
         frames.append(part.groupBy("ano", "mes").agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("fact_name"), "ano", "mes", "row_count"))
     out = frames[0]

@@ -5,9 +5,11 @@ member's own header names, so years whose headers differ in order or
 content stay readable. Trusted stacks every batch of a table by column name
 and conforms it to the table's fixed contract.
 
-The per-batch and per-table steps loop over metadata only (the member list,
-one header per member, Parquet footers); every row of data moves through
-Spark jobs.
+The per-batch and per-table steps loop over metadata only (the member list and
+what each version of a batch or table says about itself); every row of data
+moves through Spark jobs. Each version also says what it was made from. A batch
+or table whose sources are the same as before isn't written again, so a job that
+was stopped, or runs again, does only what is unfinished or changed.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ from pyspark.sql import types as T
 
 from berthlake.contracts import CONTRACTS
 from berthlake.sources import lake
-from berthlake.sources.archives import (archive_rows, check_member_name, csv_fields, member_headers,
-                                        member_routing)
+from berthlake.sources.archives import check_member_name, csv_fields, member_headers, member_rows, routed_members
+from berthlake.sources.versions import Version, read_version
 
 WRITE_THREADS = 8
 
@@ -43,53 +45,54 @@ def land_archives(archives: DataFrame, root: str, staging: str, tables: set[str]
     """Unpack archives and land every ``.txt`` member as a raw all-string batch.
 
     Batch = member's file name without ``.txt``; table = batch without leading
-    digits. When two downloads hold one batch, the one fetched later lands.
-    Decoded lines are written once to ``staging`` (outside the lake, in the
-    shared work folder) partitioned by batch; each batch is then parsed by
-    its own header and overwrites only its own folder under
-    ``<root>/landing/<table>/<batch>``. Unsafe member names, invalid UTF-8 and
-    corrupt archives fail the job before anything lands.
+    digits (:func:`~berthlake.sources.archives.routed_members` has the details).
+    When two downloads hold one batch, the one fetched later lands. Decoded lines
+    are written once to ``staging`` (outside the lake, in the shared work folder)
+    partitioned by batch; each batch is then parsed by its own header and replaces
+    only the batch of its name under ``<root>/landing/<table>/<batch>``. Unsafe
+    member names, invalid UTF-8 and corrupt archives fail the job before anything
+    lands.
 
     ``tables`` limits landing to some tables, ``batches`` to some
-    ``(archive_id, batch)`` pairs. Returns one row per landed batch: table,
-    batch, source archive, data row count and header names in member order.
+    ``(archive_id, batch)`` pairs. Returns one row per landed batch, those that
+    were up to date included: table, batch, source archive, data row count and
+    header names in member order.
     """
     spark = archives.sparkSession
-    routes = member_routing(archives).collect()
+    members = routed_members(archives).checkpoint()
+    routes = members.drop("location", "landed").collect()
     for r in routes:
         check_member_name(r.member)
-    winners = [(r.archive_id, r.member, r.table_name, r.batch) for r in routes
-               if not r.replaced and (tables is None or r.table_name in tables)
-               and (batches is None or (r.archive_id, r.batch) in batches)]
-    if not winners:
-        return spark.createDataFrame([], LANDED_SCHEMA)
-    wanted = {(a, m) for a, m, _, _ in winners}
-    route_df = spark.createDataFrame([(a, m, t, b) for a, m, t, b in winners],
-                                     "archive_id bigint, member string, table_name string, batch string")
-    lines_path = f"{staging.rstrip('/')}/lines"
-    rows = archive_rows(archives.repartitionByRange(max(1, len({a for a, _, _, _ in winners})), "archive_id"), wanted)
-    (rows.join(route_df, ["archive_id", "member"])
-         .where(F.col("row_no").isNotNull())
-         .write.mode("overwrite").partitionBy("batch").parquet(lines_path))
-    staged = spark.read.parquet(lines_path)
-    head = staged.where("row_no = 0")
-    headers = {r.batch: list(r.column_names) for r in
-               member_headers(head).join(head.select("archive_id", "member", "batch"), ["archive_id", "member"])
-               .select("batch", "column_names").collect()}
-    counts = {r.batch: r.n for r in staged.where("row_no >= 1").groupBy("batch")
-              .agg(F.count(F.lit(1)).alias("n")).collect()}
-
-    def land_one(route):
-        aid, member, table, batch = route
-        cols = headers.get(batch, [])
-        data = staged.where((F.col("batch") == batch) & (F.col("row_no") >= 1))
-        fields = csv_fields("line", max(len(cols), 1))
-        out = data.select(*[fields[i].alias(c) for i, c in enumerate(cols)])
-        lake.write_batch(out, root, table, batch)
-        return (table, batch, aid, int(counts.get(batch, 0)), cols)
-
-    landed = _parallel(land_one, winners)
-    return spark.createDataFrame(landed, LANDED_SCHEMA)
+    source = {(r.table_name, r.batch): r for r in routes
+              if not r.replaced and (tables is None or r.table_name in tables)
+              and (batches is None or (r.archive_id, r.batch) in batches)}
+    made_from = {unit: f"archive {r.archive_id}, {r.member}, {r.size_bytes} bytes, checksum {r.checksum}, {r.fetched_at}"
+                 for unit, r in source.items()}
+    landed = {unit: v for unit, v in lake.landed_versions(spark, root).items() if made_from.get(unit) == v.made_from}
+    missing = [unit for unit in source if unit not in landed]
+    if missing:
+        wanted = spark.createDataFrame([(source[u].archive_id, source[u].at, i) for i, u in enumerate(missing)],
+                                       "archive_id bigint, at int, unit int")
+        due = members.join(F.broadcast(wanted), ["archive_id", "at"]).checkpoint()
+        lines_path = f"{staging.rstrip('/')}/lines"
+        (member_rows(due).where(F.col("row_no").isNotNull())
+         .join(F.broadcast(due.select("archive_id", "member", "unit")), ["archive_id", "member"])
+         .write.mode("overwrite").partitionBy("unit").parquet(lines_path))
+        staged = spark.read.schema("archive_id bigint, member string, line_no bigint, line string, row_no bigint, unit int").parquet(lines_path)
+        head = staged.where("row_no = 0")
+        headers = {r.unit: r.column_names for r in member_headers(head).join(
+            head.select("archive_id", "member", "unit"), ["archive_id", "member"]).select("unit", "column_names").collect()}
+
+        def land_one(i: int) -> Version:
+            columns = headers.get(i, [])
+            fields = csv_fields("line", max(len(columns), 1))
+            rows = staged.where((F.col("unit") == i) & (F.col("row_no") >= 1))
+            return lake.write_batch(rows.select(*[fields[k].alias(c) for k, c in enumerate(columns)]), root, *missing[i],
+                                    made_from[missing[i]])
+
+        landed |= dict(zip(missing, _parallel(land_one, range(len(missing)))))
+    return spark.createDataFrame([(*unit, source[unit].archive_id, v.rows, list(v.columns)) for unit, v in sorted(landed.items())],
+                                 LANDED_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -100,13 +103,8 @@ class BatchSchema:
 
 
 def landed_batches(spark: SparkSession, root: str) -> list[BatchSchema]:
-    """Committed landing batches with their header names, from Parquet footers."""
-    inventory = lake.landing_inventory(spark, root).collect()
-    out = []
-    for r in sorted(inventory, key=lambda r: (r.table_name, r.batch)):
-        path = lake.batch_path(root, r.table_name, r.batch)
-        out.append(BatchSchema(r.table_name, r.batch, tuple(spark.read.parquet(path).columns)))
-    return out
+    """Landed batches with their header names."""
+    return [BatchSchema(*unit, version.columns) for unit, version in lake.landed_versions(spark, root).items()]
 
 
 def contract_problems(batches: list[BatchSchema]) -> list[tuple]:
@@ -166,7 +164,7 @@ def landing_dictionary(landed: DataFrame, root: str) -> DataFrame:
                             "row_count")
     frames = []
     for table, batch, width in landed.select("table_name", "batch", F.size("column_names")).collect():
-        rows = spark.read.parquet(lake.batch_path(root, table, batch)) if width else None
+        rows = lake.read_batch(spark, root, table, batch) if width else None
         if rows is not None:
             values = F.array(*[F.col("`" + c.replace("`", "``") + "`") for c in rows.columns])
             frames.append(rows.select(F.lit(batch).alias("batch"), F.posexplode(values).alias("position", "value")))
@@ -209,22 +207,25 @@ def build_trusted(spark: SparkSession, root: str, tables: set[str] | None = None
     error. Each trusted table replaces ``<root>/trusted/<table>``.
     Returns ``table_name, row_count, column_count``.
     """
-    batches = [b for b in landed_batches(spark, root) if tables is None or b.table in tables]
-    if not batches:
+    landed = {unit: v for unit, v in lake.landed_versions(spark, root).items() if tables is None or unit[0] in tables}
+    if not landed:
         raise ValueError(f"no committed landing batches under {root}")
-    fatal = [p for p in contract_problems(batches) if p[2] in ("unknown_table", "missing_everywhere")]
+    fatal = [p for p in contract_problems([BatchSchema(*unit, v.columns) for unit, v in landed.items()])
+             if p[2] in ("unknown_table", "missing_everywhere")]
     if fatal:
         raise ValueError(f"landed tables break their contracts: {fatal}")
-    by_table: dict[str, list[BatchSchema]] = {}
-    for b in batches:
-        by_table.setdefault(b.table, []).append(b)
-
-    def build_one(item):
-        table, group = item
-        frames = [conform_columns(spark.read.parquet(lake.batch_path(root, table, b.batch)), table) for b in group]
-        lake.write_trusted(union_batches(frames), root, table)
-        n = lake.read_trusted(spark, root, table, CONTRACTS[table].schema()).count()
-        return (table, n, len(CONTRACTS[table].columns))
-
-    results = _parallel(build_one, sorted(by_table.items()))
-    return spark.createDataFrame(results, "table_name string, row_count bigint, column_count int")
+    by_table: dict[str, list[Version]] = {}
+    for (table, _), version in landed.items():
+        by_table.setdefault(table, []).append(version)
+    written = lake.trusted_versions(spark, root)
+
+    def build_one(table: str) -> tuple[str, int, int]:
+        group = [v for v in by_table[table] if v.columns]
+        made_from = ", ".join(v.path.split("/landing/")[-1] for v in by_table[table])
+        version = written.get(table)
+        if version is None or version.made_from != made_from:
+            frames = [conform_columns(read_version(spark, v), table) for v in group]
+            version = lake.write_trusted(union_batches(frames), root, table, made_from)
+        return (table, version.rows, len(version.columns))
+
+    return spark.createDataFrame(_parallel(build_one, sorted(by_table)), "table_name string, row_count bigint, column_count int")

@@ -1,12 +1,11 @@
 """The whole refresh: staged archives to landing, trusted and both facts.
 
-Rerunnable and restartable. Every unit (landing batch, trusted table, fact)
-is written by one Spark job whose commit publishes it atomically with a
-``_SUCCESS`` marker, and readers list only committed units. Staged decoded
-lines live outside the lake in the shared work folder. A run stopped at any
-point therefore leaves no partial unit that a later step would read, and a
-rerun rewrites every unit from the archives, ending with exactly the layers
-of an uninterrupted run.
+Rerunnable and restartable. Every landing batch, trusted table and fact is
+published as a version once it is whole, and says what it was made from. A run
+stopped at any point therefore leaves every reader with the last good version.
+A rerun writes only what is missing or whose sources changed since, and ends with
+exactly the layers of an uninterrupted run. Staged decoded lines live outside the
+lake in the shared work folder.
 """
 
 from __future__ import annotations
@@ -19,10 +18,9 @@ from pyspark.sql import functions as F
 from berthlake.contracts import CONTRACTS
 from berthlake.plans import facts_jobs, lake_jobs
 from berthlake.sources import lake
-from berthlake.sources.archives import read_staged_archives, year_window
+from berthlake.sources.archives import located_archives, read_staged_archives, year_window
 from berthlake.sources.fetch import fetch_archives
-
-FACT_INPUTS = ("Atracacao", "TemposAtracacao", "Carga", "Carga_Conteinerizada")
+from berthlake.sources.versions import current_version
 
 
 def complete_years(as_of: str, years: int = 3) -> list[int]:
@@ -59,9 +57,20 @@ def full_refresh(archives: DataFrame, root: str, staging: str, as_of: str = "202
     years included. Returns the year window.
     """
     spark = archives.sparkSession
+    archives = located_archives(archives)
     lake_jobs.land_archives(archives, root, staging)
     lake_jobs.build_trusted(spark, root)
-    t = {name: lake.read_trusted(spark, root, name, CONTRACTS[name].schema()) for name in FACT_INPUTS}
-    facts_jobs.write_berthing_fact(t["Atracacao"], t["TemposAtracacao"], root)
-    facts_jobs.write_cargo_fact(t["Carga"], t["Atracacao"], t["Carga_Conteinerizada"], root)
+    refresh_facts(spark, root)
     return year_window(archives, as_of).select("year", "rank_in_window").distinct().orderBy(F.desc("year"))
+
+
+def refresh_facts(spark: SparkSession, root: str) -> None:
+    """Write each fact from the trusted tables, unless it was made from their current versions."""
+    versions = lake.trusted_versions(spark, root)
+    for name, write, inputs in ((facts_jobs.BERTHING_FACT, facts_jobs.write_berthing_fact, ("Atracacao", "TemposAtracacao")),
+                                (facts_jobs.CARGO_FACT, facts_jobs.write_cargo_fact, ("Carga", "Atracacao", "Carga_Conteinerizada"))):
+        tables = [lake.read_trusted(spark, root, table, CONTRACTS[table].schema()) for table in inputs]
+        made_from = ", ".join(versions[table].path.split("/trusted/")[-1] for table in inputs)
+        written = current_version(spark, facts_jobs.fact_path(root, name))
+        if written is None or written.made_from != made_from:
+            write(*tables, root, made_from)

@@ -1,35 +1,42 @@
-"""Staged yearly archives: members, decoded lines and delimited parsing.
+"""Yearly archives: members, decoded lines and delimited parsing.
 
 An archive is a ZIP of ``<year><Table>.txt`` members, each UTF-8 text with
-``;``-separated fields and one header line. Archives arrive as rows with an
-``archive_id``, a ``fetched_at`` time and the ZIP bytes in ``content`` (the
-shape of a ``binaryFile`` scan of the staging folder, see
-:func:`read_staged_archives`).
-
-Unzipping and decoding run on executors in Arrow batches (``mapInArrow``),
-one archive per task, emitting bounded batches of lines so a large member
-never sits in memory as one list. Everything after decoding, the field
-split included, is Spark's own CSV parser and DataFrame operators.
+``;``-separated fields and one header line. Archives are rows with an
+``archive_id``, a ``fetched_at`` time and either ``location``, the path of the
+file (see :func:`read_staged_archives`), or ``content``, its bytes, which are
+first written to a file.
+
+A ZIP file has its directory at the end, so tasks read archives by position:
+listing touches only the directory, and each member is decoded by a task of its
+own that reads just that member's bytes, a piece at a time. Archives may be of
+any size, and the members of one archive are read side by side. Everything after
+decoding, the field split included, is Spark's own CSV parser and DataFrame
+operators.
 """
 
 from __future__ import annotations
 
-import io
 import sys
+import uuid
 import zipfile
+from io import BufferedReader, TextIOWrapper
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from berthlake.session import new_work_dir, work_root
+from berthlake.sources.files import file_system
 
 # The functions below run inside Python workers; ship them with each task
 # so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LINE_BATCH = 65536
-MEMBER_SCHEMA = "archive_id bigint, member string, size_bytes bigint, landed boolean"
-LINE_SCHEMA = "archive_id bigint, member string, line_no bigint, line string"
+# ``at`` is a member's place in the directory of its archive.
+MEMBER_SCHEMA = "archive_id bigint, location string, at int, member string, size_bytes bigint, checksum bigint, landed boolean"
 # Lines with their position among data rows: the header is row 0, blank lines have none.
 ROW_SCHEMA = "archive_id bigint, member string, line_no bigint, line string, row_no bigint"
 # Characters that alone make no data row: the CSV reader skips lines of nothing else.
@@ -56,7 +63,7 @@ def check_member_name(name: str) -> None:
 
 
 def read_staged_archives(spark: SparkSession, staging_glob: str) -> DataFrame:
-    """Staged ZIP files as archive rows, read with the ``binaryFile`` source.
+    """Staged ZIP files as archive rows; only their names and times are read.
 
     Files are named ``<archive_id>_<anything>.zip``; ``fetched_at`` is the
     file's modification time.
@@ -64,26 +71,62 @@ def read_staged_archives(spark: SparkSession, staging_glob: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(staging_glob)
     name = F.regexp_extract("path", r"([^/]+)$", 1)
     return files.select(F.regexp_extract(name, r"^([0-9]+)_", 1).cast("long").alias("archive_id"),
-                        F.col("path").alias("archive_path"),
                         F.regexp_extract(name, r"([0-9]{4})\.zip$", 1).cast("int").alias("year"),
-                        F.col("modificationTime").alias("fetched_at"), "content")
+                        F.col("modificationTime").alias("fetched_at"), F.col("path").alias("location"))
+
+
+def _kept(df: DataFrame) -> DataFrame:
+    """A small table written to the shared work folder, so that later steps don't open the archives again for it."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def _write_contents(folder: str):
+    """Executor function: write each archive's bytes to a file and give its path instead."""
+    def run(batches):
+        files, root = file_system(folder)
+        files.create_dir(root, recursive=True)
+        for batch in batches:
+            paths = []
+            for content in batch.column("content"):
+                name = f"{uuid.uuid4().hex}.zip"
+                with files.open_output_stream(f"{root}/{name}") as out:
+                    out.write(content.as_buffer() if content.is_valid else b"")
+                paths.append(f"{folder}/{name}")
+            yield batch.drop_columns(["content"]).append_column("location", pa.array(paths, pa.string()))
+    return run
+
+
+def located_archives(archives: DataFrame) -> DataFrame:
+    """Archives by ``location``; bytes in ``content`` are written to files in the shared work folder first."""
+    if "location" in archives.columns:
+        return archives
+    fields = [f for f in archives.schema if f.name != "content"]
+    folder = new_work_dir(archives.sparkSession, "archives")
+    return _kept(archives.mapInArrow(_write_contents(folder), T.StructType([*fields, T.StructField("location", T.StringType())])))
+
+
+def _open_archive(location: str) -> zipfile.ZipFile:
+    files, path = file_system(location)
+    return zipfile.ZipFile(BufferedReader(files.open_input_file(path), PIECE))
 
 
 def _list_members(batches):
     for batch in batches:
-        ids, names, sizes, landed = [], [], [], []
-        for aid, content in zip(batch.column("archive_id").to_pylist(), batch.column("content").to_pylist()):
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                for info in zf.infolist():
-                    if info.is_dir():
-                        continue
-                    ids.append(aid)
-                    names.append(info.filename)
-                    sizes.append(info.file_size)
-                    landed.append(is_landed_name(info.filename))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(names, pa.string()), pa.array(sizes, pa.int64()),
-             pa.array(landed, pa.bool_())], names=["archive_id", "member", "size_bytes", "landed"])
+        found = []
+        for aid, location in zip(batch.column("archive_id").to_pylist(), batch.column("location").to_pylist()):
+            with _open_archive(location) as archive:
+                found += [(aid, location, at, m.filename, m.file_size, m.CRC, is_landed_name(m.filename))
+                          for at, m in enumerate(archive.infolist()) if not m.is_dir()]
+        columns = list(zip(*found)) or [()] * 7
+        kinds = (pa.int64(), pa.string(), pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.bool_())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                         ["archive_id", "location", "at", "member", "size_bytes", "checksum", "landed"])
+
+
+def _members(archives: DataFrame) -> DataFrame:
+    """Every member with its place, size and checksum, from the archives' directories."""
+    return located_archives(archives).select("archive_id", "location").mapInArrow(_list_members, MEMBER_SCHEMA)
 
 
 def archive_members(archives: DataFrame) -> DataFrame:
@@ -91,7 +134,7 @@ def archive_members(archives: DataFrame) -> DataFrame:
 
     Only the ZIP directory is read. A corrupt archive fails the job.
     """
-    return archives.select("archive_id", "content").mapInArrow(_list_members, MEMBER_SCHEMA)
+    return _members(archives).select("archive_id", "member", "size_bytes", "landed")
 
 
 def _member_lines(member):
@@ -104,52 +147,52 @@ def _member_lines(member):
     yield from rest.splitlines()
 
 
-def _decode_rows(wanted: set | None, with_rows: bool):
-    """Executor function: decode landed members into numbered lines."""
+def _decode_rows(header_only: bool):
+    """Executor function: decode members into numbered lines, or just up to their header."""
     def run(batches):
-        cols = ["archive_id", "member", "line_no", "line"] + (["row_no"] if with_rows else [])
-        types = [pa.int64(), pa.string(), pa.int64(), pa.string()] + ([pa.int64()] if with_rows else [])
-        buf = {c: [] for c in cols}
+        kinds = {"archive_id": pa.int64(), "member": pa.string(), "line_no": pa.int64(), "line": pa.string(), "row_no": pa.int64()}
+        buf = {c: [] for c in kinds}
 
         def flush():
-            out = pa.RecordBatch.from_arrays([pa.array(buf[c], t) for c, t in zip(cols, types)], names=cols)
-            for c in cols:
+            out = pa.RecordBatch.from_arrays([pa.array(buf[c], k) for c, k in kinds.items()], names=list(kinds))
+            for c in kinds:
                 buf[c] = []
             return out
 
         for batch in batches:
-            for aid, content in zip(batch.column("archive_id").to_pylist(), batch.column("content").to_pylist()):
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    for info in zf.infolist():
-                        name = info.filename
-                        if info.is_dir() or not is_landed_name(name):
-                            continue
-                        if wanted is not None and (aid, name) not in wanted:
-                            continue
-                        text = io.TextIOWrapper(zf.open(info), encoding="utf-8", errors="strict", newline="")
-                        row_no = 0
-                        header_seen = False
-                        for i, line in enumerate(_member_lines(text), start=1):
-                            buf["archive_id"].append(aid)
-                            buf["member"].append(name)
-                            buf["line_no"].append(i)
-                            buf["line"].append(line)
-                            if with_rows:
-                                if not line.removeprefix(BOM).strip(BLANKS):
-                                    buf["row_no"].append(None)
-                                elif not header_seen:
-                                    header_seen = True
-                                    buf["row_no"].append(0)
-                                else:
-                                    row_no += 1
-                                    buf["row_no"].append(row_no)
-                            if len(buf["line"]) >= LINE_BATCH:
-                                yield flush()
+            for aid, location, at, name in zip(*(batch.column(c).to_pylist() for c in ("archive_id", "location", "at", "member"))):
+                with _open_archive(location) as archive, archive.open(archive.infolist()[at]) as member:
+                    row_no = -1
+                    for i, line in enumerate(_member_lines(TextIOWrapper(member, encoding="utf-8", errors="strict", newline="")), start=1):
+                        filled = bool(line.removeprefix(BOM).strip(BLANKS))
+                        row_no += filled
+                        for c, value in zip(kinds, (aid, name, i, line, row_no if filled else None)):
+                            buf[c].append(value)
+                        if filled and header_only:
+                            break
+                        if len(buf["line"]) >= LINE_BATCH:
+                            yield flush()
         if buf["line"]:
             yield flush()
     return run
 
 
+def landed_members(archives: DataFrame) -> DataFrame:
+    """The members that land, as a small table that says where each one lies."""
+    return _kept(_members(archives).where("landed"))
+
+
+def member_rows(members: DataFrame, header_only: bool = False) -> DataFrame:
+    """Decoded lines of ``landed_members``, each member read by a task of its own.
+
+    Adds ``row_no`` to archive_id, member, line_no and line: 0 for the header,
+    1.. for data rows, NULL for blank lines. With ``header_only`` just the start
+    of each member is read, up to its header.
+    """
+    tasks = max(1, members.count())
+    return members.repartitionByRange(tasks, "archive_id", "at").mapInArrow(_decode_rows(header_only), ROW_SCHEMA)
+
+
 def archive_lines(archives: DataFrame) -> DataFrame:
     """Every landed member decoded into numbered lines.
 
@@ -158,30 +201,37 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     ``line_no`` is 1-based and counts blank lines; the text is exact, a BOM
     on line 1 included; a final line break adds no empty line.
     """
-    return archives.select("archive_id", "content").mapInArrow(_decode_rows(None, False), LINE_SCHEMA)
+    return member_rows(landed_members(archives)).drop("row_no")
+
 
+def routed_members(archives: DataFrame) -> DataFrame:
+    """``landed_members`` with the table and batch of each, and whether a later download replaces it.
 
-def archive_rows(archives: DataFrame, wanted: set | None = None) -> DataFrame:
-    """Decoded lines with ``row_no``: 0 for the header, 1.. for data rows, NULL for blank lines."""
-    return archives.select("archive_id", "content").mapInArrow(_decode_rows(wanted, True), ROW_SCHEMA)
+    The batch is the file name without ``.txt``, the table is the batch without
+    leading ASCII digits. Folders inside an archive don't count, unless one of the
+    archives has the same file name in several folders: then the folder comes first
+    in that batch's name (``north/2022Carga.txt`` is batch ``north.2022Carga`` of
+    table ``Carga``), so that none takes the place of another. Of several
+    downloads holding one batch, the one with the latest ``fetched_at`` (then the
+    largest ``archive_id``, then the later member) wins.
+    """
+    archives = located_archives(archives)
+    name = F.regexp_replace("member", r"^.*[/\\]|\.txt$", "")
+    folder = F.translate(F.regexp_extract("member", r"^(.*[/\\])?", 1), "/\\", "..")
+    routed = (landed_members(archives).join(archives.select("archive_id", "fetched_at"), "archive_id")
+              .withColumns({"name": name, "folder": folder}))
+    folders = Window.partitionBy("archive_id", "name")
+    apart = F.min("folder").over(folders) != F.max("folder").over(folders)
+    routed = routed.withColumn("apart", apart).withColumn("apart", F.max("apart").over(Window.partitionBy("name")))
+    batch = F.when(F.col("apart"), F.concat("folder", "name")).otherwise(F.col("name"))
+    routed = routed.withColumns({"batch": batch, "table_name": F.regexp_replace("name", r"^[0-9]+", "")})
+    latest = Window.partitionBy("table_name", "batch").orderBy(F.desc("fetched_at"), F.desc("archive_id"), F.desc("at"))
+    return routed.withColumn("replaced", F.row_number().over(latest) > 1).drop("name", "folder", "apart")
 
 
 def member_routing(archives: DataFrame) -> DataFrame:
-    """Table and batch of each landed member, and whether a later download replaces it.
-
-    The batch is the member's file name without ``.txt`` (folders inside the
-    archive don't count), the table is the batch without leading ASCII digits. Of several
-    downloads holding one batch, the one with the latest ``fetched_at``
-    (then the largest ``archive_id``) wins.
-    """
-    members = archive_members(archives).where("landed").select("archive_id", "member")
-    meta = archives.select("archive_id", "fetched_at")
-    routed = (members.join(meta, "archive_id")
-              .withColumn("batch", F.regexp_replace("member", r"^.*[/\\]|\.txt$", ""))
-              .withColumn("table_name", F.regexp_replace("batch", r"^[0-9]+", "")))
-    w = Window.partitionBy("batch").orderBy(F.desc("fetched_at"), F.desc("archive_id"))
-    return routed.withColumn("replaced", F.row_number().over(w) > 1).select(
-        "archive_id", "member", "table_name", "batch", "replaced")
+    """Table and batch of each landed member, and whether a later download replaces it (``routed_members``)."""
+    return routed_members(archives).select("archive_id", "member", "table_name", "batch", "replaced")
 
 
 def csv_fields(line: Column | str, width: int) -> Column:
@@ -198,21 +248,19 @@ def csv_fields(line: Column | str, width: int) -> Column:
     return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 
-def delimited_scan(archives: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def delimited_scan(archives: DataFrame) -> DataFrame:
     """Every landed member parsed by its own header, in long form.
 
     One row per data row and header column: ``archive_id, member, row_no,
     column_name, value``. The header line of each member is parsed with the
-    same rules and its BOM removed.
+    same rules and its BOM removed. Headers are read first, from the start of each
+    member, so that every member is unzipped once.
     """
-    rows = archive_rows(archives)
-    head = member_headers(rows) if headers is None else headers
-    width = _max_width(head)
-    data = rows.where(F.col("row_no") >= 1)
-    joined = data.join(head, ["archive_id", "member"])
-    fields = csv_fields("line", width)
+    members = landed_members(archives)
+    head = _kept(member_headers(member_rows(members, header_only=True)))
+    joined = member_rows(members).where("row_no >= 1").join(F.broadcast(head), ["archive_id", "member"])
     pairs = F.arrays_zip(F.col("column_names").alias("n"),
-                         F.slice(fields, 1, F.size("column_names")).alias("v"))
+                         F.slice(csv_fields("line", _max_width(head)), 1, F.size("column_names")).alias("v"))
     return (joined.select("archive_id", "member", "row_no", F.explode(pairs).alias("p"))
             .select("archive_id", "member", "row_no", F.col("p.n").alias("column_name"), F.col("p.v").alias("value")))
 
@@ -245,14 +293,13 @@ def revision_diff(archives: DataFrame) -> DataFrame:
     download is ever held whole. Returns the batch, both archives, the rows
     kept, removed and added, and the names of columns lost and gained.
     """
-    rows = archive_rows(archives)
-    head = member_headers(rows)
+    members = _kept(routed_members(archives))
+    head = _kept(member_headers(member_rows(members, header_only=True)))
     source = ["archive_id", "member"]
     names = F.coalesce("column_names", F.array().cast("array<string>"))
-    order = Window.partitionBy("batch").orderBy("fetched_at", "archive_id", "member")
+    order = Window.partitionBy("table_name", "batch").orderBy("fetched_at", "archive_id", "at")
     before = lambda c: F.lag(c).over(order)
-    pairs = (member_routing(archives).join(archives.select("archive_id", "fetched_at"), "archive_id")
-             .join(head, source, "left").withColumn("new_names", names)
+    pairs = (members.join(head, source, "left").withColumn("new_names", names)
              .select("table_name", "batch", F.col("archive_id").alias("new_archive_id"), F.col("member").alias("new_member"),
                      "new_names", before("archive_id").alias("old_archive_id"), before("member").alias("old_member"),
                      before("new_names").alias("old_names")).where(F.col("old_archive_id").isNotNull()))
@@ -260,19 +307,19 @@ def revision_diff(archives: DataFrame) -> DataFrame:
     pairs = pairs.withColumn("shared", F.array_intersect(lower("old_names"), lower("new_names")))
     only = lambda c: F.array_sort(F.filter(c, lambda name: ~F.array_contains("shared", F.lower(name))))
     key = ["batch", "new_archive_id", "new_member"]
-    width = _max_width(head)
+    pairs = _kept(pairs)
 
     def side(which: str) -> DataFrame:
-        own = pairs.select(*key, F.col(f"{which}_archive_id").alias("archive_id"), F.col(f"{which}_member").alias("member"),
-                           F.transform("shared", lambda name: F.array_position(lower(f"{which}_names"), name).cast("int")).alias("places"))
-        fields = csv_fields("line", width)
-        return (rows.where("row_no >= 1").select(*source, fields.alias("fields"))
-                .join(own.withColumnsRenamed({"new_archive_id": "_a", "new_member": "_m"}), source)
-                .select("batch", F.col("_a").alias("new_archive_id"), F.col("_m").alias("new_member"),
-                        F.transform("places", lambda at: F.get("fields", at - 1)).alias("row"),
-                        F.lit(int(which == "old")).alias("old"), F.lit(int(which == "new")).alias("new")))
-
-    counted = side("old").union(side("new")).groupBy(*key, "row").agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+        places = F.transform("shared", lambda name: F.array_position(lower(f"{which}_names"), name).cast("int"))
+        return pairs.select(F.col("batch"), F.col("new_archive_id"), F.col("new_member"), F.col(f"{which}_archive_id").alias("archive_id"),
+                            F.col(f"{which}_member").alias("member"), places.alias("places"),
+                            F.lit(int(which == "old")).alias("old"), F.lit(int(which == "new")).alias("new"))
+
+    # A download in the middle is the new one of one pair and the old one of the next; its rows are read once for both.
+    compared = member_rows(members).where("row_no >= 1").join(F.broadcast(side("old").union(side("new"))), source).select(
+        *key, "old", "new", csv_fields("line", _max_width(head)).alias("fields"), "places").select(
+        *key, "old", "new", F.transform("places", lambda at: F.get("fields", at - 1)).alias("row"))
+    counted = compared.groupBy(*key, "row").agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
     both = F.least("old", "new")
     changes = counted.groupBy(*key).agg(F.sum(both).alias("kept"), F.sum(F.col("old") - both).alias("removed"),
                                         F.sum(F.col("new") - both).alias("added"))

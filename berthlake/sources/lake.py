@@ -4,23 +4,24 @@
 
     <root>/landing/<Table>/<batch>/   raw all-string batch, published headers
     <root>/trusted/<Table>/           conformed all-string table
-    <root>/business/<fact>/ano=../mes=../  typed facts
-
-Every folder is written by one Spark job through Spark's output committer,
-which publishes a ``_SUCCESS`` marker only when the whole job committed.
-Readers in this module list a batch, table or fact only when that marker is
-present, so a job stopped half-way is never read as data and is simply
-written again on the next run. Staging folders of the committer start with
-``_`` and are ignored by Parquet readers.
+    <root>/business/<fact>/           typed facts, partitioned by ano and mes
+
+Each of these folders is a table with versions (:mod:`berthlake.sources.versions`):
+a write adds a version, which readers see only once it is whole, so a job
+stopped half-way leaves the version before it in place. The incremental jobs
+keep plain folders of their own, which count as written when Spark's commit
+marker is there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from berthlake.sources.versions import (Version, current_versions, hadoop_path, read_version, require_version, write_version)
+
 SUCCESS = "_SUCCESS"
+PERIOD = ("ano", "mes")
 
 
 def landing_dir(root: str) -> str:
@@ -39,28 +40,15 @@ def batch_path(root: str, table: str, batch: str) -> str:
     return f"{landing_dir(root)}/{table}/{batch}"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
 def committed(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a job output whose commit completed."""
-    fs, jpath = _hadoop_fs(spark, f"{path.rstrip('/')}/{SUCCESS}")
+    fs, jpath = hadoop_path(spark, f"{path.rstrip('/')}/{SUCCESS}")
     return bool(fs.exists(jpath))
 
 
-def require_committed(spark: SparkSession, path: str) -> str:
-    """``path`` itself; an error if the job that wrote it last did not finish."""
-    if not committed(spark, path):
-        raise FileNotFoundError(f"{path} was not written to its end; run the job that writes it again")
-    return path
-
-
 def list_committed_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the committed sub-folders of ``path`` (metadata only)."""
-    fs, jpath = _hadoop_fs(spark, path)
+    fs, jpath = hadoop_path(spark, path)
     if not fs.exists(jpath):
         return []
     names = []
@@ -72,87 +60,67 @@ def list_committed_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(names)
 
 
+def landed_versions(spark: SparkSession, root: str) -> dict[tuple[str, str], Version]:
+    """The current version of every landed batch, by table and batch."""
+    found = current_versions(spark, f"{landing_dir(root)}/*/*")
+    return {tuple(path.rsplit("/", 2)[1:]): version for path, version in sorted(found.items())}
+
+
 def landing_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Committed landing batches as ``(table_name, batch)``.
+    """Landed batches as ``(table_name, batch)``; those whose write never finished aren't listed."""
+    return spark.createDataFrame(list(landed_versions(spark, root)), "table_name string, batch string")
 
-    One file-system glob for the commit markers ``landing/*/*/_SUCCESS``
-    (metadata only, like Spark's own file listing), so a batch whose write
-    never committed, staging folders and stray files are not listed.
-    """
-    schema = T.StructType([T.StructField("table_name", T.StringType()),
-                           T.StructField("batch", T.StringType())])
-    fs, pattern = _hadoop_fs(spark, f"{landing_dir(root)}/*/*/{SUCCESS}")
-    found = fs.globStatus(pattern) or []
-    rows = []
-    for status in found:
-        batch_dir = status.getPath().getParent()
-        table, batch = batch_dir.getParent().getName(), batch_dir.getName()
-        if not table.startswith(("_", ".")) and not batch.startswith(("_", ".")):
-            rows.append((table, batch))
-    return spark.createDataFrame(sorted(set(rows)), schema)
-
-
-def write_batch(df: DataFrame, root: str, table: str, batch: str) -> str:
+
+def write_batch(df: DataFrame, root: str, table: str, batch: str, made_from: str = "") -> Version:
     """Replace one landing batch, leaving every other batch alone."""
-    path = batch_path(root, table, batch)
-    df.write.mode("overwrite").parquet(path)
-    return path
+    return write_version(df, batch_path(root, table, batch), made_from)
+
+
+def read_batch(spark: SparkSession, root: str, table: str, batch: str) -> DataFrame:
+    return read_version(spark, require_version(spark, batch_path(root, table, batch)))
+
+
+def trusted_path(root: str, table: str) -> str:
+    return f"{trusted_dir(root)}/{table}"
 
 
-def write_trusted(df: DataFrame, root: str, table: str) -> str:
-    """Replace one trusted table as a single unpartitioned Parquet folder."""
-    path = f"{trusted_dir(root)}/{table}"
-    df.write.mode("overwrite").parquet(path)
-    return path
+def trusted_versions(spark: SparkSession, root: str) -> dict[str, Version]:
+    """The current version of every trusted table."""
+    return {path.rsplit("/", 1)[1]: version for path, version in current_versions(spark, f"{trusted_dir(root)}/*").items()}
+
+
+def write_trusted(df: DataFrame, root: str, table: str, made_from: str = "") -> Version:
+    """Replace one trusted table, an unpartitioned Parquet folder."""
+    return write_version(df, trusted_path(root, table), made_from)
 
 
 def read_trusted(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(require_committed(spark, f"{trusted_dir(root)}/{table}"))
+    return read_version(spark, require_version(spark, trusted_path(root, table)), schema)
 
 
-def write_fact(df: DataFrame, path: str, partition_by=("ano", "mes")) -> str:
+def write_fact(df: DataFrame, path: str, made_from: str = "") -> Version:
     """Replace a whole fact, partitioned by year and month.
 
-    Static overwrite removes stale partitions too. Rows are rebalanced by
-    the partition columns first, so each month is written by a few large
-    files instead of one small file per task, while adaptive execution still
-    splits a month that is much larger than the others.
+    Rows are rebalanced by the partition columns first, so each month is written
+    by a few large files instead of one small file per task, while adaptive
+    execution still splits a month that is much larger than the others.
     """
-    (df.hint("rebalance", *partition_by)
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "static")
-       .partitionBy(*partition_by)
-       .parquet(path))
-    return path
+    return write_version(df.hint("rebalance", *PERIOD), path, made_from, PERIOD)
 
 
-def escape_partition_value(spark: SparkSession, value: str) -> str:
-    """A partition value escaped exactly as Spark names its folder."""
-    utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    return str(utils.escapePathName(value))
+def replace_fact_years(df: DataFrame, path: str, years: list[str]) -> Version:
+    """Replace the rows of the listed years of a fact by those in ``df``; all other rows, without a year too, stay."""
+    rows = df.where(df[PERIOD[0]].isin(*years))
+    return write_version(rows.hint("rebalance", *PERIOD), path, partition_by=PERIOD, replaces=years)
 
 
-def replace_fact_years(df: DataFrame, path: str, years: list[str], year_col: str = "ano",
-                       month_col: str = "mes") -> None:
-    """Replace the partitions of the listed years of a fact and nothing else.
-
-    Each listed year is written with a static overwrite of its own year
-    folder, so the months of that year that no longer have rows disappear,
-    while the folders of all other years, the NULL year included, are not
-    touched.
-    """
-    for year in years:
-        rows = df.where(F.col(year_col) == F.lit(year)).drop(year_col)
-        target = f"{path.rstrip('/')}/{year_col}={escape_partition_value(df.sparkSession, year)}"
-        (rows.hint("rebalance", month_col)
-             .write.mode("overwrite")
-             .option("partitionOverwriteMode", "static")
-             .partitionBy(month_col)
-             .parquet(target))
+def read_written_fact(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current version of a fact. Partition values are text, and NULL where they were."""
+    return read_version(spark, require_version(spark, path), schema, PERIOD[0])
 
 
 def read_fact(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A fact read back with its written schema and column order.
+    """A plain partitioned folder read back with its written schema and column order.
 
     Partition values are kept as text (``ano`` would otherwise be inferred
     as a number) and the NULL partition reads as NULL.

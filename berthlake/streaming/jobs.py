@@ -22,7 +22,7 @@ from berthlake.functions import hours_between, parse_timestamp
 from berthlake.operators import facts, occupancy, tonnage
 from berthlake.plans import lake_jobs
 from berthlake.sources import lake
-from berthlake.sources.archives import member_routing
+from berthlake.sources.archives import located_archives, member_routing
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
@@ -215,7 +215,7 @@ def land_archives(archive_stream: DataFrame, root: str, staging: str, checkpoint
     archives already processed.
     """
     def sink(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
+        spark, batch = batch.sparkSession, located_archives(batch)
         # A micro-batch that is run again after a stop must not build on, and overwrite, its own manifest.
         current = latest_manifest(spark, root, before=epoch)
         routes = member_routing(batch).where(~F.col("replaced"))

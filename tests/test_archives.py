@@ -7,6 +7,7 @@ import zipfile
 
 import pytest
 
+from berthlake.contracts import CONTRACTS
 from berthlake.plans import lake_jobs
 from berthlake.plans import queries
 from berthlake.sources import archives as A
@@ -97,11 +98,11 @@ def test_landing_rules_and_contract_errors(spark, tmp_path):
     assert set(landed) == {"2022Carga_Rio", "2023Carga_Rio"}
     assert landed["2022Carga_Rio"].row_count == 3
     assert landed["2022Carga_Rio"].column_names == ["IDCarga", "Rio", "ValorMovimentado"]
-    batch = spark.read.parquet(lake.batch_path(root, "Carga_Rio", "2022Carga_Rio")).collect()
+    batch = lake.read_batch(spark, root, "Carga_Rio", "2022Carga_Rio").collect()
     assert sorted(tuple(r) for r in batch) == sorted([("1", "Rio; A", "1,5"), ("2", None, None), ("3", 'x"y', "2")])
     report = lake_jobs.build_trusted(spark, root).collect()
     assert [(r.table_name, r.row_count, r.column_count) for r in report] == [("Carga_Rio", 4, 3)]
-    trusted = spark.read.parquet(f"{root}/trusted/Carga_Rio").collect()
+    trusted = lake.read_trusted(spark, root, "Carga_Rio", CONTRACTS["Carga_Rio"].schema()).collect()
     assert ("4", None, "9") in [tuple(r) for r in trusted]
 
     unknown = made_up_archive({"2022Desconhecida.txt": "A;B\n1;2\n"})
@@ -129,5 +130,5 @@ def test_relanding_keeps_other_batches(spark, tmp_path):
     lake_jobs.land_archives(archives_df(spark, [(3, 2023, a23b)]), root, str(tmp_path / "s2"))
     inv = sorted(tuple(r) for r in lake.landing_inventory(spark, root).collect())
     assert inv == [("Carga_Rio", "2022Carga_Rio"), ("Carga_Rio", "2023Carga_Rio")]
-    assert spark.read.parquet(lake.batch_path(root, "Carga_Rio", "2023Carga_Rio")).count() == 2
-    assert spark.read.parquet(lake.batch_path(root, "Carga_Rio", "2022Carga_Rio")).count() == 1
+    assert lake.read_batch(spark, root, "Carga_Rio", "2023Carga_Rio").count() == 2
+    assert lake.read_batch(spark, root, "Carga_Rio", "2022Carga_Rio").count() == 1

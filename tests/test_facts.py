@@ -64,11 +64,12 @@ def test_container_weight_sum_equals_join_then_group(spark, sf001):
 
 
 def test_fact_rewrite_drops_stale_partitions(spark, tmp_path):
-    from berthlake.sources.lake import write_fact
+    from berthlake.sources.lake import read_written_fact, write_fact
     path = str(tmp_path / "fact")
     write_fact(spark.createDataFrame([Row(x=1, ano="2023", mes="jan"), Row(x=2, ano="2024", mes="fev")]), path)
-    write_fact(spark.createDataFrame([Row(x=3, ano="2024", mes="fev")]), path)
-    back = spark.read.parquet(path).collect()
+    last = spark.createDataFrame([Row(x=3, ano="2024", mes="fev")])
+    write_fact(last, path)
+    back = read_written_fact(spark, path, last.schema).collect()
     assert [r.x for r in back] == [3]
 
 

@@ -36,7 +36,7 @@ def test_landed_rows_match_the_csv_reader(spark, archive, tmp_path):
         batch = name.split("/")[-1][:-4]
         (tmp_path / f"{batch}.txt").write_bytes(text.encode())
         expected = spark.read.csv(str(tmp_path / f"{batch}.txt"), sep=";", header=True)
-        landed = spark.read.parquet(lake.batch_path(root, batch[4:], batch))
+        landed = lake.read_batch(spark, root, batch[4:], batch)
         assert landed.columns == expected.columns
         assert sorted(landed.collect(), key=str) == sorted(expected.collect(), key=str)
 

@@ -40,7 +40,7 @@ def test_every_trusted_table(spark, sf0001, tmp_path):
         found = lake.read_trusted(spark, root, table, CONTRACTS[table].schema())
         assert found.columns == list(CONTRACTS[table].names)
         assert Counter(map(tuple, found.collect())) == wanted, table
-    os.remove(f"{lake.trusted_dir(root)}/Carga/_SUCCESS")
+    os.remove(f"{lake.trusted_versions(spark, root)['Carga'].path.removeprefix('file:')}/_version.json")
     with pytest.raises(FileNotFoundError):
         lake.read_trusted(spark, root, "Carga", CONTRACTS["Carga"].schema())
 
