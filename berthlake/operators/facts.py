@@ -8,7 +8,7 @@ over the fact over-counts; this is the published fact's definition and is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from berthlake.functions import parse_duration, parse_timestamp, parse_weight
@@ -104,16 +104,13 @@ def container_weight_sum(cargo_berthing: DataFrame, lines: DataFrame) -> DataFra
 def attach_group_total(cargo_berthing: DataFrame, lines: DataFrame) -> DataFrame:
     """``join_cargo_containers`` with each cargo's ``container_weight_sum`` on its rows.
 
-    Both factors of the sum are counted beside the rows of their own side, on
-    the partitioning that the join needs anyway: each input is read once, and
-    no window holds the product of both sides.
+    The sums are grouped first, over just the columns they need, and reach the
+    rows with the container lines, as cargo without lines has none. Nothing but
+    that join needs the rows of one id together, so however many rows have the
+    same id or none, adaptive execution can split them.
     """
-    by_cargo = Window.partitionBy("id_carga")
-    rows = cargo_berthing.withColumn("_rows", F.count(F.lit(1)).over(by_cargo))
-    weighed = lines.where(F.col("id_carga").isNotNull()).withColumn(
-        "_line_sum", F.sum(parse_weight("vl_peso_carga_conteinerizada")).over(by_cargo))
-    return (join_cargo_containers(rows, weighed)
-            .withColumn("soma_peso_conteinerizada", F.col("_rows") * F.col("_line_sum")).drop("_rows", "_line_sum"))
+    totals = container_weight_sum(cargo_berthing.select("id_carga"), lines)
+    return join_cargo_containers(cargo_berthing, lines.join(totals, "id_carga", "left"))
 
 
 # --- facts -----------------------------------------------------------------

@@ -73,9 +73,9 @@ def land_archives(archives: DataFrame, root: str, staging: str, tables: set[str]
     if missing:
         wanted = spark.createDataFrame([(source[u].archive_id, source[u].at, i) for i, u in enumerate(missing)],
                                        "archive_id bigint, at int, unit int")
-        due = members.join(F.broadcast(wanted), ["archive_id", "at"]).checkpoint()
+        due = members.join(F.broadcast(wanted), ["archive_id", "at"])
         lines_path = f"{staging.rstrip('/')}/lines"
-        (member_rows(due).where(F.col("row_no").isNotNull())
+        (member_rows(due, tasks=len(missing)).where(F.col("row_no").isNotNull())
          .join(F.broadcast(due.select("archive_id", "member", "unit")), ["archive_id", "member"])
          .write.mode("overwrite").partitionBy("unit").parquet(lines_path))
         staged = spark.read.schema("archive_id bigint, member string, line_no bigint, line string, row_no bigint, unit int").parquet(lines_path)

@@ -182,14 +182,14 @@ def landed_members(archives: DataFrame) -> DataFrame:
     return _kept(_members(archives).where("landed"))
 
 
-def member_rows(members: DataFrame, header_only: bool = False) -> DataFrame:
+def member_rows(members: DataFrame, header_only: bool = False, tasks: int | None = None) -> DataFrame:
     """Decoded lines of ``landed_members``, each member read by a task of its own.
 
     Adds ``row_no`` to archive_id, member, line_no and line: 0 for the header,
     1.. for data rows, NULL for blank lines. With ``header_only`` just the start
-    of each member is read, up to its header.
+    of each member is read, up to its header. ``tasks`` spares counting the members.
     """
-    tasks = max(1, members.count())
+    tasks = tasks or max(1, members.count())
     return members.repartitionByRange(tasks, "archive_id", "at").mapInArrow(_decode_rows(header_only), ROW_SCHEMA)
 
 

@@ -1,6 +1,7 @@
 """Facts and their steps: reference SQL at scale, and small hand-built cases."""
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from berthlake.operators import facts
 from berthlake.plans import queries
@@ -73,10 +74,23 @@ def test_fact_rewrite_drops_stale_partitions(spark, tmp_path):
     assert [r.x for r in back] == [3]
 
 
-def test_cargo_fact_reads_each_input_once(spark, sf0001):
-    from berthlake.operators.facts import cargo_fact_frame
+def test_cargo_fact_with_half_of_all_rows_under_one_id(spark, sf0001):
+    """Half of the cargo gets one id and a tenth none: rows as by definition, and no step that needs an id in one task."""
+    from berthlake.functions import parse_weight
+    from berthlake.operators.facts import attach_group_total, cargo_fact_frame, join_cargo_berthing, join_cargo_containers
     from berthlake.sources.tables import read_table
 
-    fact = cargo_fact_frame(*(read_table(spark, sf0001, t) for t in ("cargo_moves", "berthings", "container_lines")))
-    plan = fact._jdf.queryExecution().optimizedPlan().toString()
-    assert (plan.count("Relation ["), plan.count("Join ")) == (3, 2)
+    cargo, berthings, lines = (read_table(spark, sf0001, t) for t in ("cargo_moves", "berthings", "container_lines"))
+    share = F.pmod(F.xxhash64("id_carga"), F.lit(10))
+    cargo = cargo.withColumn("id_carga", F.when(share < 5, "heavy").when(share > 5, F.col("id_carga")))
+    lines = lines.union(spark.createDataFrame([("heavy", w, "8") for w in ("1,5", "2,25", "n/a")], lines.select(
+        "id_carga", "vl_peso_carga_conteinerizada", "cd_mercadoria_conteinerizada").schema).select(*lines.columns))
+    joined = join_cargo_berthing(cargo.select("id_carga", "id_atracacao"), berthings)
+    columns = ["id_carga", "id_atracacao", "cd_mercadoria_conteinerizada"]
+    totals = (join_cargo_containers(joined, lines).groupBy("id_carga")
+              .agg(F.sum(parse_weight("vl_peso_carga_conteinerizada")).alias("soma_peso_conteinerizada")))
+    wanted = join_cargo_containers(joined, lines).join(totals.where("id_carga is not null"), "id_carga", "left")
+    found = attach_group_total(joined, lines)
+    assert_same_rows(found.select(*columns, "soma_peso_conteinerizada").collect(),
+                     wanted.select(*columns, "soma_peso_conteinerizada").collect())
+    assert "Window" not in cargo_fact_frame(cargo, berthings, lines)._jdf.queryExecution().optimizedPlan().toString()
