@@ -58,7 +58,7 @@ def passes_luhn(digits: Column) -> Column:
 
 
 def personal_data(text: Column) -> Column:
-    """Spans of personal data in a text, by start, then kind: start, end, kind (place in ``KINDS``) and value."""
+    """Spans of personal data in a text, by start, then kind: start, kind (place in ``KINDS``), end and value."""
     digits = lambda v: F.regexp_replace(v, "[^0-9]", "")
     number = F.coalesce(text.rlike("[0-9]"), F.lit(False))
     forms = [
@@ -67,9 +67,9 @@ def personal_data(text: Column) -> Column:
         (number, CARD, lambda v: passes_luhn(digits(v))),
         (number & F.contains(text, F.lit("+")), PHONE, lambda v: F.length(digits(v)).between(10, 15)),
     ]
-    none = F.array().cast("array<struct<start:int,end:int,kind:int,value:string>>")
+    none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
     found = [F.when(possible, F.transform(F.filter(located(text, form), lambda s: ok(s.value)), lambda s: F.struct(
-        s.start.alias("start"), s.end.alias("end"), F.lit(k).alias("kind"), s.value.alias("value")))).otherwise(none)
+        s.start.alias("start"), F.lit(k).alias("kind"), s.end.alias("end"), s.value.alias("value")))).otherwise(none)
         for k, (possible, form, ok) in enumerate(forms)]
     return F.array_sort(F.concat(*found))
 
@@ -110,7 +110,7 @@ def _places(text: Column, words: Column, spans: Column, kind: int) -> Column:
     pattern = F.concat(F.lit(r"(?<!\p{L}\p{N}{0,20})(?:"), F.array_join(forms, "|"), F.lit(r")(?![\p{L}\p{N}])"))
     clear = lambda w: ~F.exists(spans, lambda s: (s.start < w.end) & (w.start < s.end))
     return F.when(F.size(forms) > 0, F.transform(F.filter(located(text, pattern), clear), lambda w: F.struct(
-        w.start.alias("start"), w.end.alias("end"), F.lit(kind).alias("kind"))))
+        w.start.alias("start"), F.lit(kind).alias("kind"), w.end.alias("end"))))
 
 
 def find_personal_data(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), min_docs: int = 3, generalise: float = 0.5,
@@ -126,12 +126,12 @@ def find_personal_data(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), min
     documents than chance explains.
 
     Result, a row per row of ``docs``: the columns ``keep``, then pii_spans, an
-    array of start, end (characters, end exclusive) and kind (place in
-    ``KINDS``), by start and kind. Null and empty texts have no spans; repeated
+    array of start, kind (place in ``KINDS``) and end (start and end in
+    characters, end exclusive), by start, then kind. Null and empty texts have no spans; repeated
     rows each get theirs.
     """
     lowered = lambda words: F.array_distinct(F.transform(words, F.lower))
-    same = [F.xxhash64("doc_id", "text").alias("key_a"), F.hash("text", "doc_id").alias("key_b")]
+    same = [F.xxhash64("doc_id", "text").alias("pii_key_a"), F.hash("text", "doc_id").alias("pii_key_b")]
     found = docs.select("text", personal_data(F.col("text")).alias("spans")).where(F.size("spans") > 0)
     holds = found.withColumn("row", F.monotonically_increasing_id()).select("row", "text", _entities(F.col("spans")).alias("entities"))
     holds = cut(holds.select("row", "entities", lowered(_words(F.col("text"))).alias("terms")))
@@ -152,12 +152,12 @@ def find_personal_data(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), min
     # So few words fit into every task, which spares dealing out all words of all documents.
     telling = F.broadcast(telling) if telling.count() <= 200_000 else telling
     terms = (docs.select(*same, F.explode(_words(F.col("text"))).alias("word")).withColumn("term", F.lower("word"))
-             .join(telling, "term").groupBy("key_a", "key_b").agg(F.collect_set(F.struct("word", "kind")).alias("terms")))
-    text, words, base = F.col("text"), F.col("terms"), F.col("base")
-    bare = F.transform(personal_data(text), lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind")))
-    none = F.array().cast("array<struct<start:int,end:int,kind:int>>")
+             .join(telling, "term").groupBy("pii_key_a", "pii_key_b").agg(F.collect_set(F.struct("word", "kind")).alias("pii_terms")))
+    text, words, base = F.col("text"), F.col("pii_terms"), F.col("pii_base")
+    bare = F.transform(personal_data(text), lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end")))
+    none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
     places = [F.coalesce(_places(text, words, base, KINDS.index(k)), none) for k in ("general", "remove")]
-    return (docs.select(*dict.fromkeys([*keep, "text"]), *same, bare.alias("base")).join(terms, ["key_a", "key_b"], "left")
+    return (docs.select(*dict.fromkeys([*keep, "text"]), *same, bare.alias("pii_base")).join(terms, ["pii_key_a", "pii_key_b"], "left")
             .select(*keep, F.array_sort(F.concat(base, *places)).alias("pii_spans")))
 
 

@@ -23,14 +23,14 @@ def expected(text):
     digits = lambda m: re.sub("[^0-9]", "", m[0])
     checks = [(EMAIL, lambda m: True), (IP, lambda m: all(int(p) <= 255 for p in m[0].split("."))),
               (CARD, lambda m: 14 <= len(digits(m)) <= 19 and luhn(digits(m))), (PHONE, lambda m: 10 <= len(digits(m)) <= 15)]
-    return sorted((m.start(), m.end(), k) for k, (form, ok) in enumerate(checks) for m in form.finditer(text or "") if ok(m))
+    return sorted((m.start(), k, m.end()) for k, (form, ok) in enumerate(checks) for m in form.finditer(text or "") if ok(m))
 
 
 def test_forms_of_personal_data(spark):
     rng = random.Random(7)
     # Made-up addresses and numbers, whole, broken and run together.
     parts = ["a.b@c.de", "x@y", "@", "@a.b", "1.2.3.4", "300.1.1.1", "001.02.3.255", "4111 1111 1111 1111", "4111-1111-1111-1112",
-             "79927398713", "+49 (30) 1234567", "+1", "123456789012345678901234", ".", "-", " ", "_", "é", "𝄞", "\n", "0" * 14, "+", "%"]
+             "79927398713", "+49 (30) 1234567", "+1", "123456789012345678901234", ".", "-", " ", "_", "é", "𝄞", "\n", "0" * 14, "+", "%", "1.2.3.4@host.com", "4111111111111111@host.com"]
     texts = [*ODD_TEXTS, "4" * 30000, "a" * 30000 + "@", "1 " * 9000] + ["".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(500)]
     frame = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, spans int").repartition(4)
     found = {r.doc_id: [tuple(s) for s in r.pii_spans if s.kind < 4] for r in find_personal_data(frame).collect()}
