@@ -5,8 +5,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from berthlake.llm import near_text
 from berthlake.llm.near_text import chunk_keys, near_copies
 from berthlake.llm.near_vectors import near_vectors
 
@@ -54,6 +56,28 @@ def test_documents_against_all_pairs(spark, block):
         i: (len(s), label[i], label[i] == i) for i, s in sets.items()}
 
 
+def test_an_id_with_two_texts_keeps_the_links_of_others(spark):
+    # Made-up texts: near copies 1 to 7, of which id 1 also has a longer text of its own.
+    words = [f"w{i}" for i in range(120)]
+    rows = [(i, " ".join([*words[:i * 15], "changed", *words[i * 15:]])) for i in range(1, 8)]
+    rows += [(1, " ".join(f"x{i}" for i in range(300))), (3, rows[2][1])]
+    found = [tuple(r) for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert {(i, c) for i, n, c, _ in found if n < 200} == {(i, 1) for i in range(1, 8)} and len(found) == len(rows)
+
+
+def test_pages_of_one_template_are_not_compared_by_their_texts(spark, monkeypatch):
+    # Made-up pages: a third of each comes from a template that all share.
+    rng = random.Random(8)
+    frame = " ".join(f"menu{i}" for i in range(80))
+    pages = [(i, frame + " " + " ".join(f"p{rng.randrange(10**9)}" for _ in range(90))) for i in range(2000)]
+    pages.append((2000, pages[7][1] + " more"))
+    monkeypatch.setattr(near_text, "BUCKET", 100)
+    monkeypatch.setattr(near_text, "_links", lambda *limits: lambda table: pa.table({"a": table["id"][:1], "b": table["id"][-1:]})
+                        if len(table) == 2 else 1 / 0)
+    found = near_copies(spark.createDataFrame(pages, "doc_id long, text string")).where("not kept").collect()
+    assert [tuple(r)[::2] for r in found] == [(2000, 7)]
+
+
 def test_keys_find_every_signature_within_the_distance():
     rng = np.random.default_rng(1)
     for errors in range(24):

@@ -29,3 +29,28 @@ def test_near_copies_from_four_fifths_on_are_dropped(spark):
 
 def test_run(spark, sf0001):
     assert corpus_pipeline.run(spark, sf0001).count() > 0
+
+
+def test_every_step_takes_odd_documents(spark, tmp_path):
+    """Made-up rows: no text, no id, repeats, a long text, and columns named like those that steps add."""
+    text = "The harbour master wrote down every ship that came in that day."
+    rows = [(1, None), (2, ""), (3, text), (3, text), (3, "Another text."), (None, text), (None, text), (4, "rope " * 40000)]
+    schema = "doc_id long, text string, n_words string, `toxic` int, spans string, component_id string, id int"
+    labels, benchmark = "doc_id long, quality int, toxic int", "item_id string, text string"
+    for given, left in ((rows, 7), ([], 0)):
+        folder = tmp_path / str(len(given))
+        spark.createDataFrame([(i, i % 2, i % 2) for i, _ in given if i], labels).write.parquet(f"{folder}/labels.parquet")
+        spark.createDataFrame([("b", "nothing like it")] if given else [], benchmark).write.parquet(f"{folder}/benchmark.parquet")
+        odd = spark.createDataFrame([(*r, "w", 7, "s", "c", 1) for r in given], schema)
+        for name, stage in corpus_pipeline.STAGES:
+            found = stage(spark, odd, str(folder))
+            if name == "packing":
+                assert {r.doc_id for r in found.collect()} == {i for i, _ in given}
+                continue
+            assert found.columns == odd.columns
+            if name == "near copies":
+                assert found.count() == left
+            elif name != "toxicity":
+                assert found.count() == len(given)
+            else:
+                found.collect()
