@@ -5,6 +5,11 @@ the step before kept, and the folder of tables; all but the last return
 documents with the columns they got. ``run`` writes each step's result to the
 shared work folder and reads it again, so a lost executor never costs more
 than one step.
+
+No step fails on empty tables, null or empty texts, very long ones, or extra
+columns, whatever their names. Documents without a text pass every step and
+give one piece of one token. Rows that repeat a document are judged alike, and
+the near-copy step keeps one of them; rows without a doc_id all stay.
 """
 
 from __future__ import annotations
@@ -38,9 +43,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """One document, that with the smallest id, of each group that shares 80 percent of its shingles or more.
 
     Signatures of such documents differ in over 29 places once in about 10^6 pairs.
+    Of rows with the same doc_id and text one stays.
     """
     copies = near_copies(docs, similarity=80, distance=29).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("doc_id")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(once.select(*docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
