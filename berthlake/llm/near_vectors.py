@@ -93,6 +93,28 @@ def in_crowds(vectors: np.ndarray, centres: np.ndarray, cosine: float) -> tuple[
     return home, np.concatenate(rows or none), np.concatenate(balls or none)
 
 
+@dataclass
+class Forest:
+    """How vectors of one length are dealt out: the centres of crowds, and trees for all vectors outside them."""
+
+    crowds: np.ndarray
+    trees: list[Tree]
+
+
+def grow_forest(sample: np.ndarray, total: int, cosine: float, trees: int, leaf: int, spill: float, seed: int) -> Forest:
+    """Fit the forest for ``total`` vectors to some of them."""
+    crowds = find_crowds(sample, cosine, max(3, leaf * len(sample) // (2 * total)))
+    alone = in_crowds(sample, crowds, cosine)[0] == len(crowds)
+    depth = max(0, int(np.ceil(np.log2(max(total * alone.mean(), 1) / leaf))))
+    rng = np.random.default_rng(seed)
+    return Forest(crowds, [grow_tree(sample[alone] if alone.any() else sample, depth, spill, rng) for _ in range(trees if depth else 1)])
+
+
+def one_leaf(length: int) -> Forest:
+    """The forest for so few vectors that all are compared with each other."""
+    return Forest(np.zeros((0, length)), [Tree(np.zeros((0, length)), np.zeros(0), np.zeros(0))])
+
+
 def _roots(close: np.ndarray) -> np.ndarray:
     """For every row of a symmetric matrix of links, the first row that links lead to."""
     root = np.full(len(close), -1)
@@ -145,57 +167,58 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, trees: int = 10, leaf:
     """Link vectors whose cosine, in double precision, is at least ``cosine``.
 
     ``vectors`` has an integer ``vec_id`` and ``embedding``, an array of numbers.
-    Vectors that are null, zero, hold null or non-finite components, or are not
-    of the most common length link with nothing. Other columns are left out.
+    Vectors that are null, zero, or hold null or non-finite components link with
+    nothing; others link only with vectors of their own length, as those of
+    another model. Other columns are left out.
 
     Result, a row per row of ``vectors``: vec_id, n_links (other rows linked
     directly), component_id (smallest vec_id reachable by links) and kept
     (whether it is this one). A row with a null id links with nothing.
 
-    Equal vectors count as one until the end. Crowds of half a ``leaf`` or more
-    and the trees' splits are found on about ``sample`` vectors, or a fiftieth
-    of all if that is more. Vectors in crowds are compared with all in reach;
-    the others are sent through the trees and every leaf is compared. A crowd or
-    leaf of over ``block`` vectors is compared in pairs of blocks.
+    Equal vectors count as one until the end. For each length, crowds and the
+    trees' splits are found on at most about ``sample`` vectors, whatever the
+    size of the table: crowds of half a ``leaf`` or more, but of no less than
+    three vectors of the sample. Vectors in crowds are compared with all in
+    reach; the others are sent through the trees and every leaf is compared. A
+    crowd or leaf of over ``block`` vectors is compared in pairs of blocks.
     """
     v = F.col("embedding")
     usable = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
     usable = F.coalesce(usable & F.col("vec_id").isNotNull(), F.lit(False))
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     good = vectors.where(usable)
-    length = good.groupBy(F.size(v).alias("n")).count().orderBy(F.desc("count"), "n").first()
-    length = length.n if length else 0
-    distinct = cut(good.where(F.size(v) == length).groupBy("embedding")
-                   .agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies")))
-    total = distinct.count()
-    sample = max(sample, total // 50)
-    some = distinct.select("embedding").sample(min(1.0, sample / max(total, 1)), seed).limit(2 * sample).toArrow()
-    fitted = _unit(some["embedding"], some.num_rows) if some.num_rows else np.ones((1, max(length, 1)))
-    crowds = find_crowds(fitted, cosine, max(3, leaf * len(fitted) // (2 * total))) if total > leaf else fitted[:0]
-    alone = in_crowds(fitted, crowds, cosine)[0] == len(crowds)
-    depth = max(0, int(np.ceil(np.log2(max(total * alone.mean(), 1) / leaf))))
-    fitted = fitted[alone] if alone.any() else fitted
-    rng = np.random.default_rng(seed)
-    forest = [grow_tree(fitted, depth, spill, rng) for _ in range(trees if depth else 1)]
+    distinct = cut(good.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies")))
+    forests = {}
+    for length, total in distinct.groupBy(F.size(v)).count().where(F.col("count") > leaf).collect():
+        some = (distinct.where(F.size(v) == length).select("embedding").sample(min(1.0, sample / total), seed)
+                .limit(2 * sample).toArrow())
+        if some.num_rows:
+            forests[length] = grow_forest(_unit(some["embedding"], some.num_rows), total, cosine, trees, leaf, spill, seed)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                unit = _unit(batch["embedding"], batch.num_rows)
-                home, row, ball = in_crowds(unit, crowds, cosine)
-                alone = np.flatnonzero(home == len(crowds))
-                for number, tree in enumerate([None, *forest], -1):
+            lengths = np.asarray(batch["embedding"].value_lengths())
+            for length in np.unique(lengths).tolist():
+                alike = batch.take(pa.array(np.flatnonzero(lengths == length)))
+                forest = forests.get(length) or one_leaf(length)
+                unit = _unit(alike["embedding"], alike.num_rows)
+                home, row, ball = in_crowds(unit, forest.crowds, cosine)
+                alone = np.flatnonzero(home == len(forest.crowds))
+                for number, tree in enumerate([None, *forest.trees], -1):
                     if tree:
                         row, ball = tree.leaves(unit[alone])
                         row = alone[row]
-                    own = batch.take(pa.array(row))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(row), number), pa.int32()), pa.array(ball),
-                                                      pa.array(home[row] == ball), *own.columns],
-                                                     ["tree", "leaf", "inside", *own.schema.names])
+                    own = alike.take(pa.array(row))
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.full(len(row), length), pa.int32()), pa.array(np.full(len(row), number), pa.int32()),
+                        pa.array(ball), pa.array(home[row] == ball), *own.columns],
+                        ["length", "tree", "leaf", "inside", *own.schema.names])
 
     kind = distinct.schema["embedding"].dataType.simpleString()
-    routed = distinct.mapInArrow(route, f"tree int, leaf long, inside boolean, embedding {kind}, first_id long, copies long")
-    sizes = routed.groupBy("tree", "leaf").agg(F.count(F.lit(1)).alias("rows"))
+    routed = distinct.mapInArrow(
+        route, f"length int, tree int, leaf long, inside boolean, embedding {kind}, first_id long, copies long")
+    place = ["length", "tree", "leaf"]
+    sizes = routed.groupBy(*place).agg(F.count(F.lit(1)).alias("rows"))
     pair = pa.struct([("id", pa.int64()), ("copies", pa.int64())])
 
     def compare(table: pa.Table) -> pa.Table:
@@ -231,8 +254,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, trees: int = 10, leaf:
         return pa.table({"id": ids[rows], "root": ids[label[rows]], "counted": counted[rows], "near": pa.ListArray.from_arrays(
             pa.array(np.r_[starts, len(b)], pa.int32()), partners)})
 
-    found = cut(in_block_pairs(routed.join(sizes, ["tree", "leaf"]), "first_id", F.col("rows"), block)
-                .groupBy("tree", "leaf", "block_a", "block_b")
+    found = cut(in_block_pairs(routed.join(sizes, place), "first_id", F.col("rows"), block)
+                .groupBy(*place, "block_a", "block_b")
                 .applyInArrow(compare, "id long, root long, counted long, near array<struct<id:long,copies:long>>"))
     linked = (found.select("id", "counted", "near").repartition("id").sortWithinPartitions("id")
               .mapInArrow(_count_partners, "first_id long, others long"))

@@ -127,6 +127,17 @@ def test_links_inside_a_large_group_of_near_vectors(spark):
     assert {found[i].component_id for i in range(0, len(rows), 3)} == {0}
 
 
+def test_every_length_of_vectors_is_compared(spark):
+    rng = np.random.default_rng(3)
+    rows = [v.tolist() for length, n in ((8, 300), (12, 120), (5, 2)) for v in rng.normal(size=(n, length))]
+    rows += [rows[0], rows[300], rows[420], [1.0, 2.0, 3.0]]
+    frame = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<float>").repartition(3)
+    found = {r.vec_id: tuple(r)[1:3] for r in near_vectors(frame, cosine=0.999, leaf=50).collect()}
+    copies = {422: 0, 423: 300, 424: 420}
+    assert len(found) == len(rows) and found[425] == (0, 425)
+    assert all(found[a] == found[b] == (1, b) for a, b in copies.items())
+
+
 def test_empty_tables(spark, odd_documents):
     assert near_copies(odd_documents.where("false")).count() == 0
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
