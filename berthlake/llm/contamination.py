@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, types as T
 
 from .words import NOT_ALNUM, Words, chunks, find_words
 
+#: Positions of benchmark words that are looked at together.
+PLACES = 1 << 20
+
 
 @dataclass
 class Windows:
@@ -72,41 +75,54 @@ class PositionalIndex:
         base = term * self.span
         return np.searchsorted(self.postings, base + low) < np.searchsorted(self.postings, base + high, "right")
 
-    def _listed(self, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All postings of each term: index into ``term``, and position."""
+    def occurring(self, w: Windows) -> np.ndarray:
+        """The windows whose words all stand somewhere in the documents."""
+        return np.flatnonzero(((w.rows < 0) | (self.count(np.maximum(w.rows, 0)) > 0)).all(1))
+
+    def _listed(self, window: np.ndarray, term: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each window with every posting of its term, about ``PLACES`` postings (or one list) at a time."""
         n = self.count(term)
-        which = np.repeat(np.arange(len(term)), n)
-        first = np.repeat(self.lists[term] - (np.cumsum(n) - n), n)
-        return which, self.position[first + np.arange(len(which))]
+        part = np.cumsum(n) // PLACES
+        for own in np.split(np.arange(len(term)), np.flatnonzero(np.diff(part)) + 1):
+            which = np.repeat(own, n[own])
+            first = np.repeat(self.lists[term[own]] - (np.cumsum(n[own]) - n[own]), n[own])
+            yield window[which], self.position[first + np.arange(len(which))]
 
     def phrases(self, w: Windows) -> tuple[np.ndarray, np.ndarray]:
         """Exact occurrences: window number and position of its first word."""
         counts = np.where(w.rows < 0, np.iinfo(np.int64).max, self.count(np.maximum(w.rows, 0)))
         order = np.argsort(counts, axis=1, kind="stable")
-        alive = np.flatnonzero(counts.min(1) > 0)
-        which, position = self._listed(w.rows[alive, order[alive, 0]])
-        window = alive[which]
-        start = position - order[window, 0]
-        for rank in range(1, w.rows.shape[1]):
-            place = order[window, rank]
-            term = w.rows[window, place]
-            fits = (term < 0) | self.stands(np.maximum(term, 0), start + place, start + place)
-            window, start = window[fits], start[fits]
-        ends = self.words.bounds[np.searchsorted(self.words.bounds, start, "right")] if len(start) else start
-        inside = (start >= 0) & (start + w.sizes[window] <= ends)
-        return window[inside], start[inside]
+        alive, found = self.occurring(w), [np.zeros((2, 0), np.int64)]
+        for window, position in self._listed(alive, w.rows[alive, order[alive, 0]]):
+            start = position - order[window, 0]
+            for rank in range(1, w.rows.shape[1]):
+                place = order[window, rank]
+                term = w.rows[window, place]
+                fits = (term < 0) | self.stands(np.maximum(term, 0), start + place, start + place)
+                window, start = window[fits], start[fits]
+            ends = self.words.bounds[np.searchsorted(self.words.bounds, start, "right")] if len(start) else start
+            inside = (start >= 0) & (start + w.sizes[window] <= ends)
+            found.append(np.stack([window[inside], start[inside]]))
+        return tuple(np.concatenate(found, axis=1))
 
     def near(self, w: Windows, slop: int) -> tuple[np.ndarray, np.ndarray]:
-        """Windows whose words all stand within ``slop`` words of their rarest one, in any order."""
-        window, position = self._listed(w.rows[np.arange(len(w.rows)), w.anchor])
-        text = np.searchsorted(self.words.bounds, position, "right")
-        low = np.maximum(position - slop, self.words.bounds[text - 1])
-        high = np.minimum(position + slop, self.words.bounds[np.minimum(text, len(self.words.bounds) - 1)] - 1)
-        for place in range(w.rows.shape[1]):
-            term = w.rows[window, place]
-            fits = (term < 0) | self.stands(np.maximum(term, 0), low, high)
-            window, position, low, high = window[fits], position[fits], low[fits], high[fits]
-        return window, position
+        """Windows whose words all stand within ``slop`` words of their rarest one, in any order.
+
+        Each comes with the first such position in every text that has one.
+        """
+        alive, found = self.occurring(w), [np.zeros((2, 0), np.int64)]
+        for window, position in self._listed(alive, w.rows[alive, w.anchor[alive]]):
+            text = np.searchsorted(self.words.bounds, position, "right")
+            low = np.maximum(position - slop, self.words.bounds[text - 1])
+            high = np.minimum(position + slop, self.words.bounds[np.minimum(text, len(self.words.bounds) - 1)] - 1)
+            for place in range(w.rows.shape[1]):
+                term = w.rows[window, place]
+                fits = (term < 0) | self.stands(np.maximum(term, 0), low, high)
+                window, position, text, low, high = (x[fits] for x in (window, position, text, low, high))
+            # A window's postings follow each other by position, so those in one text do too.
+            new = np.r_[True, (np.diff(window) != 0) | (np.diff(text) != 0)][:len(window)]
+            found.append(np.stack([window[new], position[new]]))
+        return tuple(np.concatenate(found, axis=1))
 
 
 def _lists(text: np.ndarray, values: np.ndarray, n: int, names: list[str]) -> list[list[str]]:

@@ -3,9 +3,13 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from berthlake.llm.contamination import find_benchmark
+from berthlake.llm import contamination
+from berthlake.llm.contamination import PositionalIndex, find_benchmark, make_windows
+from berthlake.llm.words import NOT_ALNUM, find_words
 
 from .conftest import ODD_TEXTS
 
@@ -45,6 +49,22 @@ def test_against_every_window(spark, block_words):
         assert set(r.bench_items) <= set(r.bench_near)
 
 
+def test_places_are_looked_at_in_parts(monkeypatch):
+    # Made-up arithmetic questions, and a text of nothing but numbers that holds some of them.
+    rng = random.Random(6)
+    items = [f"{rng.randrange(9)} plus {rng.randrange(9)} is {rng.randrange(9)}" for _ in range(200)]
+    texts = [" ".join(str(rng.randrange(9)) for _ in range(3000)), " ".join(items[:20]), "plus is " * 50]
+    windows = make_windows(list(range(len(items))), items, 13)
+    index = PositionalIndex(find_words(pa.array(texts), NOT_ALNUM, lower=True), windows.terms)
+    whole = index.phrases(windows), index.near(windows, 20)
+    monkeypatch.setattr(contamination, "PLACES", 100)
+    sizes = [len(position) for _, position in index._listed(np.arange(len(windows.rows)), windows.rows[:, 0])]
+    assert len(sizes) > 10 and max(sizes) < 1000
+    parts = index.phrases(windows), index.near(windows, 20)
+    assert all((a == b).all() for x, y in zip(whole, parts) for a, b in zip(x, y))
+    assert len(whole[0][0]) >= 20
+
+
 def test_shuffled_words_are_near(spark):
     item = "alpha beta gamma delta epsilon"
     docs = spark.createDataFrame([(1, "epsilon alpha so beta gamma delta"), (2, "alpha beta gamma delta"),
