@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from berthlake.functions import hours_between, month_number, parse_timestamp, to_int
 from berthlake.operators.facts import berthing_fact_frame
+from berthlake.operators.intervals import by_day, newly_covered
+from berthlake.operators.occupancy import berth_stays
 from berthlake.operators.stats import exact_percentiles
 
 DAY_SECONDS = 86_400
@@ -112,3 +114,31 @@ def commodity_month_weights(cargo_fact: DataFrame) -> DataFrame:
     total = lambda mixed: F.coalesce(F.sum(F.when((F.col("mixed") == mixed) & ~F.isnan("weight"), F.col("weight"))), F.lit(0.0))
     return cargoes.groupBy("cd_mercadoria", *period).agg(
         F.count("id_carga").alias("cargo_count"), total(False).alias("sole_net_weight"), total(True).alias("mixed_net_weight"))
+
+
+def berth_wait_causes(berthings: DataFrame) -> DataFrame:
+    """How long each call waited while other calls took its berth, and how long while the berth stood free.
+
+    Waits and stays meet by berth and UTC day, so a berth with a long history
+    isn't compared with all of it.
+    """
+    wait = ["id_atracacao", "id_berco", "arrival", "berthing"]
+    waits = (berthings.where(F.col("id_berco").isNotNull())
+             .select("id_atracacao", "id_berco", parse_timestamp("data_chegada").alias("arrival"),
+                     parse_timestamp("data_atracacao").alias("berthing"))
+             .where("berthing > arrival").dropDuplicates()
+             .withColumns({"a": F.unix_seconds("arrival"), "z": F.unix_seconds("berthing")}))
+    stays = by_day(berth_stays(berthings, "id_atracacao")).select(
+        F.col("id_berco").alias("berth"), F.col("day").alias("on"), F.col("id_atracacao").alias("other"),
+        F.col("a").alias("from"), F.col("z").alias("to"))
+    blocked = (by_day(waits)
+               .join(stays, (F.col("id_berco") == F.col("berth")) & (F.col("day") == F.col("on"))
+                     & ~F.col("id_atracacao").eqNullSafe(F.col("other")) & (F.col("from") < F.col("z")) & (F.col("to") > F.col("a")))
+               .select(*wait, "day", "other", F.greatest("a", "from").alias("a"), F.least("z", "to").alias("z")))
+    found = newly_covered(blocked, *wait, "day").select(*wait, "other", "seconds")
+    nothing = waits.select(*wait, F.lit(None).cast("string").alias("other"), F.lit(0).cast("long").alias("seconds"))
+    return (found.unionByName(nothing).groupBy(*wait)
+            .agg((F.sum("seconds") / 3600.0).alias("blocked_hours"), F.countDistinct("other").alias("blocking_calls"))
+            .withColumn("wait_hours", hours_between(F.col("berthing"), F.col("arrival")))
+            .select(*wait, "wait_hours", "blocked_hours", (F.col("wait_hours") - F.col("blocked_hours")).alias("free_hours"),
+                    "blocking_calls"))

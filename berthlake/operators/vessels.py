@@ -52,6 +52,35 @@ def vessel_port_calls(berthings: DataFrame) -> DataFrame:
         F.min("arrival").alias("first_arrival"), F.max("arrival").alias("last_arrival"))
 
 
+def _number(c: str) -> Column:
+    """A vessel's number without surrounding blanks; NULL where nothing is left."""
+    return F.nullif(F.trim(F.col(c)), F.lit(""))
+
+
+def identified_berthings(berthings: DataFrame) -> DataFrame:
+    """Every berthing with a ``vessel_id`` that also covers calls without an IMO number.
+
+    That is the IMO number, or else the only one that berthings with the same
+    captaincy number show, or else the captaincy number; NULL without either.
+    """
+    imo, captaincy = _number("numero_do_imo"), _number("numero_da_capitania")
+    shown = (berthings.select(captaincy.alias("captaincy"), imo.alias("imo")).where("captaincy IS NOT NULL")
+             .groupBy("captaincy").agg(F.min("imo").alias("only"), F.max("imo").alias("last")).where("only = last"))
+    vessel_id = F.coalesce(F.concat(F.lit("imo:"), F.coalesce(imo, F.col("only"))), F.concat(F.lit("capitania:"), captaincy))
+    return (berthings.join(shown, captaincy == F.col("captaincy"), "left")
+            .withColumn("vessel_id", vessel_id).select(*berthings.columns, "vessel_id"))
+
+
+def vessel_register(identified: DataFrame) -> DataFrame:
+    """Each vessel of ``identified_berthings``: captaincy numbers, calls, calls known only by these numbers, and arrivals."""
+    arrival = parse_timestamp("data_chegada")
+    return (identified.where(F.col("vessel_id").isNotNull()).groupBy("vessel_id")
+            .agg(F.array_sort(F.collect_set(_number("numero_da_capitania"))).alias("capitania_numbers"),
+                 F.countDistinct("id_atracacao").alias("calls"),
+                 F.countDistinct(F.when(_number("numero_do_imo").isNull(), F.col("id_atracacao"))).alias("inferred_calls"),
+                 F.min(arrival).alias("first_arrival"), F.max(arrival).alias("last_arrival")))
+
+
 def vessel_calls(berthings: DataFrame) -> DataFrame:
     """Distinct vessel calls with parsed arrival and the latest parsed departure of their id."""
     calls = (berthings.select(vessel().alias("numero_do_imo"), "id_atracacao", "porto_atracacao",

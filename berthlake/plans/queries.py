@@ -16,6 +16,7 @@ from berthlake.contracts import CONTRACTS
 from berthlake.plans import facts_jobs, lake_jobs, quality_jobs, refresh
 from berthlake.sources import archives, lake
 from berthlake.session import new_work_dir
+from berthlake.sources.versions import read_version, write_version
 from berthlake.sources.tables import TRUSTED_TABLES, read_table, table_glob
 from berthlake.streaming import jobs as streaming
 
@@ -161,6 +162,10 @@ def berth_month_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          _t(spark, tables_dir, "berth_occupancy"))
 
 
+def occupancy_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return occupancy.occupancy_reconciliation(_t(spark, tables_dir, "berth_occupancy"), _t(spark, tables_dir, "berthings"))
+
+
 # --- times -------------------------------------------------------------------
 
 def _bt(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -197,6 +202,10 @@ def berth_idle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calls.berth_idle_gaps(_t(spark, tables_dir, "berthings"))
 
 
+def berth_wait_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calls.berth_wait_causes(_t(spark, tables_dir, "berthings"))
+
+
 def vessel_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calls.vessel_turnaround(_t(spark, tables_dir, "berthings"))
 
@@ -224,6 +233,13 @@ def vessel_port_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vessels.vessel_port_calls(_t(spark, tables_dir, "berthings"))
 
 
+def vessel_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every berthing with a lasting vessel identity, then sum up each vessel."""
+    identified = vessels.identified_berthings(_t(spark, tables_dir, "berthings"))
+    version = write_version(identified, f"{new_work_dir(spark, 'lake')}/identified_berthings")
+    return vessels.vessel_register(read_version(spark, version))
+
+
 def vessel_itinerary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vessels.vessel_itinerary(_t(spark, tables_dir, "berthings"))
 
