@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from berthlake.operators import calls, facts, models, occupancy, quality, times, tonnage, vessels
 from berthlake.contracts import CONTRACTS
-from berthlake.plans import facts_jobs, lake_jobs, quality_jobs, refresh
+from berthlake.plans import facts_jobs, lake_jobs, lineage_jobs, quality_jobs, refresh, star_jobs
 from berthlake.sources import archives, lake
 from berthlake.session import new_work_dir
-from berthlake.sources.versions import read_version, write_version
 from berthlake.sources.tables import TRUSTED_TABLES, read_table, table_glob
+from berthlake.sources.versions import read_version, write_version
 from berthlake.streaming import jobs as streaming
 
 
@@ -47,6 +47,12 @@ def cargo_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   _t(spark, tables_dir, "container_lines"))
 
 
+def star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both facts written as a star schema; one row per dimension member with its rows in each fact."""
+    return star_jobs.write_star_schema({facts_jobs.BERTHING_FACT: berthing_fact(spark, tables_dir),
+                                        facts_jobs.CARGO_FACT: cargo_fact(spark, tables_dir)}, new_work_dir(spark, "lake"))
+
+
 def container_weight_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     cargo = _t(spark, tables_dir, "cargo_moves").select("id_carga", "id_atracacao")
     j2 = facts.join_cargo_berthing(cargo, _t(spark, tables_dir, "berthings"))
@@ -363,6 +369,17 @@ def archive_revision_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archives.revision_diff(_t(spark, tables_dir, "archive_deliveries"))
 
 
+def cargo_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every published version of each cargo row, with the downloads that brought and replaced it."""
+    return lineage_jobs.write_row_versions(_t(spark, tables_dir, "archive_deliveries"), "Carga",
+                                           f"{new_work_dir(spark, 'lake')}/cargo_history")
+
+
+def fact_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive rows behind each row of the cargo fact."""
+    return lineage_jobs.fact_provenance(_archives(spark, tables_dir))
+
+
 def build_trusted(spark: SparkSession, tables_dir: str) -> DataFrame:
     root, _ = _land(spark, tables_dir)
     return lake_jobs.build_trusted(spark, root)

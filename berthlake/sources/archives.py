@@ -285,6 +285,23 @@ def member_headers(rows: DataFrame) -> DataFrame:
     ).alias("column_names"))
 
 
+def named_rows(members: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """Data rows of ``routed_members`` with the wanted columns: ``archive_id, batch, row_no``, then one column per pair.
+
+    ``columns`` pairs a header with the name to give it. Headers match ignoring
+    case; those a member lacks are NULL. Each member is unzipped once.
+    """
+    source = ["archive_id", "member"]
+    head = _kept(member_headers(member_rows(members, header_only=True)))
+    lower = F.transform("column_names", F.lower)
+    places = F.array(*[F.array_position(lower, header.lower()).cast("int") for header, _ in columns])
+    known = members.select(*source, "batch").join(head.select(*source, places.alias("places")), source)
+    return (member_rows(members).where("row_no >= 1").join(F.broadcast(known), source)
+            .select("archive_id", "batch", "row_no", csv_fields("line", _max_width(head)).alias("fields"), "places")
+            .select("archive_id", "batch", "row_no", F.transform("places", lambda at: F.get("fields", at - 1)).alias("row"))
+            .select("archive_id", "batch", "row_no", *[F.col("row")[i].alias(name) for i, (_, name) in enumerate(columns)]))
+
+
 def revision_diff(archives: DataFrame) -> DataFrame:
     """What each further download of a batch changed against the one before it.
 
