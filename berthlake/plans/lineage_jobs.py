@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from berthlake.contracts import CONTRACTS
-from berthlake.operators.facts import attach_group_total, commodity_code, net_weight
 from berthlake.functions import parse_weight
+from berthlake.operators.facts import attach_group_total, commodity_code, net_weight
 from berthlake.session import work_root
 from berthlake.sources.archives import named_rows, routed_members
 from berthlake.sources.versions import read_version, write_version
@@ -30,7 +30,7 @@ def row_versions(archives: DataFrame, table: str) -> DataFrame:
     editions = (members.groupBy("batch", "archive_id").agg(F.max("fetched_at").alias("fetched_at"))
                 .select("batch", "archive_id", F.row_number().over(order).alias("edition"),
                         F.lead("archive_id").over(order).alias("next_archive")))
-    row = [name for _, name in columns]
+    row = CONTRACTS[table].names
     held = (named_rows(members, columns).groupBy("batch", "archive_id", *row).agg(F.count(F.lit(1)).alias("copies"))
             .join(F.broadcast(editions), ["batch", "archive_id"]))
     # Editions that follow each other with equal copies keep the same distance to their rank among these.

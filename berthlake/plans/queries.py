@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from berthlake.operators import calls, facts, models, occupancy, quality, times, tonnage, vessels
 from berthlake.contracts import CONTRACTS
-from berthlake.plans import facts_jobs, lake_jobs, lineage_jobs, quality_jobs, refresh, star_jobs
+from berthlake.plans import facts_jobs, gated_jobs, lake_jobs, lineage_jobs, quality_jobs, refresh, star_jobs
 from berthlake.sources import archives, lake
 from berthlake.session import new_work_dir
 from berthlake.sources.tables import TRUSTED_TABLES, read_table, table_glob
@@ -452,6 +452,12 @@ def full_refresh(spark: SparkSession, tables_dir: str, as_of: str = "2025-03-01"
         "in_window", F.coalesce(F.col("ano").isin(window), F.lit(False)))
 
 
+def gated_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check each delivery in turn and publish it whole or hold it back."""
+    return gated_jobs.gated_refresh(_t(spark, tables_dir, "archive_deliveries"), new_work_dir(spark, "lake"),
+                                    new_work_dir(spark, "staging"))
+
+
 def refresh_fact_years(spark: SparkSession, tables_dir: str, years: tuple[str, ...] = ("2024",)) -> DataFrame:
     """Build both facts, then rebuild only the listed years; rows per partition afterwards."""
     root = new_work_dir(spark, "lake")

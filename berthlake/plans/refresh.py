@@ -64,11 +64,16 @@ def full_refresh(archives: DataFrame, root: str, staging: str, as_of: str = "202
     return year_window(archives, as_of).select("year", "rank_in_window").distinct().orderBy(F.desc("year"))
 
 
-def refresh_facts(spark: SparkSession, root: str) -> None:
-    """Write each fact from the trusted tables, unless it was made from their current versions."""
+def refresh_facts(spark: SparkSession, root: str, where_possible: bool = False) -> None:
+    """Write each fact from the trusted tables, unless it was made from their current versions.
+
+    With ``where_possible``, a fact waits while a trusted table that it needs doesn't exist.
+    """
     versions = lake.trusted_versions(spark, root)
     for name, write, inputs in ((facts_jobs.BERTHING_FACT, facts_jobs.write_berthing_fact, ("Atracacao", "TemposAtracacao")),
                                 (facts_jobs.CARGO_FACT, facts_jobs.write_cargo_fact, ("Carga", "Atracacao", "Carga_Conteinerizada"))):
+        if where_possible and not versions.keys() >= set(inputs):
+            continue
         tables = [lake.read_trusted(spark, root, table, CONTRACTS[table].schema()) for table in inputs]
         made_from = ", ".join(versions[table].path.split("/trusted/")[-1] for table in inputs)
         written = current_version(spark, facts_jobs.fact_path(root, name))

@@ -19,6 +19,7 @@ from __future__ import annotations
 import sys
 import uuid
 import zipfile
+import zlib
 from io import BufferedReader, TextIOWrapper
 
 import pyarrow as pa
@@ -204,6 +205,43 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     return member_rows(landed_members(archives)).drop("row_no")
 
 
+def _failing(check):
+    """Executor function: the archives of those rows in which ``check`` meets corrupt, unsafe or undecodable content."""
+    def run(batches):
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                try:
+                    check(row)
+                except (zipfile.BadZipFile, zlib.error, EOFError, ValueError):
+                    found.append(row["archive_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["archive_id"])
+    return run
+
+
+def _check_directory(row: dict) -> None:
+    with _open_archive(row["location"]) as archive:
+        for name in archive.namelist():
+            check_member_name(name)
+
+
+def _check_text(row: dict) -> None:
+    with _open_archive(row["location"]) as archive, archive.open(archive.infolist()[row["at"]]) as member:
+        text = TextIOWrapper(member, encoding="utf-8", errors="strict", newline="")
+        while text.read(PIECE):
+            pass
+
+
+def unreadable_archives(archives: DataFrame) -> DataFrame:
+    """``archive_id`` of archives that can't land: corrupt, with an unsafe member name, or with text that isn't UTF-8."""
+    archives = located_archives(archives).select("archive_id", "location")
+    torn = _kept(archives.mapInArrow(_failing(_check_directory), "archive_id bigint"))
+    members = landed_members(archives.join(torn, "archive_id", "left_anti"))
+    garbled = (members.repartitionByRange(max(1, members.count()), "archive_id", "at")
+               .mapInArrow(_failing(_check_text), "archive_id bigint"))
+    return torn.union(garbled).distinct()
+
+
 def routed_members(archives: DataFrame) -> DataFrame:
     """``landed_members`` with the table and batch of each, and whether a later download replaces it.
 

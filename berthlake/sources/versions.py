@@ -49,7 +49,8 @@ def hadoop_path(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _load(spark: SparkSession, folder: str) -> Version:
+def load_version(spark: SparkSession, folder: str) -> Version:
+    """The finished version in a folder."""
     fs, path = hadoop_path(spark, f"{folder}/{VERSION_FILE}")
     stream = fs.open(path)
     try:
@@ -81,7 +82,7 @@ def current_versions(spark: SparkSession, tables: str) -> dict[str, Version]:
         table = folder.getParent().toString()
         newest[table] = max(newest.get(table, ""), folder.toString())
     with ThreadPoolExecutor(THREADS) as pool:
-        return dict(zip(newest, pool.map(lambda folder: _load(spark, folder), newest.values())))
+        return dict(zip(newest, pool.map(lambda folder: load_version(spark, folder), newest.values())))
 
 
 def current_version(spark: SparkSession, table: str) -> Version | None:
@@ -93,7 +94,7 @@ def current_version(spark: SparkSession, table: str) -> Version | None:
                       if s.isDirectory() and s.getPath().getName().startswith("v")), reverse=True)
     whole = (f for f in folders if fs.exists(hadoop_path(spark, f"{f}/{VERSION_FILE}")[1]))
     newest = next(whole, None)
-    return _load(spark, newest) if newest else None
+    return load_version(spark, newest) if newest else None
 
 
 def _next_folder(spark: SparkSession, table: str) -> str:
