@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from berthlake.llm import contamination
-from berthlake.llm.contamination import PositionalIndex, find_benchmark, make_windows
+from berthlake.llm.contamination import PositionalIndex, find_benchmark, make_windows, postings, write_index
 from berthlake.llm.words import NOT_ALNUM, find_words
 
 from .conftest import ODD_TEXTS
@@ -55,7 +55,8 @@ def test_places_are_looked_at_in_parts(monkeypatch):
     items = [f"{rng.randrange(9)} plus {rng.randrange(9)} is {rng.randrange(9)}" for _ in range(200)]
     texts = [" ".join(str(rng.randrange(9)) for _ in range(3000)), " ".join(items[:20]), "plus is " * 50]
     windows = make_windows(list(range(len(items))), items, 13)
-    index = PositionalIndex(find_words(pa.array(texts), NOT_ALNUM, lower=True), windows.terms)
+    words = find_words(pa.array(texts), NOT_ALNUM, lower=True)
+    index = PositionalIndex(words.bounds, windows.terms, *postings(words))
     whole = index.phrases(windows), index.near(windows, 20)
     monkeypatch.setattr(contamination, "PLACES", 100)
     sizes = [len(position) for _, position in index._listed(np.arange(len(windows.rows)), windows.rows[:, 0])]
@@ -75,6 +76,19 @@ def test_shuffled_words_are_near(spark):
     assert all(not r.bench_items for r in found.values())
 
 
+def test_one_index_answers_many_benchmarks(spark, tmp_path):
+    texts = ["one two three four", "Two, three! " * 40, "", None, "four three two one", "one two three four"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    path = str(tmp_path / "postings")
+    write_index(docs, path, segment_bytes=30)
+    stored = spark.read.parquet(path)
+    assert stored.select("segment").distinct().count() > 2
+    for item, expected in (("two three", {0: 2, 1: 80, 5: 2}), ("three two one", {4: 3}), ("five", {}), ("three four", {0: 2, 5: 2})):
+        bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+        found = {r.doc_id: r.bench_hit_words for r in find_benchmark(docs, bench, size=3, index=path).collect()}
+        assert found == {i: expected.get(i, 0) for i in range(len(texts))}, item
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
