@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from berthlake.functions import hours_between, month_number, parse_timestamp, to_int
+from berthlake.operators.components import connected, cut
 from berthlake.operators.stats import exact_percentiles
-from berthlake.session import work_root
 
 DAMPING = 0.85
 
@@ -124,12 +124,6 @@ def port_transition_counts(berthings: DataFrame) -> DataFrame:
     return counts.join(med, g, "left").select(*g, "transitions", "vessels", "median_gap_hours")
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Cut an iteration's lineage with a reliable checkpoint in the shared work folder."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def port_network_rank(berthings: DataFrame, tol: float = 1e-12, steps: int = 10) -> DataFrame:
     """Weighted PageRank of ports over the vessel-movement network.
 
@@ -139,19 +133,19 @@ def port_network_rank(berthings: DataFrame, tol: float = 1e-12, steps: int = 10)
     scaling the scores to a sum of 1 at the end. Scores are checkpointed every
     ``steps`` steps, until these change them by less than ``tol`` in all.
     """
-    edges = _cut(port_transition_counts(berthings).select("from_port", "to_port", "transitions"))
+    edges = cut(port_transition_counts(berthings).select("from_port", "to_port", "transitions"))
     out = edges.groupBy("from_port").agg(F.sum("transitions").alias("out"))
-    shares = _cut(edges.join(out, "from_port").select(F.col("from_port").alias("port"), F.col("to_port").alias("next"),
+    shares = cut(edges.join(out, "from_port").select(F.col("from_port").alias("port"), F.col("to_port").alias("next"),
                                                       (DAMPING * F.col("transitions") / F.col("out")).alias("share")))
     ports = edges.select(F.explode(F.array("from_port", "to_port")).alias("port")).distinct()
-    start = _cut(ports.select("port", (1 / F.count(F.lit(1)).over(Window.partitionBy())).alias("score")))
+    start = cut(ports.select("port", (1 / F.count(F.lit(1)).over(Window.partitionBy())).alias("score")))
     scores, change = start, tol
     while change >= tol:
         before = scores.withColumnRenamed("score", "before")
         for _ in range(steps):
             passed = scores.join(shares, "port").select(F.col("next").alias("port"), (F.col("score") * F.col("share")).alias("score"))
             scores = start.union(passed).groupBy("port").agg(F.sum("score").alias("score"))
-        scores = _cut(scores)
+        scores = cut(scores)
         change = scores.join(before, "port").agg(F.coalesce(F.sum(F.abs(F.col("score") - F.col("before"))), F.lit(0.0))).first()[0]
     rank = F.col("score") / F.sum("score").over(Window.partitionBy())
     return (scores.select(F.col("port").alias("porto_atracacao"), rank.alias("rank_value"))
@@ -161,23 +155,12 @@ def port_network_rank(berthings: DataFrame, tol: float = 1e-12, steps: int = 10)
 def port_network_components(berthings: DataFrame) -> DataFrame:
     """Connected components of the port network, named by their smallest port.
 
-    Label propagation over undirected edges: each port takes the smallest
-    label among itself and its neighbours until no label changes. The number
-    of rounds is bounded by the network's diameter.
+    Ports that no vessel links with another are components of their own. Long
+    chains of ports are halved in each step, so wide networks need few steps.
     """
     ports = berthings.select(F.col("porto_atracacao").alias("port")).where(F.col("port").isNotNull()).distinct()
-    steps = port_transitions(berthings).select("from_port", "to_port").distinct()
-    edges = _cut(steps.select(F.col("from_port").alias("a"), F.col("to_port").alias("b"))
-                 .union(steps.select(F.col("to_port").alias("a"), F.col("from_port").alias("b"))).distinct())
-    labels = _cut(ports.select("port", F.col("port").alias("label")))
-    while True:
-        offers = (labels.join(edges, labels.port == edges.a).select(F.col("b").alias("port"), "label")
-                  .unionByName(labels).groupBy("port").agg(F.min("label").alias("label")))
-        changed = (offers.alias("n").join(labels.alias("o"), "port")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = _cut(offers)
-        if changed == 0:
-            break
+    groups = connected(port_transitions(berthings).select(F.col("from_port").alias("a"), F.col("to_port").alias("b")))
+    labels = ports.join(groups, ports.port == groups.id, "left").select("port", F.coalesce("component", "port").alias("label"))
     size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(size, "label").select(F.col("port").alias("porto_atracacao"),
                                              F.col("label").alias("component"), "component_size")

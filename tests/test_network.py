@@ -34,3 +34,11 @@ def test_rank_with_dead_end_and_without_moves(spark):
     assert set(found) == {"A", "B"} and abs(found["A"] - a) < 1e-10 and abs(found["B"] - b) < 1e-10
     assert port_network_rank(calls.where("numero_do_imo = '2'")).collect() == []
     assert sorted(map(tuple, port_network_components(calls).collect())) == [("A", "A", 2), ("B", "A", 2), ("C", "C", 1)]
+
+
+def test_long_chain_is_one_component(spark):
+    from berthlake.operators.components import connected
+    chain = [(f"p{i:03}", f"p{i + 1:03}") for i in range(0, 40)]
+    edges = spark.createDataFrame(chain + [("x", "y"), ("y", "x"), ("z", "z"), ("x", "y")], "a string, b string")
+    found = {r.id: r.component for r in connected(edges).collect()}
+    assert found == {f"p{i:03}": "p000" for i in range(41)} | {"x": "x", "y": "x"}
