@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from .groups import cut
+from berthlake.operators.components import cut
 
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
 

@@ -7,7 +7,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from .groups import cut
+from berthlake.operators.components import cut
+
 from .tokens import token_table
 from .words import chunks
 

@@ -16,7 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from .groups import connected, cut, in_block_pairs, smaller_owners
+from berthlake.operators.components import connected, cut
+
+from .groups import in_block_pairs, smaller_owners
 from .tokens import ranges
 from .words import chunks, find_words, mix, sequence_hash
 

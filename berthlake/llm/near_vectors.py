@@ -19,7 +19,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from .groups import connected, cut, in_block_pairs
+from berthlake.operators.components import connected, cut
+
+from .groups import in_block_pairs
 
 
 @dataclass

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from .groups import cut
+from berthlake.operators.components import cut
+
 from .quotients import CountedKeys, gather, merge, pack, spread, unpack
 from .words import chunks, find_words, mix
 

@@ -17,7 +17,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from .groups import cut
+from berthlake.operators.components import cut
 
 # Forms of personal data. Possessive quantifiers and the guards before a form
 # keep long runs of similar characters from being tried at each of their places.

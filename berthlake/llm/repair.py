@@ -23,7 +23,7 @@ from os.path import commonprefix
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from .groups import cut
+from berthlake.operators.components import cut
 
 REROLE, INSERT, DELETE, BROKEN_OFF = 2, 2, 3, 1
 #: What the turns so far end in: nothing, a system, a user or an assistant turn.

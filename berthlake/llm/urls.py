@@ -6,7 +6,8 @@ import string
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from .groups import cut
+from berthlake.operators.components import cut
+
 
 #: Levels of a template tree; what follows in longer paths counts as part of the last segment.
 LEVELS = 4
