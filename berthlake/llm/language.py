@@ -101,7 +101,9 @@ def learn_languages(texts: DataFrame, rare: float = 1e-5, minor: float = 0.1) ->
 
     counts = (texts.where("text is not null and lang is not null").select("lang", "text")
               .mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    shares = counts.select("lang", "gram", (F.col("n") / F.sum("n").over(Window.partitionBy("lang"))).alias("share"))
+    # Summed before the shuffle: a window would bring all n-grams of a language into one task.
+    sizes = counts.groupBy("lang").agg(F.sum("n").alias("size"))
+    shares = counts.join(sizes, "lang").select("lang", "gram", (F.col("n") / F.col("size")).alias("share"))
     known = (shares.where(F.col("share") >= rare)
              .withColumn("most", F.max("share").over(Window.partitionBy("gram")))
              .where(F.col("share") >= minor * F.col("most")).select("lang", "gram").toArrow())
