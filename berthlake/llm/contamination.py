@@ -18,12 +18,12 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from berthlake.session import new_work_dir
 
 from .tokens import ranges
-from .words import NOT_ALNUM, Words, chunks, find_words
+from .words import NOT_ALNUM, Words, chunks, count_words, find_words
 
 #: Positions of benchmark words that are looked at together.
 PLACES = 1 << 20
@@ -31,8 +31,6 @@ PLACES = 1 << 20
 TEXTS = 0
 #: Columns of the stored index: positions as differences (32-bit), and for TEXTS each text's word count and key.
 INDEX = "segment long, term long, positions binary, texts binary"
-#: Characters that ``NOT_ALNUM`` keeps out of words.
-BETWEEN = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
 
 @dataclass
@@ -191,9 +189,10 @@ def text_key(text: str) -> Column:
     return F.unhex(F.md5(text))
 
 
-def count_words(text: str) -> Column:
-    """Words of a text, which are cut down to a character each instead of being listed."""
-    return F.length(F.regexp_replace(text, f"([^{BETWEEN}])[^{BETWEEN}]*|[{BETWEEN}]+", "$1"))
+@F.arrow_udf(T.LongType())
+def word_counts(texts: pa.Array) -> pa.Array:
+    """Words of each text; null has none."""
+    return pa.array(count_words(texts, NOT_ALNUM))
 
 
 def write_index(docs: DataFrame, path: str, segment_bytes: int = 4 << 20) -> None:
@@ -302,7 +301,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, ...]
     stored = spark.read.schema(INDEX).parquet(index)
     found = [_search(stored, make_windows(*block, size), slop) for block in _blocks(benchmark, block_words)]
     own = docs.select(*keep, text_key("text").alias("bench_key"),
-                      F.coalesce(count_words("text"), F.lit(0)).cast("long").alias("bench_words"))
+                      word_counts("text").alias("bench_words"))
     none = {"bench_hits": "array<long>", "bench_hit_words": "long", "bench_items": "array<string>", "bench_near": "array<string>"}
     if not found:
         return own.select(*keep, "bench_words", *(

@@ -113,6 +113,20 @@ def _hashes(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix(out + (end - start).astype(np.uint64))
 
 
+def count_words(texts: pa.Array, separators: np.ndarray = SPACES) -> np.ndarray:
+    """How many words ``find_words`` finds in each text, at most about a megabyte of texts at a time."""
+    counts = [np.zeros(0, np.int64)]
+    for chunk in chunks(iter([pa.RecordBatch.from_arrays([texts], ["text"])])):
+        raw, bounds = text_bytes(chunk["text"])
+        word = ~separators[raw]
+        first = word.copy()
+        first[1:] &= ~word[:-1]
+        head = bounds[:-1][bounds[1:] > bounds[:-1]]
+        first[head] = word[head]
+        counts.append(np.diff(np.searchsorted(np.flatnonzero(first), bounds)))
+    return np.concatenate(counts)
+
+
 def find_words(texts: pa.Array, separators: np.ndarray = SPACES, lower: bool = False) -> Words:
     """Split texts into words, the longest runs of bytes that are not separators."""
     raw, bounds = text_bytes(texts)

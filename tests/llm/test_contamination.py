@@ -9,7 +9,7 @@ import pytest
 
 from berthlake.llm import contamination
 from berthlake.llm.contamination import PositionalIndex, find_benchmark, make_windows, postings, write_index
-from berthlake.llm.words import NOT_ALNUM, find_words
+from berthlake.llm.words import NOT_ALNUM, count_words, find_words
 
 from .conftest import ODD_TEXTS
 
@@ -76,6 +76,12 @@ def test_shuffled_words_are_near(spark):
     assert all(not r.bench_items for r in found.values())
 
 
+def test_counted_words_are_those_found():
+    texts = pa.array([*(t for t in ODD_TEXTS), None, "", "a", " a", "a ", ",;", "éa-b" * 9])
+    assert count_words(texts, NOT_ALNUM).tolist() == [len(words(t)) for t in texts.to_pylist()]
+    assert count_words(texts[3:6], NOT_ALNUM).tolist() == [len(words(t)) for t in texts[3:6].to_pylist()]
+
+
 def test_one_index_answers_many_benchmarks(spark, tmp_path):
     texts = ["one two three four", "Two, three! " * 40, "", None, "four three two one", "one two three four"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
