@@ -77,7 +77,8 @@ def regional_call_report(berthings: DataFrame, times: DataFrame) -> DataFrame:
     """Monthly calls, mean waiting and mean berthed hours per state, region and country, beside the year before.
 
     A call counts once, and so does each distinct duration of a call, however
-    often its rows repeat.
+    often its rows repeat. Only calls with several different rows have to be
+    searched for repeats; all others are summed as they are.
     """
     rows = (berthing_fact_frame(berthings, times)
             .select("id_atracacao", "sguf", "regiao_geografica", to_int("ano").alias("year"), month_number("mes").alias("month"),
@@ -86,15 +87,22 @@ def regional_call_report(berthings: DataFrame, times: DataFrame) -> DataFrame:
     place = lambda level, name: F.struct(F.lit(level).alias("level"), name.alias("place"))
     figure = lambda name, value: F.struct(F.lit(name).alias("name"), value.cast("double").alias("value"))
     key = ["level", "place", "year", "month"]
-    figures = (rows
-               .withColumn("p", F.explode(F.array(place("state", F.col("sguf")), place("region", F.col("regiao_geografica")),
-                                                  place("country", F.lit("all")))))
-               .withColumn("f", F.explode(F.array(figure("call", F.lit(None)), figure("wait", F.col("tespera_atracacao")),
-                                                  figure("berthed", F.col("tatracado")))))
-               .select("p.*", "year", "month", "id_atracacao", "f.*").dropDuplicates())
-    mean = lambda name: F.avg(F.when((F.col("name") == name) & ~F.isnan("value"), F.col("value")))
-    monthly = figures.groupBy(*key).agg(F.count(F.when(F.col("name") == "call", F.col("id_atracacao"))).alias("calls"),
-                                        mean("wait").alias("mean_wait_hours"), mean("berthed").alias("mean_berthed_hours"))
+    placed = (rows.withColumn("alone", F.count(F.lit(1)).over(Window.partitionBy("id_atracacao")) == 1)
+              .withColumn("p", F.explode(F.array(place("state", F.col("sguf")), place("region", F.col("regiao_geografica")),
+                                                 place("country", F.lit("all"))))))
+    repeated = (placed.where("not alone")
+                .withColumn("f", F.explode(F.array(figure("call", F.lit(None)), figure("wait", F.col("tespera_atracacao")),
+                                                   figure("berthed", F.col("tatracado")))))
+                .select("p.*", "year", "month", "id_atracacao", "f.*").dropDuplicates())
+    value_of = lambda name: F.when(F.col("name") == name, F.col("value"))
+    counted = (placed.where("alone").select("p.*", "year", "month", F.col("id_atracacao").alias("call"),
+                                            F.col("tespera_atracacao").cast("double").alias("wait"),
+                                            F.col("tatracado").cast("double").alias("berthed"))
+               .unionByName(repeated.select(*key, F.when(F.col("name") == "call", F.col("id_atracacao")).alias("call"),
+                                            value_of("wait").alias("wait"), value_of("berthed").alias("berthed"))))
+    mean = lambda name: F.avg(F.when(~F.isnan(name), F.col(name)))
+    monthly = counted.groupBy(*key).agg(F.count("call").alias("calls"), mean("wait").alias("mean_wait_hours"),
+                                        mean("berthed").alias("mean_berthed_hours"))
     year_before = Window.partitionBy("level", "place", "month").orderBy("year").rangeBetween(-1, -1)
     return monthly.select("*", F.first("calls").over(year_before).alias("calls_prev_year"),
                           F.first("mean_wait_hours").over(year_before).alias("mean_wait_prev_year"),

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from berthlake.operators import calls
+from berthlake.operators import calls, facts
 from berthlake.plans.refresh import complete_years
 
 
@@ -23,5 +23,21 @@ def test_mixed_cargo_weighs_apart(spark):
     assert got == {"a": (2, 5.0, 7.0), "b": (1, 0.0, 7.0), None: (1, 0.0, 0.0)}
 
 
+def optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_region_counts_each_call_and_duration_once(spark):
+    """Call 1 has rows in two states and two waits; only such calls are searched for repeats."""
+    berthings = spark.createDataFrame([(i, s, "SE", "2024", "jan", *[None] * 5) for i, s in (("1", "SP"), ("1", "RJ"), ("2", "SP"), ("2", "SP"))],
+                                      ", ".join(f"{c} string" for c in ["id_atracacao", "sguf", "regiao_geografica", "ano", "mes", *facts.MILESTONES]))
+    times = spark.createDataFrame([(i, *[w if d == "tespera_atracacao" else "1" for d in facts.DURATIONS]) for i, w in (("1", "2"), ("1", "4"), ("2", "6"))],
+                                  ", ".join(f"{c} string" for c in ["id_atracacao", *facts.DURATIONS]))
+    report = calls.regional_call_report(berthings, times)
+    assert {(r.level, r.place): (r.calls, r.mean_wait_hours, r.mean_berthed_hours) for r in report.collect()} == {
+        ("state", "SP"): (2, 4.0, 1.0), ("state", "RJ"): (1, 3.0, 1.0), ("region", "SE"): (2, 4.0, 1.0), ("country", "all"): (2, 4.0, 1.0)}
+    assert "Filter NOT (" in optimized(report)
+
+
 def test_years_before_a_date():
     assert complete_years("2025-03-01") == [2024, 2023, 2022]
