@@ -128,7 +128,8 @@ def berth_wait_causes(berthings: DataFrame) -> DataFrame:
     """How long each call waited while other calls took its berth, and how long while the berth stood free.
 
     Waits and stays meet by berth and UTC day, so a berth with a long history
-    isn't compared with all of it.
+    isn't compared with all of it. A pair that shares several days counts on
+    the first of them.
     """
     wait = ["id_atracacao", "id_berco", "arrival", "berthing"]
     waits = (berthings.where(F.col("id_berco").isNotNull())
@@ -136,16 +137,17 @@ def berth_wait_causes(berthings: DataFrame) -> DataFrame:
                      parse_timestamp("data_atracacao").alias("berthing"))
              .where("berthing > arrival").dropDuplicates()
              .withColumns({"a": F.unix_seconds("arrival"), "z": F.unix_seconds("berthing")}))
-    stays = by_day(berth_stays(berthings, "id_atracacao")).select(
-        F.col("id_berco").alias("berth"), F.col("day").alias("on"), F.col("id_atracacao").alias("other"),
-        F.col("a").alias("from"), F.col("z").alias("to"))
-    blocked = (by_day(waits)
+    on_days = lambda df, *columns: by_day(df.withColumns({"first": F.col("a"), "last": F.col("z")})).select(*columns, "day", "first", "last")
+    stays = on_days(berth_stays(berthings, "id_atracacao"), "id_berco", "id_atracacao").toDF("berth", "other", "on", "from", "to")
+    start = F.greatest("first", "from")
+    blocked = (on_days(waits, *wait)
                .join(stays, (F.col("id_berco") == F.col("berth")) & (F.col("day") == F.col("on"))
-                     & ~F.col("id_atracacao").eqNullSafe(F.col("other")) & (F.col("from") < F.col("z")) & (F.col("to") > F.col("a")))
-               .select(*wait, "day", "other", F.greatest("a", "from").alias("a"), F.least("z", "to").alias("z")))
-    found = newly_covered(blocked, *wait, "day").select(*wait, "other", "seconds")
-    nothing = waits.select(*wait, F.lit(None).cast("string").alias("other"), F.lit(0).cast("long").alias("seconds"))
-    return (found.unionByName(nothing).groupBy(*wait)
+                     & ~F.col("id_atracacao").eqNullSafe(F.col("other")) & (F.col("from") < F.col("last")) & (F.col("to") > F.col("first"))
+                     & (F.unix_date("day") == F.floor(start / DAY_SECONDS)))
+               .select(*wait, "other", start.alias("a"), F.least("last", "to").alias("z")))
+    none = F.lit(None).cast("long")
+    nothing = waits.select(*wait, F.lit(None).cast("string").alias("other"), none.alias("a"), none.alias("z"))
+    return (newly_covered(blocked.unionByName(nothing), *wait).groupBy(*wait)
             .agg((F.sum("seconds") / 3600.0).alias("blocked_hours"), F.countDistinct("other").alias("blocking_calls"))
             .withColumn("wait_hours", hours_between(F.col("berthing"), F.col("arrival")))
             .select(*wait, "wait_hours", "blocked_hours", (F.col("wait_hours") - F.col("blocked_hours")).alias("free_hours"),

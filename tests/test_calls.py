@@ -39,5 +39,17 @@ def test_region_counts_each_call_and_duration_once(spark):
     assert "Filter NOT (" in optimized(report)
 
 
+def test_wait_of_several_days_meets_each_stay_once(spark):
+    """Calls a and b overlap in the berth while w waits for three days; rows aren't kept apart by day."""
+    rows = [("w", "B", "01/01/2024 12:00:00", "04/01/2024 12:00:00", "05/01/2024 00:00:00"),
+            ("a", "B", None, "31/12/2023 00:00:00", "03/01/2024 00:00:00"), ("b", "B", None, "02/01/2024 00:00:00", "03/01/2024 12:00:00"),
+            ("b", "B", None, "04/01/2024 00:00:00", "04/01/2024 06:00:00"), ("c", "C", None, "01/01/2024 00:00:00", "05/01/2024 00:00:00")]
+    df = spark.createDataFrame(rows, "id_atracacao string, id_berco string, data_chegada string, data_atracacao string, data_desatracacao string")
+    causes = calls.berth_wait_causes(df)
+    assert [tuple(r)[:2] + tuple(r)[4:] for r in causes.collect()] == [("w", "B", 72.0, 54.0, 18.0, 2)]
+    windows = [line for line in optimized(causes).splitlines() if "Window [" in line]
+    assert windows and not any("day#" in line for line in windows)
+
+
 def test_years_before_a_date():
     assert complete_years("2025-03-01") == [2024, 2023, 2022]
