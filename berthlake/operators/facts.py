@@ -8,6 +8,8 @@ over the fact over-counts; this is the published fact's definition and is kept.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +59,35 @@ def net_weight(packaging: Column, line_total: Column, gross: Column) -> Column:
     return F.when(is_containerised(packaging), line_total).otherwise(gross)
 
 
+# --- copied columns ----------------------------------------------------------
+
+def fold_columns(df: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns ``keep``, and all others, which are text, as one JSON array in ``_folded``.
+
+    A shuffled row takes at least 16 bytes for each text column, however short.
+    Rows that are shuffled several times before anything needs their other
+    columns are about half as large with these in one text.
+    """
+    return df.select(*keep, F.to_json(F.array(*[c for c in df.columns if c not in keep])).alias("_folded"))
+
+
+def unfold_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` that ``fold_columns`` put together, named in the same order, in place of ``_folded``."""
+    texts = df.withColumn("_folded", F.from_json("_folded", "array<string>"))
+    return texts.withColumns({c: F.col("_folded")[i] for i, c in enumerate(columns)}).drop("_folded")
+
+
+def joined_whole(df: DataFrame, keep: list[str], join: Callable[[DataFrame], DataFrame], together: Sequence[str]) -> DataFrame:
+    """``join(df)``, with rows that have the same values of the columns ``together`` brought together for a partitioned write.
+
+    All columns but ``keep`` travel folded. Without ``together`` they don't, so
+    that a report which needs only some of them reads no others.
+    """
+    if not together:
+        return join(df)
+    return unfold_columns(join(fold_columns(df, keep)).hint("rebalance", *together), [c for c in df.columns if c not in keep])
+
+
 # --- joins -----------------------------------------------------------------
 
 def join_berthing_times(berthings: DataFrame, times: DataFrame) -> DataFrame:
@@ -115,18 +146,29 @@ def attach_group_total(cargo_berthing: DataFrame, lines: DataFrame) -> DataFrame
 
 # --- facts -----------------------------------------------------------------
 
-def berthing_fact_frame(berthings: DataFrame, times: DataFrame) -> DataFrame:
-    """Typed berthing fact, 34 columns, one row per berthing/durations pair."""
-    joined = join_berthing_times(drop_location_columns(berthings), times)
-    typed = joined.withColumns({**{m: parse_timestamp(m) for m in MILESTONES},
-                                **{d: parse_duration(d) for d in DURATIONS}})
+def berthing_fact_frame(berthings: DataFrame, times: DataFrame, together: Sequence[str] = ()) -> DataFrame:
+    """Typed berthing fact, 34 columns, one row per berthing/durations pair.
+
+    Rows with the same values of the columns ``together`` (of ``ano`` and
+    ``mes``) are brought together for a partitioned write.
+    """
+    slim = drop_location_columns(berthings)
+    joined = joined_whole(slim, ["id_atracacao", "ano", "mes"], lambda df: join_berthing_times(df, times), together)
+    columns = [c for c in slim.columns + times.columns if c != "id_atracacao"]
+    typed = joined.select("id_atracacao", *columns).withColumns({**{m: parse_timestamp(m) for m in MILESTONES},
+                                                                 **{d: parse_duration(d) for d in DURATIONS}})
     return period_columns(typed)
 
 
-def cargo_fact_frame(cargo: DataFrame, berthings: DataFrame, lines: DataFrame) -> DataFrame:
-    """Typed cargo fact, 34 columns, one row per cargo/berthing/container-line match."""
+def cargo_fact_frame(cargo: DataFrame, berthings: DataFrame, lines: DataFrame, together: Sequence[str] = ()) -> DataFrame:
+    """Typed cargo fact, 34 columns, one row per cargo/berthing/container-line match.
+
+    Rows with the same values of the columns ``together`` (of ``ano`` and
+    ``mes``) are brought together for a partitioned write.
+    """
     cargo_cols = cargo.columns
-    j3 = attach_group_total(join_cargo_berthing(cargo, berthings), lines)
+    j3 = joined_whole(cargo, ["id_carga", "id_atracacao"],
+                      lambda df: attach_group_total(join_cargo_berthing(df, berthings), lines), together)
     packaging = F.col("carga_geral_acondicionamento")
     gross = parse_weight("vl_peso_carga_bruta")
     out = []

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from berthlake.operators.facts import berthing_fact_frame, cargo_fact_frame
-from berthlake.sources.lake import business_dir, read_written_fact, replace_fact_years, write_fact
+from berthlake.sources.lake import PERIOD, business_dir, read_written_fact, replace_fact_years, write_fact
 
 BERTHING_FACT = "atracacao_fato"
 CARGO_FACT = "carga_fato"
@@ -19,8 +19,8 @@ def fact_path(root: str, name: str) -> str:
 
 def write_berthing_fact(berthings: DataFrame, times: DataFrame, root: str, made_from: str = "") -> DataFrame:
     """Build ``atracacao_fato``, replace it under ``root`` and return it as stored."""
-    df = berthing_fact_frame(berthings, times)
-    write_fact(df, fact_path(root, BERTHING_FACT), made_from)
+    df = berthing_fact_frame(berthings, times, PERIOD)
+    write_fact(df, fact_path(root, BERTHING_FACT), made_from, together=True)
     return read_written_fact(df.sparkSession, fact_path(root, BERTHING_FACT), df.schema)
 
 
@@ -30,8 +30,8 @@ def write_cargo_fact(cargo: DataFrame, berthings: DataFrame, lines: DataFrame, r
     Cargo without a berthing has NULL ``ano`` and ``mes`` and is stored in the
     NULL partition.
     """
-    df = cargo_fact_frame(cargo, berthings, lines)
-    write_fact(df, fact_path(root, CARGO_FACT), made_from)
+    df = cargo_fact_frame(cargo, berthings, lines, PERIOD)
+    write_fact(df, fact_path(root, CARGO_FACT), made_from, together=True)
     return read_written_fact(df.sparkSession, fact_path(root, CARGO_FACT), df.schema)
 
 
@@ -60,5 +60,5 @@ def refresh_fact_years(berthings: DataFrame, times: DataFrame, cargo: DataFrame,
     their partitions replaced, months that no longer have rows included;
     every other partition stays as it is.
     """
-    replace_fact_years(berthing_fact_frame(berthings, times), fact_path(root, BERTHING_FACT), years)
-    replace_fact_years(cargo_fact_frame(cargo, berthings, lines), fact_path(root, CARGO_FACT), years)
+    replace_fact_years(berthing_fact_frame(berthings, times, PERIOD), fact_path(root, BERTHING_FACT), years, together=True)
+    replace_fact_years(cargo_fact_frame(cargo, berthings, lines, PERIOD), fact_path(root, CARGO_FACT), years, together=True)

@@ -98,20 +98,21 @@ def read_trusted(spark: SparkSession, root: str, table: str, schema: T.StructTyp
     return read_version(spark, require_version(spark, trusted_path(root, table)), schema)
 
 
-def write_fact(df: DataFrame, path: str, made_from: str = "") -> Version:
+def write_fact(df: DataFrame, path: str, made_from: str = "", together: bool = False) -> Version:
     """Replace a whole fact, partitioned by year and month.
 
-    Rows are rebalanced by the partition columns first, so each month is written
-    by a few large files instead of one small file per task, while adaptive
-    execution still splits a month that is much larger than the others.
+    Rows are rebalanced by the partition columns first, unless they are
+    ``together`` already, so each month is written by a few large files instead
+    of one small file per task, while adaptive execution still splits a month
+    that is much larger than the others.
     """
-    return write_version(df.hint("rebalance", *PERIOD), path, made_from, PERIOD)
+    return write_version(df if together else df.hint("rebalance", *PERIOD), path, made_from, PERIOD)
 
 
-def replace_fact_years(df: DataFrame, path: str, years: list[str]) -> Version:
+def replace_fact_years(df: DataFrame, path: str, years: list[str], together: bool = False) -> Version:
     """Replace the rows of the listed years of a fact by those in ``df``; all other rows, without a year too, stay."""
     rows = df.where(df[PERIOD[0]].isin(*years))
-    return write_version(rows.hint("rebalance", *PERIOD), path, partition_by=PERIOD, replaces=years)
+    return write_version(rows if together else rows.hint("rebalance", *PERIOD), path, partition_by=PERIOD, replaces=years)
 
 
 def read_written_fact(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -94,3 +94,20 @@ def test_cargo_fact_with_half_of_all_rows_under_one_id(spark, sf0001):
     assert_same_rows(found.select(*columns, "soma_peso_conteinerizada").collect(),
                      wanted.select(*columns, "soma_peso_conteinerizada").collect())
     assert "Window" not in cargo_fact_frame(cargo, berthings, lines)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_copied_columns_travel_as_one_text(spark):
+    """Texts made up for the test come back unchanged, and no shuffle of a fact to be written has a column for each."""
+    texts = [None, "", "null", ' a"b\\,[] ', "x\r\ny\t\x00\x1f", "é😀"]
+    columns = [f"c{i}" for i in range(len(texts))]
+    strings = lambda names: ", ".join(f"{c} string" for c in names)
+    cargo = spark.createDataFrame([("10", "1", "OWN", "Solta", "1,5", *texts), ("11", "9", "OWN", "Conteinerizada", "2", *texts[::-1])],
+                                  strings([*CARGO_COLS, *columns]))
+    berthings = spark.createDataFrame([("1", "2023", "jan", "P", "SP")], strings(facts.BERTHING_LOOKUP))
+    lines = spark.createDataFrame([("11", "4", "A"), ("11", "5", "B")],
+                                  strings(["id_carga", "vl_peso_carga_conteinerizada", "cd_mercadoria_conteinerizada"]))
+    fact = facts.cargo_fact_frame(cargo, berthings, lines, ("ano", "mes"))
+    assert sorted(tuple(r[c] for c in columns) == tuple(texts) for r in fact.collect()) == [False, False, True]
+    assert_same_rows(fact.collect(), facts.cargo_fact_frame(cargo, berthings, lines).collect())
+    plan = fact._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")[1]
+    assert "_folded" in plan.split("\n")[1] and not any(f"{c}#" in plan.split("\n")[1] for c in columns)
