@@ -9,11 +9,13 @@ over the fact over-counts; this is the published fact's definition and is kept.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from berthlake.functions import parse_duration, parse_timestamp, parse_weight
+from berthlake.session import work_root
 
 # Packaging text that marks containerised cargo; the test is exact.
 CONTAINERISED = "Conteinerizada"
@@ -25,6 +27,17 @@ DURATIONS = ["tespera_atracacao", "tespera_inicio_op", "toperacao",
 LOCATION_COLUMNS = ["coordenadas", "regiao_hidrografica", "instalacao_portuaria_em_rio"]
 BERTHING_LOOKUP = ["id_atracacao", "ano", "mes", "porto_atracacao", "sguf"]
 
+# Columns that classify a cargo, and those that describe a berth: many rows share each combination of their values.
+CARGO_TRAITS = ["tipo_operacao_da_carga", "carga_geral_acondicionamento", "conteiner_estado", "tipo_navegacao",
+                "flag_autorizacao", "flag_cabotagem", "flag_cabotagem_movimentacao", "flag_conteiner_tamanho",
+                "flag_longo_curso", "flag_mc_operacao_carga", "flag_offshore", "flag_transporte_via_interior",
+                "percurso_transporte_em_vias_interiores", "percurso_transporte_interiores", "st_natureza_carga",
+                "natureza_da_carga", "sentido"]
+BERTH_TRAITS = ["cdtup", "id_berco", "berco", "porto_atracacao", "apelido_instalacao_portuaria", "complexo_portuario",
+                "tipo_da_autoridade_portuaria", "municipio", "uf", "sguf", "regiao_geografica"]
+# Up to this many combinations are numbered; they are broadcast, at a few hundred bytes each.
+MOST_COMBINATIONS = 100_000
+
 
 # --- small table operators -------------------------------------------------
 
@@ -77,15 +90,43 @@ def unfold_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     return texts.withColumns({c: F.col("_folded")[i] for i, c in enumerate(columns)}).drop("_folded")
 
 
-def joined_whole(df: DataFrame, keep: list[str], join: Callable[[DataFrame], DataFrame], together: Sequence[str]) -> DataFrame:
+def numbered_combinations(df: DataFrame, columns: list[str]) -> DataFrame | None:
+    """The distinct combinations of ``columns`` with a number each in ``_traits``; None where numbers wouldn't pay.
+
+    That is without any columns, or with more than ``MOST_COMBINATIONS``.
+    """
+    if not columns:
+        return None
+    work_root(df.sparkSession)
+    found = (df.select(*columns).distinct().limit(MOST_COMBINATIONS + 1).coalesce(1)
+             .withColumn("_traits", F.monotonically_increasing_id()).checkpoint())
+    return found if found.count() <= MOST_COMBINATIONS else None
+
+
+def number_traits(df: DataFrame, combinations: DataFrame) -> DataFrame:
+    """``df`` with the number of their combination, as text, in place of the columns of ``combinations``."""
+    columns = [c for c in combinations.columns if c != "_traits"]
+    known = combinations.select(F.col("_traits").cast("string"), *[F.col(c).alias(f"_of_{c}") for c in columns])
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in columns])
+    return df.join(F.broadcast(known), same, "left").select(*[c for c in df.columns if c not in columns], "_traits")
+
+
+def joined_whole(df: DataFrame, keep: list[str], join: Callable[[DataFrame], DataFrame], together: Sequence[str],
+                 traits: Sequence[str] = ()) -> DataFrame:
     """``join(df)``, with rows that have the same values of the columns ``together`` brought together for a partitioned write.
 
-    All columns but ``keep`` travel folded. Without ``together`` they don't, so
-    that a report which needs only some of them reads no others.
+    All columns but ``keep`` travel folded, and the ``traits`` among them as the
+    number of their combination. Without ``together`` they don't, so that a
+    report which needs only some of them reads no others.
     """
     if not together:
         return join(df)
-    return unfold_columns(join(fold_columns(df, keep)).hint("rebalance", *together), [c for c in df.columns if c not in keep])
+    combinations = numbered_combinations(df, [c for c in traits if c in df.columns])
+    slim = number_traits(df, combinations) if combinations else df
+    whole = unfold_columns(join(fold_columns(slim, keep)).hint("rebalance", *together), [c for c in slim.columns if c not in keep])
+    if not combinations:
+        return whole
+    return whole.withColumn("_traits", F.col("_traits").cast("long")).join(F.broadcast(combinations), "_traits", "left").drop("_traits")
 
 
 # --- joins -----------------------------------------------------------------
@@ -153,7 +194,7 @@ def berthing_fact_frame(berthings: DataFrame, times: DataFrame, together: Sequen
     ``mes``) are brought together for a partitioned write.
     """
     slim = drop_location_columns(berthings)
-    joined = joined_whole(slim, ["id_atracacao", "ano", "mes"], lambda df: join_berthing_times(df, times), together)
+    joined = joined_whole(slim, ["id_atracacao", "ano", "mes"], lambda df: join_berthing_times(df, times), together, BERTH_TRAITS)
     columns = [c for c in slim.columns + times.columns if c != "id_atracacao"]
     typed = joined.select("id_atracacao", *columns).withColumns({**{m: parse_timestamp(m) for m in MILESTONES},
                                                                  **{d: parse_duration(d) for d in DURATIONS}})
@@ -168,7 +209,7 @@ def cargo_fact_frame(cargo: DataFrame, berthings: DataFrame, lines: DataFrame, t
     """
     cargo_cols = cargo.columns
     j3 = joined_whole(cargo, ["id_carga", "id_atracacao"],
-                      lambda df: attach_group_total(join_cargo_berthing(df, berthings), lines), together)
+                      lambda df: attach_group_total(join_cargo_berthing(df, berthings), lines), together, CARGO_TRAITS)
     packaging = F.col("carga_geral_acondicionamento")
     gross = parse_weight("vl_peso_carga_bruta")
     out = []

@@ -111,3 +111,19 @@ def test_copied_columns_travel_as_one_text(spark):
     assert_same_rows(fact.collect(), facts.cargo_fact_frame(cargo, berthings, lines).collect())
     plan = fact._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")[1]
     assert "_folded" in plan.split("\n")[1] and not any(f"{c}#" in plan.split("\n")[1] for c in columns)
+
+
+def test_combinations_of_traits_travel_as_a_number(spark, sf0001, monkeypatch):
+    """The texts that classify a cargo stay out of its shuffles, unless there are too many combinations; rows are the same."""
+    from berthlake.sources.tables import read_table
+
+    cargo, berthings, lines = (read_table(spark, sf0001, t) for t in ("cargo_moves", "berthings", "container_lines"))
+    cargo = cargo.withColumn("sentido", F.when(F.col("sentido") != "Embarcados", F.col("sentido")))
+    wanted = facts.cargo_fact_frame(cargo, berthings, lines).collect()
+    for most in (facts.MOST_COMBINATIONS, 1):
+        monkeypatch.setattr(facts, "MOST_COMBINATIONS", most)
+        fact = facts.cargo_fact_frame(cargo, berthings, lines, ("ano", "mes"))
+        assert_same_rows(fact.collect(), wanted)
+        plan = fact._jdf.queryExecution().optimizedPlan().toString()
+        folded = [line for line in plan.split("\n") if "AS _folded#" in line][-1]
+        assert ("tipo_navegacao#" in folded) == (most == 1)
