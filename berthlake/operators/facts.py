@@ -9,7 +9,6 @@ over the fact over-counts; this is the published fact's definition and is kept.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +36,8 @@ BERTH_TRAITS = ["cdtup", "id_berco", "berco", "porto_atracacao", "apelido_instal
                 "tipo_da_autoridade_portuaria", "municipio", "uf", "sguf", "regiao_geografica"]
 # Up to this many combinations are numbered; they are broadcast, at a few hundred bytes each.
 MOST_COMBINATIONS = 100_000
+# Places in the bitmap of wanted ids, which every task gets: 16 MB, however many ids there are.
+BITMAP_PLACES = 1 << 27
 
 
 # --- small table operators -------------------------------------------------
@@ -91,24 +92,25 @@ def unfold_columns(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def numbered_combinations(df: DataFrame, columns: list[str]) -> DataFrame | None:
-    """The distinct combinations of ``columns`` with a number each in ``_traits``; None where numbers wouldn't pay.
+    """The distinct combinations of ``columns``, with a number in ``_traits`` and all texts as one in ``_texts``.
 
-    That is without any columns, or with more than ``MOST_COMBINATIONS``.
+    None where numbers wouldn't pay: without any columns, or with more than ``MOST_COMBINATIONS``.
     """
     if not columns:
         return None
     work_root(df.sparkSession)
-    found = (df.select(*columns).distinct().limit(MOST_COMBINATIONS + 1).coalesce(1)
+    texts = df.select(F.to_json(F.array(*columns)).alias("_texts")).distinct().limit(MOST_COMBINATIONS + 1).coalesce(1)
+    found = (unfold_columns(texts.withColumn("_folded", F.col("_texts")), columns)
              .withColumn("_traits", F.monotonically_increasing_id()).checkpoint())
     return found if found.count() <= MOST_COMBINATIONS else None
 
 
 def number_traits(df: DataFrame, combinations: DataFrame) -> DataFrame:
     """``df`` with the number of their combination, as text, in place of the columns of ``combinations``."""
-    columns = [c for c in combinations.columns if c != "_traits"]
-    known = combinations.select(F.col("_traits").cast("string"), *[F.col(c).alias(f"_of_{c}") for c in columns])
-    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in columns])
-    return df.join(F.broadcast(known), same, "left").select(*[c for c in df.columns if c not in columns], "_traits")
+    columns = [c for c in combinations.columns if c in df.columns]
+    known = combinations.select("_texts", F.col("_traits").cast("string"))
+    return (df.withColumn("_texts", F.to_json(F.array(*columns))).join(F.broadcast(known), "_texts", "left")
+            .select(*[c for c in df.columns if c not in columns], "_traits"))
 
 
 def joined_whole(df: DataFrame, keep: list[str], join: Callable[[DataFrame], DataFrame], together: Sequence[str],
@@ -126,11 +128,28 @@ def joined_whole(df: DataFrame, keep: list[str], join: Callable[[DataFrame], Dat
     whole = unfold_columns(join(fold_columns(slim, keep)).hint("rebalance", *together), [c for c in slim.columns if c not in keep])
     if not combinations:
         return whole
-    return whole.withColumn("_traits", F.col("_traits").cast("long")).join(F.broadcast(combinations), "_traits", "left").drop("_traits")
+    return whole.withColumn("_traits", F.col("_traits").cast("long")).join(
+        F.broadcast(combinations.drop("_texts")), "_traits", "left").drop("_traits")
 
 
 # --- joins -----------------------------------------------------------------
 
+def possibly_among(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The rows of ``df`` whose ``column`` occurs in ``ids``, and a few others, found without a shuffle of ``df``.
+
+    Hashes of the ids are marked in a bitmap. An id whose hash meets another's
+    mark is let through, so a join has to decide about the rows that are left.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(BITMAP_PLACES))
+    marks = (ids.select(F.shiftright(place, 15).alias("_block"), place.bitwiseAND(F.lit(32767)).alias("_bit"))
+             .groupBy("_block").agg(F.bitmap_construct_agg("_bit").alias("_marks")))
+    byte = F.conv(F.hex(F.expr("substring(_marks, cast(_bit div 8 as int) + 1, 1)")), 16, 10).cast("long")
+    return (df.withColumns({"_block": F.shiftright(place, 15), "_bit": place.bitwiseAND(F.lit(32767))})
+            .join(F.broadcast(marks), "_block")
+            .where(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1)
+            .select(*df.columns))
+
+
 def join_berthing_times(berthings: DataFrame, times: DataFrame) -> DataFrame:
     """Every berthing with its durations row(s); berthings without one keep NULLs."""
     return berthings.join(times, "id_atracacao", "left")
@@ -173,15 +192,18 @@ def container_weight_sum(cargo_berthing: DataFrame, lines: DataFrame) -> DataFra
             .select("id_carga", (F.col("_rows") * F.col("_line_sum")).alias("soma_peso_conteinerizada")))
 
 
-def attach_group_total(cargo_berthing: DataFrame, lines: DataFrame) -> DataFrame:
+def attach_group_total(cargo_berthing: DataFrame, lines: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """``join_cargo_containers`` with each cargo's ``container_weight_sum`` on its rows.
 
+    Where ``cargo_berthing`` holds only some of the rows, ``counted`` has the
+    ``id_carga`` of all that the sums are taken over.
+
     The sums are grouped first, over just the columns they need, and reach the
     rows with the container lines, as cargo without lines has none. Nothing but
     that join needs the rows of one id together, so however many rows have the
     same id or none, adaptive execution can split them.
     """
-    totals = container_weight_sum(cargo_berthing.select("id_carga"), lines)
+    totals = container_weight_sum((counted or cargo_berthing).select("id_carga"), lines)
     return join_cargo_containers(cargo_berthing, lines.join(totals, "id_carga", "left"))
 
 
@@ -201,15 +223,24 @@ def berthing_fact_frame(berthings: DataFrame, times: DataFrame, together: Sequen
     return period_columns(typed)
 
 
-def cargo_fact_frame(cargo: DataFrame, berthings: DataFrame, lines: DataFrame, together: Sequence[str] = ()) -> DataFrame:
+def cargo_fact_frame(cargo: DataFrame, berthings: DataFrame, lines: DataFrame, together: Sequence[str] = (),
+                     years: Sequence[str] | None = None) -> DataFrame:
     """Typed cargo fact, 34 columns, one row per cargo/berthing/container-line match.
 
     Rows with the same values of the columns ``together`` (of ``ano`` and
-    ``mes``) are brought together for a partitioned write.
+    ``mes``) are brought together for a partitioned write. With ``years``, only
+    the rows of these ``ano`` values are made, the same as in the whole fact.
     """
     cargo_cols = cargo.columns
+    counted = None
+    if years is not None:
+        counted = join_cargo_berthing(cargo.select("id_carga", "id_atracacao"), berthings)
+        berthings = berthings.where(F.col("ano").isin(*years))
+        cargo = possibly_among(cargo, berthings, "id_atracacao")
     j3 = joined_whole(cargo, ["id_carga", "id_atracacao"],
-                      lambda df: attach_group_total(join_cargo_berthing(df, berthings), lines), together, CARGO_TRAITS)
+                      lambda df: attach_group_total(join_cargo_berthing(df, berthings), lines, counted), together, CARGO_TRAITS)
+    if years is not None:
+        j3 = j3.where(F.col("ano").isin(*years))
     packaging = F.col("carga_geral_acondicionamento")
     gross = parse_weight("vl_peso_carga_bruta")
     out = []

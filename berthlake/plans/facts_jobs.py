@@ -61,4 +61,4 @@ def refresh_fact_years(berthings: DataFrame, times: DataFrame, cargo: DataFrame,
     every other partition stays as it is.
     """
     replace_fact_years(berthing_fact_frame(berthings, times, PERIOD), fact_path(root, BERTHING_FACT), years, together=True)
-    replace_fact_years(cargo_fact_frame(cargo, berthings, lines, PERIOD), fact_path(root, CARGO_FACT), years, together=True)
+    replace_fact_years(cargo_fact_frame(cargo, berthings, lines, PERIOD, years), fact_path(root, CARGO_FACT), years, together=True)

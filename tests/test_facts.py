@@ -127,3 +127,21 @@ def test_combinations_of_traits_travel_as_a_number(spark, sf0001, monkeypatch):
         plan = fact._jdf.queryExecution().optimizedPlan().toString()
         folded = [line for line in plan.split("\n") if "AS _folded#" in line][-1]
         assert ("tipo_navegacao#" in folded) == (most == 1)
+
+
+def test_rows_of_some_years_need_no_other_cargo_in_the_joins(spark, sf0001, monkeypatch):
+    """One cargo id in several years keeps its whole total, and most cargo of other years never reaches a shuffle."""
+    from berthlake.sources.tables import read_table
+
+    cargo, berthings, lines = (read_table(spark, sf0001, t) for t in ("cargo_moves", "berthings", "container_lines"))
+    shared = F.when(F.pmod(F.xxhash64("id_carga"), F.lit(10)) > 0, F.col("id_carga")).otherwise("shared")
+    cargo = cargo.withColumn("id_carga", shared).checkpoint()
+    lines = lines.withColumn("id_carga", shared).where("id_carga != 'shared'").union(
+        lines.limit(2).withColumn("id_carga", F.lit("shared"))).checkpoint()
+    wanted = facts.cargo_fact_frame(cargo, berthings, lines).where("ano in ('2022', '2024')").collect()
+    listed = berthings.where("ano in ('2022', '2024')")
+    exact = cargo.join(listed, "id_atracacao", "left_semi").count()
+    assert exact <= facts.possibly_among(cargo, listed, "id_atracacao").count() < exact + cargo.count() // 100
+    for places in (facts.BITMAP_PLACES, 1 << 5):  # with 32 places, all cargo is let through
+        monkeypatch.setattr(facts, "BITMAP_PLACES", places)
+        assert_same_rows(facts.cargo_fact_frame(cargo, berthings, lines, ("ano", "mes"), ["2022", "2024"]).collect(), wanted)
