@@ -75,20 +75,33 @@ def net_weight(packaging: Column, line_total: Column, gross: Column) -> Column:
 
 # --- copied columns ----------------------------------------------------------
 
+def as_one_text(columns: Sequence[str]) -> Column:
+    """Text columns as one text, with a tab between values.
+
+    Most values are short, so longer separators, as in JSON, would count. A
+    backslash in a value becomes a backslash and b, a tab a backslash and t;
+    NULL is a backslash and n.
+    """
+    escaped = [F.replace(F.replace(F.col(c), F.lit("\\"), F.lit("\\b")), F.lit("\t"), F.lit("\\t")) for c in columns]
+    return F.concat_ws("\t", *[F.coalesce(text, F.lit("\\n")) for text in escaped])
+
+
 def fold_columns(df: DataFrame, keep: list[str]) -> DataFrame:
-    """The columns ``keep``, and all others, which are text, as one JSON array in ``_folded``.
+    """The columns ``keep``, and all others, which are text, as one text in ``_folded``.
 
     A shuffled row takes at least 16 bytes for each text column, however short.
     Rows that are shuffled several times before anything needs their other
     columns are about half as large with these in one text.
     """
-    return df.select(*keep, F.to_json(F.array(*[c for c in df.columns if c not in keep])).alias("_folded"))
+    return df.select(*keep, as_one_text([c for c in df.columns if c not in keep]).alias("_folded"))
 
 
 def unfold_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """The ``columns`` that ``fold_columns`` put together, named in the same order, in place of ``_folded``."""
-    texts = df.withColumn("_folded", F.from_json("_folded", "array<string>"))
-    return texts.withColumns({c: F.col("_folded")[i] for i, c in enumerate(columns)}).drop("_folded")
+    texts = df.withColumn("_folded", F.split("_folded", "\t", -1))
+    plain = lambda text: F.replace(F.replace(text, F.lit("\\t"), F.lit("\t")), F.lit("\\b"), F.lit("\\"))
+    return texts.withColumns({c: F.when(F.col("_folded")[i] != F.lit("\\n"), plain(F.col("_folded")[i]))
+                              for i, c in enumerate(columns)}).drop("_folded")
 
 
 def numbered_combinations(df: DataFrame, columns: list[str]) -> DataFrame | None:
@@ -99,7 +112,7 @@ def numbered_combinations(df: DataFrame, columns: list[str]) -> DataFrame | None
     if not columns:
         return None
     work_root(df.sparkSession)
-    texts = df.select(F.to_json(F.array(*columns)).alias("_texts")).distinct().limit(MOST_COMBINATIONS + 1).coalesce(1)
+    texts = df.select(as_one_text(columns).alias("_texts")).distinct().limit(MOST_COMBINATIONS + 1).coalesce(1)
     found = (unfold_columns(texts.withColumn("_folded", F.col("_texts")), columns)
              .withColumn("_traits", F.monotonically_increasing_id()).checkpoint())
     return found if found.count() <= MOST_COMBINATIONS else None
@@ -109,7 +122,7 @@ def number_traits(df: DataFrame, combinations: DataFrame) -> DataFrame:
     """``df`` with the number of their combination, as text, in place of the columns of ``combinations``."""
     columns = [c for c in combinations.columns if c in df.columns]
     known = combinations.select("_texts", F.col("_traits").cast("string"))
-    return (df.withColumn("_texts", F.to_json(F.array(*columns))).join(F.broadcast(known), "_texts", "left")
+    return (df.withColumn("_texts", as_one_text(columns)).join(F.broadcast(known), "_texts", "left")
             .select(*[c for c in df.columns if c not in columns], "_traits"))
 
 

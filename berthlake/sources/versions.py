@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,6 +25,8 @@ from pyspark.sql import types as T
 
 VERSION_FILE = "_version.json"
 THREADS = 16
+# Partition folders that one task writes to at once.
+OPEN_FOLDERS = 16
 
 
 @dataclass(frozen=True)
@@ -104,6 +107,22 @@ def _next_folder(spark: SparkSession, table: str) -> str:
     return f"{fs.makeQualified(path).toString()}/v{last + 1:06d}-{uuid.uuid4().hex[:8]}"
 
 
+@contextmanager
+def open_folders(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile a task writes to several partition folders at once, and sorts its rows by folder only beyond ``OPEN_FOLDERS``.
+
+    It would sort whole rows, which take many times the memory of the files'
+    own buffers and are spilled where that isn't enough.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(OPEN_FOLDERS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_version(df: DataFrame, table: str, made_from: str = "", partition_by: Iterable[str] = (),
                   replaces: Iterable[str] | None = None) -> Version:
     """Write ``df`` as the next version of ``table``; readers get it only when it is whole.
@@ -116,7 +135,8 @@ def write_version(df: DataFrame, table: str, made_from: str = "", partition_by:
     before = current_version(spark, table) if replaces is not None else None
     counted = Observation()
     if df.columns:
-        (df.observe(counted, F.count(F.lit(1)).alias("rows")).write.partitionBy(*partition_by).parquet(folder))
+        with open_folders(spark) if partition_by else nullcontext():
+            df.observe(counted, F.count(F.lit(1)).alias("rows")).write.partitionBy(*partition_by).parquet(folder)
     rows = counted.get["rows"] if df.columns else 0
     kept = tuple(Part(p.folder, tuple(sorted({*p.without, *replaces}))) for p in before.parts) if before else ()
     return _save(spark, Version(folder, tuple(df.columns), rows, made_from, (*kept, Part(folder.rsplit("/", 1)[1]))))

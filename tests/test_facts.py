@@ -145,3 +145,11 @@ def test_rows_of_some_years_need_no_other_cargo_in_the_joins(spark, sf0001, monk
     for places in (facts.BITMAP_PLACES, 1 << 5):  # with 32 places, all cargo is let through
         monkeypatch.setattr(facts, "BITMAP_PLACES", places)
         assert_same_rows(facts.cargo_fact_frame(cargo, berthings, lines, ("ano", "mes"), ["2022", "2024"]).collect(), wanted)
+
+
+def test_folded_columns_take_one_character_between_values(spark):
+    """Plain values cost no more than that, and texts made up of the marks themselves come back."""
+    rows = [("1", "BRSSZ", "35,050", "0"), ("2", None, "", "\\n"), ("3", "\\", "\t", "\\t"), ("4", "\\b\t\\", "\\\\n", "\t\t"), ("5", "", "", "")]
+    folded = facts.fold_columns(spark.createDataFrame(rows, "id string, a string, b string, c string"), ["id"])
+    assert {r.id: r._folded for r in folded.collect()}["1"] == "BRSSZ\t35,050\t0"
+    assert sorted(tuple(r) for r in facts.unfold_columns(folded, ["a", "b", "c"]).collect()) == rows

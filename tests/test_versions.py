@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import DataFrameWriter
+
 from berthlake.plans import facts_jobs, refresh
 from berthlake.sources import archives, lake, versions
 from test_archives import archives_df, made_up_archive
@@ -63,3 +65,15 @@ def test_a_second_refresh_writes_only_what_changed(spark, sf0001, tmp_path):
     assert {f.removeprefix(root).rsplit("/", 1)[0] for f in folders() - before} == {
         "/business/atracacao_fato", "/landing/Carga_Rio/2022Carga_Rio", "/trusted/Carga_Rio"}
     assert sorted(map(str, facts_jobs.partition_counts(spark, root).collect())) == counts
+
+
+def test_a_task_sorts_no_rows_to_write_a_few_partitions(spark, tmp_path, monkeypatch):
+    """It keeps their files open instead; a task with more partitions than that writes all of its rows too."""
+    setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (seen.append(int(spark.conf.get(setting))), write(self, path)))
+    before = spark.conf.get(setting)
+    rows = [(i, None if i % 40 == 0 else str(i % 40), "jan") for i in range(400)]
+    df = spark.createDataFrame(rows, "n int, ano string, mes string").coalesce(1)
+    stored = versions.read_version(spark, versions.write_version(df, f"{tmp_path}/t", partition_by=("ano", "mes")), df.schema)
+    assert sorted(map(tuple, stored.collect())) == rows
+    assert seen == [versions.OPEN_FOLDERS] and 1 < seen[0] < 40 and spark.conf.get(setting) == before
